@@ -43,13 +43,13 @@ def currency_for(geo) -> Column:
 def price_value(label) -> Column:
     """First number in a price label (``GBP11.00`` is 11.00); 0 when there is none."""
     number = F.regexp_extract(as_col(label), r"(\d+(?:\.\d+)?)", 1)
-    return F.coalesce(F.try_cast(F.nullif(number, F.lit("")), "decimal(18,2)"), F.lit(0).cast("decimal(18,2)"))
+    return F.coalesce(F.nullif(number, F.lit("")).try_cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)"))
 
 
 def percent_value(text) -> Column:
     """``'12.5%'`` as 0.125; null when the text is not a number."""
     cleaned = F.regexp_replace(as_col(text).cast("string"), "%", "")
-    return F.try_cast(F.trim(cleaned), "double") / F.lit(100.0)
+    return F.trim(cleaned).try_cast("double") / F.lit(100.0)
 
 
 def classify_customer(package) -> Column:

@@ -133,7 +133,7 @@ def subscription_month_activity(subs: DataFrame, horizon: dt.date) -> DataFrame:
 def attach_curves(panel: DataFrame, curves: DataFrame, curve_keys=config.CURVE_KEYS) -> DataFrame:
     """Each panel row takes its curve's step rate at its ``month_index``; none or null gives 1."""
     keys = list(curve_keys) + ["month_index"]
-    rates = curves.select(*keys, F.col("piecewise_retention_rate").alias("_rate"))
+    rates = curves.select(*keys, F.col("piecewise_retention_rate").alias("_rate"), "retention_curve_rate")
     joined = join_on(panel, rates, keys, "left")
     return joined.withColumn("piecewise_retention_rate", F.coalesce(F.col("_rate"), F.lit(1.0))).drop("_rate")
 

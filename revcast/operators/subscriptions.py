@@ -74,7 +74,7 @@ def adjusted_expiry(subs: DataFrame, scenario: config.Scenario = config.DEFAULT)
     )
 
 
-def survival_observations(subs: DataFrame, as_of: dt.date) -> DataFrame:
+def survival_observations(subs: DataFrame, as_of: dt.date, keys=config.CURVE_KEYS) -> DataFrame:
     """Per subscription: curve keys, months survived to expiry or ``as_of``, and churned by ``as_of``.
 
     ``subs`` must carry ``fixed_expiry_date``. Negative durations (an expiry
@@ -85,11 +85,12 @@ def survival_observations(subs: DataFrame, as_of: dt.date) -> DataFrame:
     end = F.when(expiry.isNull() | (expiry > run), run).otherwise(expiry)
     duration = F.greatest(month_diff(end, utc_date("start_date")), F.lit(0))
     churned = F.when(expiry.isNotNull() & (expiry < run), F.lit(1)).otherwise(F.lit(0))
+    columns = [
+        F.coalesce(F.col(k), F.lit(0)).alias(k) if k == "trial_duration_months" else F.col(k) for k in keys
+    ]
     return subs.select(
         "subscription_id",
-        "package_type",
-        F.coalesce(F.col("trial_duration_months"), F.lit(0)).alias("trial_duration_months"),
-        "term_cadence",
+        *columns,
         duration.cast("int").alias("duration"),
         churned.cast("int").alias("churned"),
     )
