@@ -5,8 +5,10 @@ active. Instead of pairing every subscription with every month (a range
 join that multiplies the input by up to 156), each subscription emits at
 most three dated deltas: +1 subscription at its start month, +1 active at
 the month it becomes active, -1 active at the month its access ends. The
-deltas are summed per cohort and month with map-side combining, and a
-running sum over a short per-cohort month spine gives the panel.
+deltas are summed per cohort and month with map-side combining (so a hot
+cohort is combined before the shuffle); a running sum over each cohort's
+event months (at most one row per calendar month) gives the counts, and each
+event month expands into the months up to the next one.
 """
 
 from __future__ import annotations
@@ -65,29 +67,29 @@ def cohort_panel(
     )
     events = (
         subs.select(*keys, F.explode(deltas).alias("e"))
-        .select(*keys, F.col("e.m").alias("calendar_month"), "e.da", "e.dn")
-        .filter(F.col("calendar_month").isNotNull() & (F.col("calendar_month") <= end))
+        .select(*keys, F.col("e.m").alias("m"), "e.da", "e.dn")
+        .filter(F.col("m").isNotNull() & (F.col("m") <= end))
         .filter((F.col("da") != 0) | (F.col("dn") != 0))
-        .groupBy(*keys, "calendar_month")
+        .groupBy(*keys, "m")
         .agg(F.sum("da").alias("da"), F.sum("dn").alias("dn"))
     )
-    spine = (
-        events.groupBy(*keys)
-        .agg(F.min(F.when(F.col("dn") > 0, F.col("calendar_month"))).alias("_first"))
-        .select(*keys, F.explode(month_spine(F.col("_first"), end)).alias("calendar_month"))
-        .withColumn("da", F.lit(None).cast("bigint"))
-        .withColumn("dn", F.lit(None).cast("bigint"))
-        .withColumn("_spine", F.lit(True))
+    # Running sums over each cohort's event months; every event month then stands
+    # for the months up to the next event (or the horizon), which it expands into.
+    ordered = Window.partitionBy(*keys).orderBy("m")
+    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    stepped = events.select(
+        *keys,
+        "m",
+        F.sum("da").over(upto).alias("active_users"),
+        F.sum("dn").over(Window.partitionBy(*keys)).alias("total_cohort_users"),
+        F.add_months(F.lead("m").over(ordered), -1).alias("_until"),
     )
-    rows = events.withColumn("_spine", F.lit(False)).unionByName(spine)
-    w = Window.partitionBy(*keys).orderBy("calendar_month").rangeBetween(Window.unboundedPreceding, 0)
-    running = (
-        rows.withColumn("active_users", F.coalesce(F.sum("da").over(w), F.lit(0)).cast("bigint"))
-        .withColumn("_count", F.coalesce(F.sum("dn").over(w), F.lit(0)).cast("bigint"))
-        .filter(F.col("_spine"))
+    panel = stepped.select(
+        *keys,
+        F.explode(month_spine(F.col("m"), F.coalesce(F.col("_until"), end))).alias("calendar_month"),
+        F.col("active_users").cast("bigint").alias("active_users"),
+        F.col("total_cohort_users").cast("bigint").alias("total_cohort_users"),
     )
-    whole = Window.partitionBy(*keys)
-    panel = running.withColumn("total_cohort_users", F.max("_count").over(whole).cast("bigint"))
     if mask_from is not None:
         panel = panel.withColumn(
             "active_users",

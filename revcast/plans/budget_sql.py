@@ -344,3 +344,309 @@ FROM curves c JOIN chosen k ON c.package_type IS NOT DISTINCT FROM k.package_typ
   AND c.trial_duration_months IS NOT DISTINCT FROM k.trial_duration_months
   AND c.term_cadence IS NOT DISTINCT FROM k.term_cadence
 """
+
+# ---------------------------------------------------------------------------
+# Sign-ups and acquisition
+# ---------------------------------------------------------------------------
+
+_PLAN = "package_type, term_cadence, geo, term_price, trial_price, trial_duration"
+_PLAN_MATCH = " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in [c.strip() for c in _PLAN.split(",")])
+
+
+def _half_even(num: str, den: str) -> str:
+    """Exact round-half-to-even of a non-negative integer ratio."""
+    return (f"(({num}) // ({den}) + CASE WHEN 2 * (({num}) % ({den})) > ({den}) THEN 1 "
+            f"WHEN 2 * (({num}) % ({den})) = ({den}) THEN (({num}) // ({den})) % 2 ELSE 0 END)")
+
+
+_WIN6 = "list_slice(vals, greatest(len(vals) - 5, 1), len(vals))"
+_WTS6 = f"list_slice([83, 83, 84, 250, 250, 250], 7 - len({_WIN6}), 6)"
+_NEXT_SIGNUPS = _half_even(
+    f"list_sum(list_transform(range(1, len({_WIN6}) + 1), lambda i: {_WIN6}[i] * {_WTS6}[i]))",
+    f"list_sum({_WTS6})",
+)
+
+_SIGNUPS = f"""
+m0 AS (
+  SELECT {_PLAN}, signup_cohort, sum(total_cohort_users) AS n FROM panel WHERE month_index = 0 GROUP BY ALL
+),
+plans AS (SELECT {_PLAN}, min(signup_cohort) AS first FROM m0 GROUP BY ALL),
+plan_hist AS (
+  SELECT a.*, CAST(g.m AS DATE) AS mo,
+    coalesce((SELECT sum(b.n) FROM m0 b WHERE {_PLAN_MATCH} AND b.signup_cohort = CAST(g.m AS DATE)), 0) AS n
+  FROM plans a, LATERAL (SELECT unnest(generate_series(a.first, DATE '2025-09-01', INTERVAL 1 MONTH)) AS m) g
+),
+plan_lists AS (SELECT {_PLAN}, list(CAST(n AS BIGINT) ORDER BY mo) AS vals, count(*) AS h FROM plan_hist GROUP BY ALL),
+signup_rec AS (
+  SELECT {_PLAN}, h, 0 AS step, vals FROM plan_lists
+  UNION ALL
+  SELECT {_PLAN}, h, step + 1, list_append(vals, CAST({_NEXT_SIGNUPS} AS BIGINT)) FROM signup_rec WHERE step < 27
+),
+signups AS (
+  SELECT {_PLAN}, CAST(DATE '2025-10-01' + to_months(CAST(i AS INTEGER) - 1) AS DATE) AS signup_cohort,
+    CAST(vals[h + i] AS BIGINT) AS new_users
+  FROM signup_rec, LATERAL (SELECT unnest(range(1, 28)) AS i) r WHERE step = 27
+)"""
+
+SIGNUP_FORECAST_SQL = f"""
+WITH RECURSIVE {_CURVE_SUBSCRIPTIONS}, {_PANEL}, {_SIGNUPS}
+SELECT * FROM signups
+"""
+
+_TRAFFIC = """
+tr AS (SELECT * FROM traffic WHERE "date" > DATE '2025-12-01'),
+cvr AS (SELECT
+  (SELECT max(CVR) FROM channel_rates WHERE Subscription_Experience = 'Premium Article Gate') AS pag,
+  (SELECT max(CVR) FROM channel_rates WHERE Subscription_Experience = 'HPPU / Section PU') AS hppu),
+pct AS (SELECT
+  (SELECT max(Percentage) FROM channel_shares WHERE Subscription_Experience = 'Premium Article Gate') AS pag,
+  (SELECT max(Percentage) FROM channel_shares WHERE Subscription_Experience = 'Navigation') AS nav,
+  (SELECT max(Percentage) FROM channel_shares WHERE Subscription_Experience = 'Direct') AS direct),
+channel_rows AS (
+  SELECT "date", CAST(PAVs AS DOUBLE) * cvr.pag / 100.0 AS v FROM tr, cvr
+  UNION ALL SELECT "date", CAST(HPPU_PVs AS DOUBLE) * cvr.hppu / 100.0 FROM tr, cvr
+  UNION ALL SELECT "date", CAST(PAVs AS DOUBLE) * cvr.pag / 100.0 * pct.nav / pct.pag FROM tr, cvr, pct
+    WHERE "date" BETWEEN DATE '2026-01-01' AND DATE '2026-12-01'
+  UNION ALL SELECT "date", CAST(PAVs AS DOUBLE) * cvr.pag / 100.0 * pct.direct / pct.pag FROM tr, cvr, pct
+    WHERE "date" BETWEEN DATE '2026-01-01' AND DATE '2026-12-01'
+),
+traffic_signups AS (SELECT "date", sum(v) AS new_subscribers FROM channel_rows GROUP BY "date")"""
+
+TRAFFIC_SIGNUP_FORECAST_SQL = f"""
+WITH {_TRAFFIC}
+SELECT * FROM traffic_signups
+"""
+
+ADD_UPLIFT_SQL = f"""
+WITH {_TRAFFIC},
+both_rows AS (SELECT "date", new_subscribers FROM traffic_signups
+              UNION ALL SELECT "date", new_subscribers FROM uplift)
+SELECT "date", sum(new_subscribers) AS new_subscribers FROM both_rows GROUP BY "date"
+"""
+
+ASSUMPTIONS_TRAFFIC_SQL = """
+SELECT "date", PAVs, HPPU_PVs FROM traffic WHERE "date" > DATE '2025-12-01'
+"""
+
+_MIX = """
+kept AS (
+  SELECT * FROM panel WHERE month_index = 0 AND signup_cohort >= DATE '2025-04-01' AND (
+    (package_type = 'DIGITAL Subscriber' AND term_cadence IN ('month', 'year')
+     AND term_price IN ('GBP11.00', 'EUR11.00', 'GBP99.00', 'EUR99.00', 'GBP4.00', 'EUR4.00')
+     AND trial_price IN ('GBP1.00', 'EUR1.00') AND trial_duration = '6 month')
+    OR (package_type IN ('Consent Or Pay Only Subscriber', 'Student Subscription') AND term_cadence = 'month'
+     AND term_price IN ('GBP4.00', 'EUR4.00', 'GBP1.00', 'EUR1.00') AND trial_price = 'No trial'))
+),
+mix AS (
+  SELECT geo, package_type, trial_duration, term_cadence, trial_price, term_price,
+    CAST(sum(total_cohort_users) AS BIGINT) AS signups,
+    CAST(sum(total_cohort_users) AS DOUBLE) / (SELECT CAST(sum(total_cohort_users) AS DOUBLE) FROM kept) AS perc_subs
+  FROM kept GROUP BY ALL
+)"""
+
+CURRENT_PLAN_MIX_SQL = f"""
+WITH {_CURVE_SUBSCRIPTIONS}, {_PANEL}, {_MIX}
+SELECT * FROM mix
+"""
+
+_ALLOCATION = """
+allocation AS (
+  SELECT t."date", m.geo, m.package_type, m.trial_duration, m.term_cadence, m.trial_price, m.term_price,
+    CASE WHEN m.geo = 'EUR' AND m.term_cadence = 'month' AND m.term_price = 'GBP99.00' THEN 0.0
+         ELSE t.new_subscribers * m.perc_subs END AS forecasted_subs
+  FROM traffic_signups t CROSS JOIN mix m
+)"""
+
+PLAN_SIGNUP_ALLOCATION_SQL = f"""
+WITH {_CURVE_SUBSCRIPTIONS}, {_PANEL}, {_MIX}, {_TRAFFIC}, {_ALLOCATION}
+SELECT * FROM allocation
+"""
+
+_OVERRIDE = f"""
+overridden AS (
+  SELECT a.package_type, a.term_cadence, a.geo, a.term_price, a.trial_price, a.trial_duration, a.signup_cohort,
+    CAST(round_even(coalesce(b.forecasted_subs, CAST(a.new_users AS DOUBLE)), 0) AS BIGINT) AS new_users,
+    b.forecasted_subs IS NOT NULL AS overridden
+  FROM signups a LEFT JOIN allocation b ON {_PLAN_MATCH} AND b."date" = a.signup_cohort
+)"""
+
+OVERRIDE_FORECAST_SQL = f"""
+WITH RECURSIVE {_CURVE_SUBSCRIPTIONS}, {_PANEL}, {_SIGNUPS}, {_MIX}, {_TRAFFIC}, {_ALLOCATION}, {_OVERRIDE}
+SELECT * FROM overridden
+"""
+
+EXTEND_NEW_COHORTS_SQL = f"""
+WITH RECURSIVE {_CURVE_SUBSCRIPTIONS}, {_PANEL}, {_SIGNUPS}, {_MIX}, {_TRAFFIC}, {_ALLOCATION}, {_OVERRIDE}
+SELECT {_PLAN}, signup_cohort, CAST(g.m AS DATE) AS calendar_month,
+  CAST(12 * (year(g.m) - year(signup_cohort)) + month(g.m) - month(signup_cohort) AS INTEGER) AS month_index,
+  CAST(CASE WHEN CAST(g.m AS DATE) = signup_cohort THEN new_users ELSE 0 END AS BIGINT) AS active_users,
+  new_users AS total_cohort_users
+FROM overridden, LATERAL (SELECT unnest(generate_series(signup_cohort, DATE '2027-12-01', INTERVAL 1 MONTH)) AS m) g
+"""
+
+# ---------------------------------------------------------------------------
+# Offers and refunds
+# ---------------------------------------------------------------------------
+
+_LEDGER_DEDUP = """
+dedup AS (
+  SELECT DISTINCT CAST("date" AT TIME ZONE 'UTC' AS DATE) AS transaction_date,
+    CAST(date_trunc('month', CAST("date" AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS yearmonth,
+    piano_uid, tax_type, transaction_status, term_name, term_id, subscription_id, local_price, term_price_value,
+    trial_price_value, expires, tax, tax_base, tax_rate, tax_country, term_cadence, geo, package_type,
+    customer_type, term_price, trial_duration
+  FROM transaction_log
+  WHERE customer_type <> 'Test' AND CAST("date" AT TIME ZONE 'UTC' AS DATE) <= DATE '2025-10-17'
+),
+net AS (
+  SELECT transaction_date, CAST(date_trunc('month', transaction_date) AS DATE) AS transaction_month, piano_uid,
+    term_id, subscription_id, trial_price_value, term_price_value, term_cadence, geo, package_type, customer_type,
+    CAST(round(sum(local_price), 2) AS DECIMAL(28, 2)) AS monthly_amount_paid
+  FROM dedup
+  GROUP BY transaction_date, piano_uid, term_id, subscription_id, trial_price_value, term_price_value,
+    term_cadence, geo, package_type, customer_type
+),
+offers AS (
+  SELECT geo, term_cadence, package_type, customer_type, transaction_month, monthly_amount_paid,
+    count(*) AS number_of_offers
+  FROM net
+  WHERE monthly_amount_paid IN (49.00, 20.00, 25.00, 34.99, 40.99, 74.99, 86.99)
+    AND transaction_month >= DATE '2024-01-01' AND customer_type = 'Subscription'
+  GROUP BY ALL
+)"""
+
+DEDUPE_LEDGER_SQL = f"""
+WITH {_LEDGER_DEDUP}
+SELECT * FROM dedup
+"""
+
+NET_DAILY_PAYMENTS_SQL = f"""
+WITH {_LEDGER_DEDUP}
+SELECT * FROM net
+"""
+
+OFFER_COUNTS_SQL = f"""
+WITH {_LEDGER_DEDUP}
+SELECT * FROM offers
+"""
+
+ATTACH_SUBSCRIPTION_SQL = f"""
+WITH {_LEDGER_DEDUP},
+subs AS (
+  SELECT DISTINCT piano_uid, term_id, subscription_id, start_date, subscription_trial_end_date,
+    user_access_expiration_date, piano_status
+  FROM subscription_snapshots
+  WHERE run_date = DATE '2025-10-17'
+    AND NOT (lower(term_name) LIKE '%app %' OR lower(term_name) LIKE '% google %' OR lower(term_name) LIKE '% apple %')
+)
+SELECT n.transaction_date, n.piano_uid, n.term_id, n.subscription_id, n.monthly_amount_paid, s.start_date,
+  s.subscription_trial_end_date, s.user_access_expiration_date, s.piano_status,
+  CASE WHEN n.transaction_date < CAST(s.subscription_trial_end_date AT TIME ZONE 'UTC' AS DATE)
+       THEN 'trialist' ELSE 'non_trialist' END AS tenure
+FROM net n LEFT JOIN subs s
+  ON s.piano_uid = n.piano_uid AND s.term_id = n.term_id AND s.subscription_id = n.subscription_id
+"""
+
+_OFFER_KEYS = "geo, term_cadence, package_type, customer_type, monthly_amount_paid"
+_OFFER_MATCH = " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in [c.strip() for c in _OFFER_KEYS.split(",")])
+_NEXT_OFFERS = _half_even("list_sum(list_slice(vals, len(vals) - 4, len(vals)))", "5")
+
+_OFFER_FORECAST = f"""
+offer_keys AS (SELECT DISTINCT {_OFFER_KEYS} FROM offers),
+offer_hist AS (
+  SELECT a.*, CAST(g.m AS DATE) AS transaction_month,
+    coalesce((SELECT sum(b.number_of_offers) FROM offers b WHERE {_OFFER_MATCH}
+              AND b.transaction_month = CAST(g.m AS DATE)), 0) AS n
+  FROM offer_keys a,
+    LATERAL (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2025-09-01', INTERVAL 1 MONTH)) AS m) g
+),
+offer_lists AS (SELECT {_OFFER_KEYS}, list(CAST(n AS BIGINT) ORDER BY transaction_month) AS vals
+                FROM offer_hist GROUP BY ALL),
+offer_rec AS (
+  SELECT {_OFFER_KEYS}, 0 AS step, vals FROM offer_lists
+  UNION ALL
+  SELECT {_OFFER_KEYS}, step + 1, list_append(vals, CAST({_NEXT_OFFERS} AS BIGINT)) FROM offer_rec WHERE step < 27
+),
+offer_forecast AS (
+  SELECT {_OFFER_KEYS}, CAST(DATE '2024-01-01' + to_months(CAST(i AS INTEGER) - 1) AS DATE) AS transaction_month,
+    CAST(vals[i] AS BIGINT) AS number_of_offers, CASE WHEN i <= 21 THEN 'actuals' ELSE 'forecast' END AS kind
+  FROM offer_rec, LATERAL (SELECT unnest(range(1, 49)) AS i) r WHERE step = 27
+)"""
+
+OFFER_COUNT_FORECAST_SQL = f"""
+WITH RECURSIVE {_LEDGER_DEDUP}, {_OFFER_FORECAST}
+SELECT * FROM offer_forecast
+"""
+
+OFFER_REVENUE_FORECAST_SQL = f"""
+WITH RECURSIVE {_LEDGER_DEDUP}, {_OFFER_FORECAST}, {_FX},
+annual AS (SELECT * FROM offer_forecast WHERE term_cadence = 'year'),
+based AS (
+  SELECT a.*, sum(number_of_offers) OVER (PARTITION BY {_OFFER_KEYS} ORDER BY transaction_month
+                                          RANGE BETWEEN INTERVAL 11 MONTH PRECEDING AND CURRENT ROW) AS user_base
+  FROM annual a
+)
+SELECT b.geo, b.term_cadence, b.package_type, b.customer_type, b.monthly_amount_paid, b.transaction_month,
+  CAST(b.user_base AS DOUBLE) AS user_base,
+  CAST(b.user_base AS DOUBLE) * CAST(b.monthly_amount_paid AS DOUBLE) / 12.0 AS amortised_revenue,
+  CAST(b.user_base AS DOUBLE) * CAST(b.monthly_amount_paid AS DOUBLE) / 12.0 * fx.GBP_Conversion AS gbp_amortised_revenue
+FROM based b LEFT JOIN fx_grid fx
+  ON fx.Currency_Code = (CASE b.geo WHEN 'UK' THEN 'GBP' WHEN 'EUR' THEN 'EUR' WHEN 'US' THEN 'USD' END)
+ AND fx."Date" = b.transaction_month
+WHERE b.transaction_month >= DATE '2025-01-01'
+"""
+
+_REFUNDS = """
+refund_rows AS (
+  SELECT DISTINCT subscription_id,
+    CAST(date_trunc('month', CAST("date" AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS yearmonth,
+    term_cadence, geo, package_type, customer_type, local_price
+  FROM transaction_log
+  WHERE lower(customer_type) <> 'test' AND CAST("date" AT TIME ZONE 'UTC' AS DATE) <= DATE '2025-10-17'
+    AND tax_type = 'refund'
+),
+monthly_refunds AS (
+  SELECT geo, yearmonth, CAST(round(sum(local_price), 2) AS DECIMAL(28, 2)) AS refund_amount
+  FROM refund_rows WHERE yearmonth >= DATE '2015-01-01' AND yearmonth < DATE '2025-10-01'
+  GROUP BY geo, yearmonth
+),
+refund_seed AS (
+  SELECT geo, list(CAST(refund_amount AS DOUBLE) ORDER BY yearmonth) AS vals, count(*) AS h
+  FROM (SELECT *, row_number() OVER (PARTITION BY geo ORDER BY yearmonth DESC) AS rn FROM monthly_refunds)
+  WHERE rn <= 6 GROUP BY geo
+),
+refund_rec AS (
+  SELECT geo, h, 0 AS step, vals FROM refund_seed
+  UNION ALL
+  SELECT geo, h, step + 1,
+    list_append(vals, list_sum(list_slice(vals, greatest(len(vals) - 5, 1), len(vals)))
+                      / least(len(vals), 6))
+  FROM refund_rec WHERE step < 27
+),
+refund_forecast AS (
+  SELECT geo, CAST((SELECT max(yearmonth) FROM monthly_refunds) + to_months(CAST(i AS INTEGER)) AS DATE) AS yearmonth,
+    vals[h + i] AS refund_amount
+  FROM refund_rec, LATERAL (SELECT unnest(range(1, 28)) AS i) r WHERE step = 27
+)"""
+
+MONTHLY_REFUNDS_SQL = f"""
+WITH RECURSIVE {_REFUNDS}
+SELECT * FROM monthly_refunds
+"""
+
+REFUND_FORECAST_SQL = f"""
+WITH RECURSIVE {_REFUNDS}
+SELECT * FROM refund_forecast
+"""
+
+REFUND_OUTLOOK_SQL = f"""
+WITH RECURSIVE {_REFUNDS}, {_FX},
+both_kinds AS (
+  SELECT geo, yearmonth, 'actuals' AS kind, CAST(refund_amount AS DOUBLE) AS refund_amount FROM monthly_refunds
+  UNION ALL SELECT geo, yearmonth, 'forecast', refund_amount FROM refund_forecast
+)
+SELECT b.*, b.refund_amount * fx.GBP_Conversion AS gbp_refund_amount
+FROM both_kinds b LEFT JOIN fx_grid fx
+  ON fx.Currency_Code = (CASE b.geo WHEN 'UK' THEN 'GBP' WHEN 'EUR' THEN 'EUR' WHEN 'US' THEN 'USD' END)
+ AND fx."Date" = b.yearmonth
+"""
