@@ -128,10 +128,10 @@ def upcoming_revenue(upcoming: DataFrame, daily_rates: DataFrame) -> DataFrame:
     return fx.convert_currency(priced, daily_rates, "due_date", "currency", "local_revenue", "gbp_revenue")
 
 
-def flash_month_entries(completed: DataFrame) -> DataFrame:
-    """Completed entries (repeats once) dated in the month of the latest entry, with the month's calendar."""
-    latest = completed.select(F.max(utc_date("date"))).scalar()
-    entries = completed.dropDuplicates().withColumn("_d", utc_date("date"))
+def flash_month_entries(ledger: DataFrame) -> DataFrame:
+    """Completed entries (repeats once) dated in the month of the latest ledger entry, with the month's calendar."""
+    latest = ledger.select(F.max(utc_date("date"))).scalar()
+    entries = ledger.filter(F.col("transaction_status") == "completed").dropDuplicates().withColumn("_d", utc_date("date"))
     return entries.filter(month_start("_d") == month_start(latest)).withColumn("_elapsed", F.dayofmonth(latest)).withColumn(
         "_days", days_in_month(latest)
     ).withColumn("_month", month_start(latest))
@@ -150,26 +150,38 @@ def _measures(start_in_month):
     )
 
 
-def run_rate(completed: DataFrame) -> DataFrame:
-    """New subscriptions, refunds and single donations so far this month, and the remainder at that pace."""
-    rows = flash_month_entries(completed)
+RUN_RATE_MEASURES = ("new", "refunds", "single_donations")
+
+
+def run_rate(ledger: DataFrame) -> DataFrame:
+    """New subscriptions, refunds and single donations so far this month, and the remainder at that pace.
+
+    One row per geo with entries this month and per measure (zero counts included).
+    """
+    rows = flash_month_entries(ledger)
     start_in_month = F.coalesce(month_start(utc_date("start_date")) == F.col("_month"), F.lit(False))
-    counted = (
-        rows.select("geo", "_elapsed", "_days", F.explode(_measures(start_in_month)).alias("measure"))
-        .groupBy("geo", "measure")
-        .agg(F.count(F.lit(1)).alias("so_far"), F.first("_elapsed").alias("_elapsed"), F.first("_days").alias("_days"))
+    flags = _measures(start_in_month)
+    counted = rows.groupBy("geo").agg(
+        *[F.count_if(F.array_contains(flags, m)).alias(m) for m in RUN_RATE_MEASURES],
+        F.first("_elapsed").alias("_elapsed"),
+        F.first("_days").alias("_days"),
+    )
+    long = counted.select(
+        "geo", "_elapsed", "_days",
+        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("so_far")) for m in RUN_RATE_MEASURES]))
+        .alias("r"),
     )
-    return counted.select(
+    return long.select(
         "geo",
-        "measure",
-        F.col("so_far").cast("bigint").alias("so_far"),
-        (F.col("so_far").cast("double") / F.col("_elapsed") * (F.col("_days") - F.col("_elapsed"))).alias("remainder"),
+        "r.measure",
+        F.col("r.so_far").cast("bigint").alias("so_far"),
+        (F.col("r.so_far").cast("double") / F.col("_elapsed") * (F.col("_days") - F.col("_elapsed"))).alias("remainder"),
     )
 
 
-def run_rate_amounts(completed: DataFrame) -> DataFrame:
+def run_rate_amounts(ledger: DataFrame) -> DataFrame:
     """Entries and amount of each run-rate measure so far this month, per geo and currency."""
-    rows = flash_month_entries(completed)
+    rows = flash_month_entries(ledger)
     start_in_month = F.coalesce(month_start(utc_date("start_date")) == F.col("_month"), F.lit(False))
     return (
         rows.select("geo", "currency", "local_price", F.explode(_measures(start_in_month)).alias("measure"))

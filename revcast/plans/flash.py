@@ -100,7 +100,7 @@ class Flash:
 
     # -- this month ---------------------------------------------------------
     def run_rate(self) -> DataFrame:
-        return renewals.run_rate(self.completed())
+        return renewals.run_rate(self.tables.ledger)
 
     def month_end_estimate(self) -> DataFrame:
         """Booked revenue of this month plus run-rate additions and not-yet-billed renewals, per geo and currency.
@@ -114,10 +114,10 @@ class Flash:
         booked = self.schedule().filter(F.col("year_month") == month).groupBy("geo", "currency").agg(
             F.sum("amortised_revenue").alias("booked_revenue")
         )
-        amounts = renewals.run_rate_amounts(self.completed())
+        amounts = renewals.run_rate_amounts(self.tables.ledger)
         pace = self.run_rate()
         priced = join_on(amounts, pace.select("geo", "measure", "so_far", "remainder"), ["geo", "measure"])
-        run_rate = priced.withColumn(
+        run_rate = priced.filter(F.col("so_far") > 0).withColumn(
             "_value", F.col("_amount") / F.col("so_far") * F.col("remainder")
         ).groupBy("geo", "currency").agg(F.sum("_value").alias("run_rate_revenue"))
         latest = self.completed().select(F.max(utc_date("date"))).scalar()

@@ -42,10 +42,15 @@ def payment_failure_loss_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_monthly_payers(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct paying users per month and geo (HyperLogLog++, 1% relative error)."""
+    """Approximate distinct paying users per month and geo.
+
+    A DataSketches HLL sketch per group (lgK = 16, about 0.4% standard
+    error, at most 32 KB per group) is merged across partitions, so no
+    user list is gathered; small groups stay in the sketch's exact coupon mode.
+    """
     ledger = Tables(spark, folder).ledger
     return (
         ledger.filter((F.col("transaction_status") == "completed") & (F.col("tax_type") == "payment"))
         .groupBy("year_month", "geo")
-        .agg(F.approx_count_distinct("piano_uid", 0.01).cast("bigint").alias("payers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("piano_uid", 16)).cast("bigint").alias("payers"))
     )
