@@ -73,8 +73,9 @@ def convert_currency(
 
     ``default`` replaces a missing rate (1 for cohort revenue; null elsewhere).
     The rate table is a grid of currencies times calendar days, bounded by
-    the ISO currency list and the calendar, never by the facts, so it is
-    broadcast.
+    the currency list and the calendar, never by the facts. No broadcast is
+    forced: the planner broadcasts it when its measured size is under the
+    broadcast threshold (AQE re-checks at run time) and shuffles otherwise.
     """
     cur = as_col(currency)
     left = df.withColumn("_fx_currency", cur).withColumn("_fx_date", F.col(date_col))
@@ -84,7 +85,7 @@ def convert_currency(
         F.col("GBP_Conversion").alias("_fx_rate"),
     )
     joined = left.join(
-        F.broadcast(r),
+        r,
         (left["_fx_currency"] == r["_fx_currency_r"]) & (left["_fx_date"] == r["_fx_date_r"]),
         "left",
     )

@@ -1,20 +1,24 @@
 """Running monthly payment and refund totals per currency as ledger entries arrive.
 
-A Structured Streaming query reads new ledger files, and each micro-batch is
-folded into two tables under the state folder:
-
-- ``entries``: every distinct completed entry seen so far, partitioned by
-  ``year_month`` and the micro-batch that first saw it. A batch keeps only
-  entries absent from earlier batches of the same months (exact repeats
-  share their month), so a repeated entry is counted once however late it
-  arrives.
-- ``totals``: per ``year_month`` and currency, recomputed from ``entries``
-  for just the months the batch touched, so a refund arriving months after
-  its payment updates its own month.
-
-Both writes overwrite only the partitions of the batch, so when a batch is
-replayed after a failure (the stream's checkpoint re-runs an uncommitted
-batch) it replaces its own output instead of adding to it.
+A Structured Streaming query reads new ledger files; each micro-batch is
+folded into three tables under the state folder, every one partitioned by
+the micro-batch id:
+
+- ``entries`` (by ``year_month`` and batch): the completed entries first
+  seen in that batch. A batch keeps only entries absent from earlier
+  batches; exact repeats share their ``date``, so the check reads only
+  earlier entries of the batch's months within the batch's date range
+  (files are sorted by date, so Parquet statistics skip the rest).
+- ``payers`` (by ``year_month`` and batch): (month, currency, user) triples
+  first seen paying in that batch, checked the same way against earlier
+  batches, so each payer is counted once per month and currency.
+- ``deltas`` (by batch): per month and currency, what the batch adds.
+
+The totals are the sum of the deltas, a table of months × currencies ×
+batches. A refund arriving months after its payment adds to its own month.
+When the checkpoint replays an uncommitted batch, the batch overwrites its
+own partitions and compares only with earlier batches, so nothing is
+counted twice.
 """
 
 from __future__ import annotations
@@ -22,16 +26,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revcast.operators.joins import join_on
 from revcast.sources.schemas import TRANSACTION_LOG
 from revcast.sources.tables import workspace
 
 ENTRY_COLUMNS = tuple(TRANSACTION_LOG.fieldNames())
-
-
-def _set_dynamic(spark: SparkSession):
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    return previous
+TOTAL_KEYS = ("year_month", "currency")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -40,10 +40,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _write_batch(df: DataFrame, path: str, partition_by) -> None:
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
 def monthly_totals(entries: DataFrame) -> DataFrame:
-    """Totals per month and currency over distinct completed entries."""
+    """Totals per month and currency over distinct completed entries (the batch definition)."""
     payment = F.col("tax_type") == "payment"
-    return entries.groupBy("year_month", "currency").agg(
+    return entries.groupBy(*TOTAL_KEYS).agg(
         F.sum(F.when(payment, F.col("local_price"))).cast("decimal(28,2)").alias("payments"),
         F.sum(F.when(F.col("tax_type") == "refund", F.col("local_price"))).cast("decimal(28,2)").alias("refunds"),
         F.count(F.lit(1)).cast("bigint").alias("entries"),
@@ -52,31 +62,53 @@ def monthly_totals(entries: DataFrame) -> DataFrame:
 
 
 def fold_batch(batch: DataFrame, batch_id: int, state: str) -> None:
-    """Adds one micro-batch of ledger rows to the entry and total tables (idempotent per ``batch_id``)."""
+    """Adds one micro-batch of ledger rows to the state tables (idempotent per ``batch_id``)."""
     spark = batch.sparkSession
+    entries_path, payers_path, deltas_path = f"{state}/entries", f"{state}/payers", f"{state}/deltas"
     rows = batch.filter(F.col("transaction_status") == "completed").select(*ENTRY_COLUMNS).distinct()
-    months = rows.select("year_month").distinct()
-    entries_path, totals_path = f"{state}/entries", f"{state}/totals"
-    if _exists(spark, entries_path):
-        earlier = (
-            spark.read.parquet(entries_path)
-            .filter(F.col("batch_id") < batch_id)
-            .join(F.broadcast(months), "year_month", "left_semi")
-            .select(*ENTRY_COLUMNS)
-        )
-        cond = [rows[c].eqNullSafe(earlier[c]) for c in ENTRY_COLUMNS]
-        rows = rows.join(earlier, cond, "left_anti")
-    previous = _set_dynamic(spark)
+    rows = rows.persist()
     try:
-        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy(
-            "year_month", "batch_id"
-        ).parquet(entries_path)
-        if not _exists(spark, entries_path):
+        bounds = rows.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).collect()[0]
+        if bounds["lo"] is None:
             return
-        touched = spark.read.parquet(entries_path).join(F.broadcast(months), "year_month", "left_semi")
-        monthly_totals(touched).write.mode("overwrite").partitionBy("year_month").parquet(totals_path)
+        months = rows.select("year_month").distinct()
+        new = rows
+        if _exists(spark, entries_path):
+            earlier = (
+                spark.read.parquet(entries_path)
+                .filter((F.col("batch_id") < batch_id) & F.col("date").between(bounds["lo"], bounds["hi"]))
+                .join(F.broadcast(months), "year_month", "left_semi")
+                .select(*ENTRY_COLUMNS)
+            )
+            new = join_on(rows, earlier, ENTRY_COLUMNS, "left_anti")
+        new = new.persist()
+        payers = new.filter(F.col("tax_type") == "payment").select(*TOTAL_KEYS, "piano_uid").distinct()
+        if _exists(spark, payers_path):
+            seen = (
+                spark.read.parquet(payers_path)
+                .filter(F.col("batch_id") < batch_id)
+                .join(F.broadcast(months), "year_month", "left_semi")
+                .select(*TOTAL_KEYS, "piano_uid")
+            )
+            payers = join_on(payers, seen, list(TOTAL_KEYS) + ["piano_uid"], "left_anti")
+        payment = F.col("tax_type") == "payment"
+        sums = new.groupBy(*TOTAL_KEYS).agg(
+            F.sum(F.when(payment, F.col("local_price"))).alias("payments"),
+            F.sum(F.when(F.col("tax_type") == "refund", F.col("local_price"))).alias("refunds"),
+            F.count(F.lit(1)).alias("entries"),
+        )
+        counted = payers.groupBy(*TOTAL_KEYS).agg(F.count(F.lit(1)).alias("payers"))
+        delta = join_on(sums, counted, TOTAL_KEYS, "left").withColumn(
+            "payers", F.coalesce(F.col("payers"), F.lit(0))
+        )
+        tag = F.lit(batch_id).cast("bigint")
+        _write_batch(new.withColumn("batch_id", tag).sortWithinPartitions("date"), entries_path,
+                     ["year_month", "batch_id"])
+        _write_batch(payers.withColumn("batch_id", tag), payers_path, ["year_month", "batch_id"])
+        _write_batch(delta.withColumn("batch_id", tag), deltas_path, ["batch_id"])
+        new.unpersist()
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        rows.unpersist()
 
 
 def start_ledger_stream(spark: SparkSession, source: str, state: str, pattern: str = "*.parquet",
@@ -94,8 +126,18 @@ def start_ledger_stream(spark: SparkSession, source: str, state: str, pattern: s
 
 
 def read_totals(spark: SparkSession, state: str) -> DataFrame:
-    return spark.read.parquet(f"{state}/totals").select(
-        "year_month", "currency", "payments", "refunds", "entries", "payers"
+    """Running totals: the sum of every batch's deltas per month and currency."""
+    if not _exists(spark, f"{state}/deltas"):
+        return spark.createDataFrame(
+            [], "year_month date, currency string, payments decimal(28,2), refunds decimal(28,2), "
+                "entries bigint, payers bigint"
+        )
+    deltas = spark.read.parquet(f"{state}/deltas")
+    return deltas.groupBy(*TOTAL_KEYS).agg(
+        F.sum("payments").cast("decimal(28,2)").alias("payments"),
+        F.sum("refunds").cast("decimal(28,2)").alias("refunds"),
+        F.sum("entries").cast("bigint").alias("entries"),
+        F.sum("payers").cast("bigint").alias("payers"),
     )
 
 
