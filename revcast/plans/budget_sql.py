@@ -128,30 +128,35 @@ _COHORT_MATCH = " AND ".join(
 
 _COHORT_P = ", ".join(f"p.{c.strip()}" for c in _COHORT.split(","))
 
-# Projection by its recursion, one month at a time.
-_PROJECTION = f"""
-rated AS (
+
+def _projection(source: str, rated: str, proj: str) -> str:
+    """Projection of the cohort rows in ``source`` by its recursion, one month at a time."""
+    return f"""
+{rated} AS (
   SELECT p.*, coalesce(c.piecewise_retention_rate, 1.0) AS piecewise_retention_rate,
     row_number() OVER (PARTITION BY {_COHORT_P} ORDER BY p.calendar_month) AS rn
-  FROM panel p LEFT JOIN curves c
+  FROM {source} p LEFT JOIN curves c
     ON c.package_type = p.package_type AND c.trial_duration_months = p.trial_duration_months
    AND c.term_cadence = p.term_cadence AND c.month_index = p.month_index
 ),
-proj(package_type, trial_duration_months, term_cadence, trial_price_value, trial_price, term_price,
+{proj}(package_type, trial_duration_months, term_cadence, trial_price_value, trial_price, term_price,
      term_price_value, payment_currency, geo, signup_cohort, trial_duration, calendar_month, month_index,
      active_users, piecewise_retention_rate, rn, predicted_active_users) AS (
   SELECT {_COHORT}, calendar_month, month_index, active_users, piecewise_retention_rate, rn,
     CAST(active_users AS DOUBLE)
-  FROM rated WHERE rn = 1
+  FROM {rated} WHERE rn = 1
   UNION ALL
   SELECT q.package_type, q.trial_duration_months, q.term_cadence, q.trial_price_value, q.trial_price,
     q.term_price, q.term_price_value, q.payment_currency, q.geo, q.signup_cohort, q.trial_duration,
     q.calendar_month, q.month_index, q.active_users, q.piecewise_retention_rate, q.rn,
     CASE WHEN q.calendar_month <= DATE '2025-09-01' THEN CAST(q.active_users AS DOUBLE)
          ELSE p.predicted_active_users * q.piecewise_retention_rate END
-  FROM proj p JOIN rated q ON q.rn = p.rn + 1 AND {_COHORT_MATCH}
+  FROM {proj} p JOIN {rated} q ON q.rn = p.rn + 1 AND {_COHORT_MATCH}
 )"""
 
+
+_PROJECTION = _projection("panel", "rated", "proj")
+
 _GEO_CURRENCY = "CASE geo WHEN 'UK' THEN 'GBP' WHEN 'EUR' THEN 'EUR' WHEN 'US' THEN 'USD' END"
 
 _BUDGET_CADENCE = """CASE term_cadence WHEN 'day' THEN 1 WHEN 'week' THEN 1 WHEN '2 week' THEN 1 WHEN 'month' THEN 1
@@ -650,3 +655,78 @@ FROM both_kinds b LEFT JOIN fx_grid fx
   ON fx.Currency_Code = (CASE b.geo WHEN 'UK' THEN 'GBP' WHEN 'EUR' THEN 'EUR' WHEN 'US' THEN 'USD' END)
  AND fx."Date" = b.yearmonth
 """
+
+# ---------------------------------------------------------------------------
+# Existing plus new cohorts, and their KPIs
+# ---------------------------------------------------------------------------
+
+_PRICE = "coalesce(TRY_CAST(nullif(regexp_extract({col}, '(\\d+(?:\\.\\d+)?)', 1), '') AS DECIMAL(18, 2)), 0.00)"
+
+_COMBINED = f"""
+new_ext AS (
+  SELECT {_PLAN}, signup_cohort, CAST(g.m AS DATE) AS calendar_month,
+    CAST(CASE WHEN CAST(g.m AS DATE) = signup_cohort THEN new_users ELSE 0 END AS BIGINT) AS active_users,
+    new_users AS total_cohort_users
+  FROM overridden, LATERAL (SELECT unnest(generate_series(signup_cohort, DATE '2027-12-01', INTERVAL 1 MONTH)) AS m) g
+),
+combined_rows AS (
+  SELECT package_type, trial_duration_months, term_cadence, trial_price_value, trial_price, term_price,
+    term_price_value, {_GEO_CURRENCY} AS payment_currency, geo, signup_cohort, trial_duration, calendar_month,
+    active_users, total_cohort_users
+  FROM panel
+  UNION ALL
+  SELECT package_type, CAST({_BUDGET_CADENCE.replace('term_cadence', 'trial_duration')} AS INTEGER),
+    term_cadence, CAST({_PRICE.format(col='trial_price')} AS DECIMAL(18, 2)), trial_price, term_price,
+    CAST({_PRICE.format(col='term_price')} AS DECIMAL(18, 2)), {_GEO_CURRENCY}, geo, signup_cohort, trial_duration,
+    calendar_month, active_users, total_cohort_users
+  FROM new_ext
+),
+combined AS (
+  SELECT {_COHORT}, calendar_month,
+    CAST(12 * (year(calendar_month) - year(signup_cohort)) + month(calendar_month) - month(signup_cohort) AS INTEGER)
+      AS month_index,
+    CAST(sum(active_users) AS BIGINT) AS active_users, CAST(sum(total_cohort_users) AS BIGINT) AS total_cohort_users
+  FROM combined_rows GROUP BY ALL
+)"""
+
+_COMBINED_ALL = (f"{_CURVE_SUBSCRIPTIONS}, {_SURVIVAL}, {_CURVES}, {_PANEL}, {_SIGNUPS}, {_MIX}, {_TRAFFIC}, "
+                 f"{_ALLOCATION}, {_OVERRIDE}, {_COMBINED}, {_projection('combined', 'crated', 'cproj')}")
+
+COMBINED_COHORT_PROJECTION_SQL = f"""
+WITH RECURSIVE {_COMBINED_ALL}
+SELECT {_COHORT}, calendar_month, month_index, active_users, predicted_active_users FROM cproj
+"""
+
+ACQUISITION_KPI_SQL = f"""
+WITH RECURSIVE {_COMBINED_ALL}
+SELECT {_COHORT}, calendar_month,
+  CASE WHEN month_index = 0 AND calendar_month >= DATE '2025-10-01' AND predicted_active_users > 0
+       THEN predicted_active_users ELSE 0.0 END AS acquisition
+FROM cproj
+"""
+
+CHURN_KPI_SQL = f"""
+WITH RECURSIVE {_COMBINED_ALL},
+prev AS (
+  SELECT *, coalesce(lag(predicted_active_users) OVER (PARTITION BY {_COHORT} ORDER BY calendar_month), 0.0)
+    AS previous_predicted_active_users
+  FROM cproj
+)
+SELECT {_COHORT}, calendar_month, previous_predicted_active_users,
+  CASE WHEN month_index = 0 THEN 0.0 ELSE previous_predicted_active_users - predicted_active_users END AS churn
+FROM prev
+"""
+
+TRIAL_CONVERSION_KPI_SQL = f"""
+WITH RECURSIVE {_COMBINED_ALL}
+SELECT {_COHORT}, calendar_month,
+  CASE WHEN month_index = trial_duration_months THEN predicted_active_users ELSE 0.0 END AS trialist_conversions
+FROM cproj
+"""
+
+EXPORT_READY_SQL = f"""
+WITH RECURSIVE {_CURVE_SUBSCRIPTIONS}, {_SURVIVAL}, {_CURVES}, {_PANEL}, {_PROJECTION}, {_FX}, {_OUTLOOK_ROWS}
+SELECT strftime(calendar_month, '%Y-%m-%d') AS calendar_month, sum(predicted_active_users) AS predicted_active_users,
+       coalesce(sum(gbp), 0) AS gbp_revenue
+FROM outlook_rev GROUP BY calendar_month
+"""

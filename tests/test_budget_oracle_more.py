@@ -41,3 +41,19 @@ CASES = [
 def test_matches_reference_sql(spark, scale, job, sql):
     folder = data_dir(scale)
     compare_with_sql(job(spark, folder), duck(folder), sql, f"{job.__name__}@{scale}")
+
+
+COMBINED = [
+    (budget.combined_cohort_projection, budget_sql.COMBINED_COHORT_PROJECTION_SQL),
+    (budget.acquisition_kpi, budget_sql.ACQUISITION_KPI_SQL),
+    (budget.churn_kpi, budget_sql.CHURN_KPI_SQL),
+    (budget.trial_conversion_kpi, budget_sql.TRIAL_CONVERSION_KPI_SQL),
+    (budget.export_ready_outlook, budget_sql.EXPORT_READY_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", COMBINED, ids=[c[0].__name__ for c in COMBINED])
+def test_combined_matches_reference_sql(spark, scale, job, sql):
+    folder = data_dir(scale)
+    compare_with_sql(job(spark, folder), duck(folder), sql, f"{job.__name__}@{scale}")
