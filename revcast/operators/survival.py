@@ -2,8 +2,9 @@
 
 Observations are first counted per curve and duration (a partial
 aggregation, so the shuffle carries one row per curve and month rather than
-one per subscription). The survival product then runs over a per-curve
-month spine whose length is bounded by the calendar, not by the data.
+one per subscription). Each curve's counts, at most one per month, are then
+gathered into one row and the product-limit recursion runs as a single fold
+over the curve's months, multiplying in month order.
 """
 
 from __future__ import annotations
@@ -31,45 +32,38 @@ def kaplan_meier(
     """
     keys = list(keys)
     by_duration = obs.groupBy(*keys, "duration").agg(
-        F.count(F.lit(1)).alias("at_duration"), F.sum("churned").alias("churns")
+        F.count(F.lit(1)).alias("n"), F.sum("churned").cast("bigint").alias("d")
     )
+    # One row per curve: its (duration, subjects, churns) counts, at most one entry per month.
     per_curve = by_duration.groupBy(*keys).agg(
-        F.max("duration").alias("_last"), F.sum("at_duration").alias("_subjects")
+        F.map_from_entries(F.collect_list(F.struct("duration", F.struct("n", "d")))).alias("_at"),
+        F.max("duration").alias("_last"),
+        F.sum("n").alias("_subjects"),
     )
-    spine = per_curve.select(
-        *keys,
-        "_subjects",
-        F.explode(F.sequence(F.lit(0), F.col("_last") + F.lit(extension_months))).alias("month_index"),
+    zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("d"))
+    start_acc = F.struct(
+        F.lit(1.0).alias("s"),
+        F.col("_subjects").cast("bigint").alias("risk"),
+        F.array().cast("array<struct<m:int,s:double,step:double>>").alias("out"),
     )
-    steps = by_duration.withColumnRenamed("duration", "month_index")
-    joined = join_on(spine, steps, keys + ["month_index"], "left").select(
+
+    def step(acc, m):
+        here = F.coalesce(F.element_at(F.col("_at"), m), zero)
+        s_now = F.when(here["d"] > 0, acc["s"] * (F.lit(1.0) - here["d"] / acc["risk"])).otherwise(acc["s"])
+        ratio = F.when((m == 0) | (acc["s"] == 0), F.lit(None).cast("double")).otherwise(s_now / acc["s"])
+        row = F.struct(m.cast("int").alias("m"), s_now.alias("s"), ratio.alias("step"))
+        return F.struct(s_now.alias("s"), (acc["risk"] - here["n"]).alias("risk"),
+                        F.concat(acc["out"], F.array(row)).alias("out"))
+
+    folded = per_curve.select(
         *keys,
-        F.col("month_index").cast("int").alias("month_index"),
-        "_subjects",
-        F.coalesce(F.col("at_duration"), F.lit(0)).alias("at_duration"),
-        F.coalesce(F.col("churns"), F.lit(0)).alias("churns"),
-    )
-    w = Window.partitionBy(*keys).orderBy("month_index")
-    left_before = F.coalesce(
-        F.sum("at_duration").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-    )
-    at_risk = F.col("_subjects") - left_before
-    factor = F.when(F.col("churns") > 0, F.lit(1.0) - F.col("churns") / at_risk).otherwise(F.lit(1.0))
-    curve = joined.withColumn("_factor", factor).withColumn(
-        "retention_curve_rate", F.product("_factor").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    previous = F.lag("retention_curve_rate").over(w)
-    curve = curve.withColumn(
-        "piecewise_retention_rate",
-        F.when(previous.isNull() | (previous == 0), F.lit(None).cast("double")).otherwise(
-            safe_divide(F.col("retention_curve_rate"), previous)
-        ),
+        F.aggregate(F.sequence(F.lit(0), F.col("_last") + F.lit(extension_months)), start_acc, step)["out"].alias("_c"),
     )
-    return curve.select(
+    return folded.select(*keys, F.explode("_c").alias("_r")).select(
         *keys,
-        "month_index",
-        F.col("retention_curve_rate").cast("double"),
-        F.col("piecewise_retention_rate").cast("double"),
+        F.col("_r.m").alias("month_index"),
+        F.col("_r.s").alias("retention_curve_rate"),
+        F.col("_r.step").alias("piecewise_retention_rate"),
     )
 
 

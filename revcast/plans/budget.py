@@ -23,15 +23,13 @@ from revcast.sources.tables import Tables, snapshot_at, workspace, write_table
 class Budget:
     """The stages of one budget run over one folder of inputs, built lazily and shared.
 
-    Stages that several later stages read (curves, cohort panel, FX grid,
-    baseline sign-ups) are always written to the run's workspace and
-    re-read: each is small (curve or cohort times month), so writing it is
-    cheap, later stages do not recompute it from the snapshot, and a lost
-    executor never has to replay the lineage behind it.
+    With ``materialise`` (whole runs, which read each stage many times) every
+    stage is written to the run's workspace and re-read: later stages do not
+    recompute it from the inputs, and a lost executor never replays the
+    lineage behind it. A single job keeps its stages in one plan, which is
+    cheaper when each stage has one consumer.
     """
 
-    SHARED = frozenset({"retention_curves", "cohort_panel", "fx_daily", "signup_forecast"})
-
     def __init__(self, spark: SparkSession, folder: str, scenario: config.Scenario = config.DEFAULT,
                  materialise: bool = False):
         self.spark = spark
@@ -45,7 +43,7 @@ class Budget:
     def _stage(self, name: str, build, always_write: bool = False) -> DataFrame:
         if name not in self._cache:
             df = build()
-            if self.materialise or always_write or name in self.SHARED:
+            if self.materialise or always_write:
                 df = write_table(df, f"{self.workspace}/{name}")
             self._cache[name] = df
         return self._cache[name]

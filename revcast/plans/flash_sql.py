@@ -236,3 +236,54 @@ SELECT geo, measure, CAST(so_far AS BIGINT) AS so_far,
   CAST(so_far AS DOUBLE) / day(latest) * (day(last_day(latest)) - day(latest)) AS remainder
 FROM long
 """
+
+# ---------------------------------------------------------------------------
+# Renewals from survival ratios of geo, cadence and term-type curves
+# ---------------------------------------------------------------------------
+
+_RATIO_KEYS = ("geo", "term_cadence", "term_type")
+_RK = ", ".join(_RATIO_KEYS)
+_RK_MATCH = " AND ".join(f"o.{k} IS NOT DISTINCT FROM m.{k}" for k in _RATIO_KEYS)
+
+_RATIO_CURVES = f"""
+ratio_obs AS (
+  SELECT {_RK},
+    CAST(greatest(0, 12 * (year(e2) - year(sd)) + month(e2) - month(sd)) AS INTEGER) AS duration,
+    CASE WHEN ed < DATE '2025-10-17' THEN 1 ELSE 0 END AS churned
+  FROM (SELECT *, CASE WHEN ed IS NULL OR ed > DATE '2025-10-17' THEN DATE '2025-10-17' ELSE ed END AS e2
+        FROM (SELECT {_RK}, CAST(start_date AT TIME ZONE 'UTC' AS DATE) AS sd,
+                CAST(fixed_expiry_date AT TIME ZONE 'UTC' AS DATE) AS ed FROM curve_subs))
+),
+ratio_len AS (SELECT {_RK}, max(duration) AS last FROM ratio_obs GROUP BY ALL),
+ratio_months AS (
+  SELECT c.*, CAST(g.u AS INTEGER) AS month_index
+  FROM ratio_len c, LATERAL (SELECT unnest(range(0, c.last + 25)) AS u) g
+),
+ratio_risk AS (
+  SELECT m.*,
+    (SELECT count(*) FROM ratio_obs o WHERE {_RK_MATCH} AND o.duration >= m.month_index) AS n,
+    (SELECT count(*) FROM ratio_obs o WHERE {_RK_MATCH} AND o.duration = m.month_index AND o.churned = 1) AS d
+  FROM ratio_months m
+),
+ratio_curves AS (
+  SELECT *, product(CASE WHEN d > 0 THEN CAST(1 AS DOUBLE) - CAST(d AS DOUBLE) / n ELSE CAST(1 AS DOUBLE) END)
+      OVER (PARTITION BY {_RK} ORDER BY month_index ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s
+  FROM ratio_risk
+)"""
+
+EXPECTED_RENEWALS_BY_RATIO_SQL = f"""
+WITH {_CURVE_SUBSCRIPTIONS}, {_RATIO_CURVES}, {_DUE},
+due_by_month AS (
+  SELECT {_RK}, month_index, CAST(date_trunc('month', next_billing_date) AS DATE) AS billing_month,
+    count(*) AS user_count
+  FROM due GROUP BY ALL
+)
+SELECT u.geo, u.term_cadence, u.term_type, u.month_index, u.billing_month, u.user_count,
+  CASE WHEN now.s IS NULL OR nxt.s IS NULL OR now.s = 0 THEN NULL
+       ELSE round_even(u.user_count * (nxt.s / now.s), 2) END AS expected_renewals
+FROM due_by_month u
+LEFT JOIN ratio_curves now ON now.geo IS NOT DISTINCT FROM u.geo AND now.term_cadence IS NOT DISTINCT FROM u.term_cadence
+  AND now.term_type IS NOT DISTINCT FROM u.term_type AND now.month_index = u.month_index
+LEFT JOIN ratio_curves nxt ON nxt.geo IS NOT DISTINCT FROM u.geo AND nxt.term_cadence IS NOT DISTINCT FROM u.term_cadence
+  AND nxt.term_type IS NOT DISTINCT FROM u.term_type AND nxt.month_index = u.month_index + 1
+"""

@@ -24,6 +24,7 @@ CASES = [
     (flash.daily_acquisition_spread, flash_sql.DAILY_ACQUISITION_SPREAD_SQL),
     (flash.upcoming_transactions, flash_sql.UPCOMING_TRANSACTIONS_SQL),
     (flash.run_rate, flash_sql.RUN_RATE_SQL),
+    (flash.expected_renewals_by_ratio, flash_sql.EXPECTED_RENEWALS_BY_RATIO_SQL),
     (quality.null_profile, quality_sql.NULL_PROFILE_SQL),
     (quality.unmapped_cadences, quality_sql.UNMAPPED_CADENCES_SQL),
     (quality.duplicate_keys, quality_sql.DUPLICATE_KEYS_SQL),
