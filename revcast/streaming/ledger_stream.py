@@ -4,14 +4,14 @@ A Structured Streaming query reads new ledger files; each micro-batch is
 folded into three tables under the state folder, every one partitioned by
 the micro-batch id:
 
-- ``entries`` (by ``year_month`` and batch): the completed entries first
-  seen in that batch. A batch keeps only entries absent from earlier
-  batches; exact repeats share their ``date``, so the check reads only
-  earlier entries of the batch's months within the batch's date range
-  (files are sorted by date, so Parquet statistics skip the rest).
-- ``payers`` (by ``year_month`` and batch): (month, currency, user) triples
-  first seen paying in that batch, checked the same way against earlier
-  batches, so each payer is counted once per month and currency.
+- ``entries``: the completed entries first seen in that batch. A batch
+  keeps only entries absent from earlier batches; exact repeats share their
+  ``date``, so the check reads only earlier entries within the batch's date
+  range (each batch's files are range-partitioned by date, so Parquet
+  min/max statistics skip the rest).
+- ``payers``: (month, currency, user) triples first seen paying in that
+  batch, range-partitioned by month and checked the same way against
+  earlier batches, so each payer is counted once per month and currency.
 - ``deltas`` (by batch): per month and currency, what the batch adds.
 
 The totals are the sum of the deltas, a table of months × currencies ×
@@ -102,9 +102,11 @@ def fold_batch(batch: DataFrame, batch_id: int, state: str) -> None:
             "payers", F.coalesce(F.col("payers"), F.lit(0))
         )
         tag = F.lit(batch_id).cast("bigint")
-        _write_batch(new.withColumn("batch_id", tag).sortWithinPartitions("date"), entries_path,
-                     ["year_month", "batch_id"])
-        _write_batch(payers.withColumn("batch_id", tag), payers_path, ["year_month", "batch_id"])
+        # Range partitioning gives each file a narrow span of dates (or months), so later batches
+        # skip files by their min/max statistics.
+        _write_batch(new.withColumn("batch_id", tag).repartitionByRange("date").sortWithinPartitions("date"),
+                     entries_path, ["batch_id"])
+        _write_batch(payers.withColumn("batch_id", tag).repartitionByRange("year_month"), payers_path, ["batch_id"])
         _write_batch(delta.withColumn("batch_id", tag), deltas_path, ["batch_id"])
         new.unpersist()
     finally:
