@@ -20,17 +20,27 @@ from revcast.sources.schemas import SCHEMAS
 
 
 class Tables:
-    """The input tables of one data folder (one Parquet file or directory per table)."""
+    """The input tables of one data folder: one Parquet (or CSV with a header) file or directory per table.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    CSV suits assumption sheets exported from spreadsheets; values that do
+    not parse as their declared type become null rather than failing the load.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
+        if fmt not in ("parquet", "csv"):
+            raise ValueError(f"unsupported table format: {fmt}")
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.fmt = fmt
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.folder}/{name}.{self.fmt}"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        reader = self.spark.read.schema(SCHEMAS[name])
+        if self.fmt == "csv":
+            return reader.option("header", True).option("mode", "PERMISSIVE").csv(self.path(name))
+        return reader.parquet(self.path(name))
 
     @property
     def snapshots(self) -> DataFrame:
@@ -68,13 +78,16 @@ class Tables:
 def workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder for the tables one job writes, under the cluster's shared checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir``; only when the session has
-    none (a local session) is a private temporary folder created and set.
+    The folder comes from ``spark.checkpoint.dir``. Only a local session
+    without one gets a private temporary folder; on a cluster the setting
+    must name shared storage, since executors on other machines read it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a shared folder for the tables jobs write")
         root = tempfile.mkdtemp(prefix="revcast-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
@@ -93,6 +106,21 @@ def write_table(df: DataFrame, path: str, partition_by: tuple = ()) -> DataFrame
     return df.sparkSession.read.parquet(path)
 
 
+def read_curves(spark: SparkSession, path: str, schema=None, index_column: str | None = "_c0") -> DataFrame:
+    """Stored retention curves from a CSV file with a header, without the exported row-index column.
+
+    ``schema`` declares the curve columns (the stored-curve layout by default);
+    the index column, when present, is dropped.
+    """
+    from revcast.sources.schemas import STORED_CURVES
+
+    schema = schema or STORED_CURVES
+    raw = spark.read.option("header", True).csv(path)
+    columns = [c for c in raw.columns if c != index_column and c != ""]
+    typed = [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields if f.name in columns]
+    return raw.select(*typed)
+
+
 def snapshot_at(snapshots: DataFrame, run_date: dt.date) -> DataFrame:
     """One run date's snapshot rows, unchanged (repeats stay)."""
     return snapshots.filter(F.col("run_date") == lit_date(run_date))

@@ -141,3 +141,38 @@ def test_combined_projection_rolls_forward(spark):
 def test_mix_shares_sum_to_one(spark):
     mix = budget.current_plan_mix(spark, data_dir(SMALL))
     assert mix.agg(F.sum("perc_subs")).collect()[0][0] == pytest.approx(1.0)
+
+
+def test_curves_round_trip_through_csv(spark):
+    from pyspark.sql.types import StructType
+    from revcast.sources.tables import read_curves
+    from revcast.operators import survival
+
+    folder = data_dir(SMALL)
+    curves = budget.Budget(spark, folder).curves()
+    path = os.path.join(tempfile.mkdtemp(prefix="curves-"), "curves")
+    # An exported sheet carries a leading row-index column, which the reader drops.
+    curves.withColumn("_c0", F.monotonically_increasing_id()).select("_c0", *curves.columns) \
+        .write.option("header", True).csv(path)
+    schema = StructType([f for f in curves.schema.fields])
+    back = read_curves(spark, path, schema)
+    assert back.columns == curves.columns
+    assert _rows(back) == _rows(curves)
+    # Stored curves without step rates get them back from the survival values.
+    stepped = survival.step_retention(back.drop("piecewise_retention_rate"))
+    assert _rows(stepped.select(*curves.columns)) == _rows(curves)
+
+
+def test_assumptions_read_from_csv(spark):
+    folder = data_dir(SMALL)
+    parquet = Tables(spark, folder)
+    target = tempfile.mkdtemp(prefix="sheets-")
+    for name in ("traffic", "channel_rates", "channel_shares", "uplift"):
+        parquet.read(name).write.option("header", True).csv(os.path.join(target, f"{name}.csv"))
+    from revcast.operators import acquisition
+
+    csv = Tables(spark, target, fmt="csv")
+    a = acquisition.traffic_signups(acquisition.channel_signups(
+        csv.traffic, csv.channel_rates, csv.channel_shares, dt.date(2025, 12, 1), dt.date(2026, 1, 1),
+        dt.date(2026, 12, 1)))
+    assert _rows(a) == _rows(budget.traffic_signup_forecast(spark, folder))
