@@ -69,3 +69,10 @@ def lit_date(value: dt.date) -> Column:
 def minus_days(ts, days: int) -> Column:
     """Exact duration arithmetic on a timestamp (no time-zone shifts)."""
     return as_col(ts) - F.make_dt_interval(F.lit(days))
+
+
+def before_day_after(ts, day: dt.date) -> Column:
+    """``ts`` earlier than the start (UTC) of the day after ``day``: the same test as
+    ``utc_date(ts) <= day`` but on the raw column, so Parquet scans can skip row groups."""
+    bound = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc)
+    return as_col(ts) < F.lit(bound)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revcast import config
-from revcast.functions.dates import lit_date, month_diff, month_start, utc_date
+from revcast.functions.dates import before_day_after, lit_date, month_diff, month_start, utc_date
 from revcast.functions.labels import flash_tenure, offer_tenure
 from revcast.functions.numeric import money
 from revcast.operators.joins import join_on
@@ -45,6 +45,7 @@ def dated_entries(ledger: DataFrame, as_of: dt.date) -> DataFrame:
     d = utc_date("date")
     return (
         ledger.filter(F.col("customer_type").isNotNull() & (F.col("customer_type") != "Test"))
+        .filter(before_day_after("date", as_of))
         .withColumn("transaction_date", d)
         .filter(F.col("transaction_date") <= lit_date(as_of))
         .withColumn("yearmonth", month_start("transaction_date"))
@@ -121,6 +122,7 @@ def monthly_refunds(ledger: DataFrame, as_of: dt.date, start: dt.date, end: dt.d
     refunds = (
         ledger.filter(F.col("customer_type").isNotNull() & (F.lower(F.col("customer_type")) != "test"))
         .filter(F.col("tax_type") == "refund")
+        .filter(before_day_after("date", as_of))
         .withColumn("_d", d)
         .filter(F.col("_d") <= lit_date(as_of))
         .withColumn("yearmonth", month_start("_d"))
