@@ -169,6 +169,8 @@ class Scenario:
     curve_extension_months: int = 24
     grace_loss_percent: int = 80
     grace_shift_days: int = 28
+    null_expiry_active: bool = False
+    conversions_require_trial: bool = False
     # Sign-ups and offers.
     signup_window: int = 6
     mix_since: dt.date = _d("2025-04-01")

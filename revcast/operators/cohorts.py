@@ -41,17 +41,22 @@ def cohort_panel(
     horizon: dt.date,
     mask_from: dt.date | None = None,
     keys=config.COHORT_KEYS,
+    null_expiry_active: bool = False,
 ) -> DataFrame:
     """Active and total users per cohort and calendar month, from the cohort's first month to ``horizon``.
 
     ``subs`` comes from :func:`base_cohort_rows`. A subscription is active in
     month c when ``signup_cohort <= c < exit month``; a null expiry is never
-    active. ``active_users`` is set to 0 from ``mask_from`` on.
+    active, or always active with ``null_expiry_active`` (open-ended access).
+    ``active_users`` is set to 0 from ``mask_from`` on.
     """
     keys = list(keys)
     end = lit_date(horizon)
     active_from = F.greatest(F.col("_start_month"), F.col("signup_cohort"))
     exits = F.col("_exit_month")
+    if null_expiry_active:
+        # An open-ended subscription exits after the horizon, so it stays active throughout.
+        exits = F.coalesce(exits, F.add_months(end, 1))
     deltas = F.array(
         F.struct(F.col("_start_month").alias("m"), F.lit(0).alias("da"), F.lit(1).alias("dn")),
         F.struct(

@@ -36,8 +36,14 @@ def acquisition_kpi(first_forecast_month: dt.date):
     return F.when(m0 & (F.col("predicted_active_users") > 0), F.col("predicted_active_users")).otherwise(F.lit(0.0))
 
 
-def cohort_kpis(projection: DataFrame, first_forecast_month: dt.date, keys=config.COHORT_KEYS) -> DataFrame:
-    """Adds previous users, acquisition, churn, trial conversions and the trial flags per cohort-month."""
+def cohort_kpis(projection: DataFrame, first_forecast_month: dt.date, keys=config.COHORT_KEYS,
+                require_trial: bool = False) -> DataFrame:
+    """Adds previous users, acquisition, churn, trial conversions and the trial flags per cohort-month.
+
+    Trial conversions are the predicted users in the month whose age equals
+    the trial length; cohorts without a trial (length 0) therefore count
+    their first month, unless ``require_trial``.
+    """
     w = Window.partitionBy(*keys).orderBy("calendar_month")
     t, m = F.col("trial_duration_months"), F.col("month_index")
     previous = F.coalesce(F.lag("predicted_active_users").over(w), F.lit(0.0))
@@ -51,7 +57,8 @@ def cohort_kpis(projection: DataFrame, first_forecast_month: dt.date, keys=confi
         )
         .withColumn(
             "trialist_conversions",
-            F.when(F.coalesce(m == t, F.lit(False)), F.col("predicted_active_users")).otherwise(F.lit(0.0)),
+            F.when(F.coalesce((m == t) & ((t != 0) if require_trial else F.lit(True)), F.lit(False)),
+                   F.col("predicted_active_users")).otherwise(F.lit(0.0)),
         )
         .withColumn("term_cadence_months", budget_cadence_months("term_cadence"))
         .withColumn("churn_is_trialist", F.coalesce((t != 0) & (m <= t), F.lit(True)))

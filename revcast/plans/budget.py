@@ -88,7 +88,10 @@ class Budget:
     def panel(self, write: bool = False) -> DataFrame:
         return self._stage(
             "cohort_panel",
-            lambda: cohorts.cohort_panel(self.base_subscriptions(), self.s.horizon, self.s.mask_actuals_from),
+            lambda: cohorts.cohort_panel(
+                self.base_subscriptions(), self.s.horizon, self.s.mask_actuals_from,
+                null_expiry_active=self.s.null_expiry_active,
+            ),
             always_write=write,
         )
 
@@ -255,7 +258,8 @@ class Budget:
 
     # -- KPIs ---------------------------------------------------------------
     def kpi_rows(self) -> DataFrame:
-        return kpis.cohort_kpis(self.combined_projection(), self.s.first_forecast_month)
+        return kpis.cohort_kpis(self.combined_projection(), self.s.first_forecast_month,
+                               require_trial=self.s.conversions_require_trial)
 
     def fact_table(self) -> DataFrame:
         return self._stage(

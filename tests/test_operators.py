@@ -291,3 +291,32 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(dates.utc_date("t").alias("d")).collect()[0].d == D(2025, 10, 17)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_open_ended_subscription_can_count_as_active(spark):
+    subs = _subs(spark, [("a", D(2025, 1, 1), D(2025, 1, 1), None, "x")])
+    panel = cohorts.cohort_panel(subs, D(2025, 3, 1), None, ["g", "signup_cohort"], null_expiry_active=True)
+    assert [r.active_users for r in panel.orderBy("calendar_month").collect()] == [1, 1, 1]
+
+
+def test_conversions_can_require_a_trial(spark):
+    from revcast.operators import kpis
+
+    rows = spark.createDataFrame(
+        [("a", 0, 0, D(2026, 1, 1), 10.0, 10), ("b", 1, 1, D(2026, 2, 1), 8.0, 8)],
+        "k string, trial_duration_months int, month_index int, calendar_month date, predicted_active_users double, "
+        "active_users bigint",
+    ).withColumn("term_cadence", F.lit("month"))
+    every = {r.k: r.trialist_conversions for r in kpis.cohort_kpis(rows, D(2025, 10, 1), ["k"]).collect()}
+    trial = {r.k: r.trialist_conversions
+             for r in kpis.cohort_kpis(rows, D(2025, 10, 1), ["k"], require_trial=True).collect()}
+    assert every == {"a": 10.0, "b": 8.0} and trial == {"a": 0.0, "b": 8.0}
+
+
+def test_plan_key_round_trip_and_percent(spark):
+    cols = ["geo", "term_price"]
+    row = spark.createDataFrame([("UK", None, "12.5%")], "geo string, term_price string, pct string").select(
+        labels.plan_key(cols).alias("key"), labels.percent_value("pct").alias("share")
+    ).select("key", "share", *labels.split_plan_key(F.col("key"), cols)).collect()[0]
+    assert row.key == "UK," and row.geo == "UK" and row.term_price is None
+    assert row.share == pytest.approx(0.125)
