@@ -8,6 +8,8 @@ cuts the lineage and lets later stages reuse them.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from revcast.functions.labels import budget_cadence_months, currency_for
 from revcast.functions.numeric import safe_divide
 from revcast.operators import acquisition, cohorts, forecasts, fx, kpis, ledger, revenue, subscriptions, survival
 from revcast.operators.joins import join_on
+from revcast.plans.runner import run_concurrently
 from revcast.sources.tables import Tables, snapshot_at, workspace, write_table
 
 
@@ -583,22 +586,31 @@ def publish_reports(b: Budget, target: str | None = None) -> DataFrame:
         "acquisition": export.report_view("acquisition", kpi, b.s.first_forecast_month),
         "churn": export.report_view("churn", b.churn_rate_report(), b.s.first_forecast_month),
     }
-    index = None
-    for name, view in views.items():
+    def publish(name: str, view: DataFrame) -> DataFrame:
         path = f"{target}/{name}"
         written = export.write_report(export.export_ready(view), path)
-        row = written.agg(F.count(F.lit(1)).alias("rows")).select(
+        return written.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), "rows"
         )
-        index = row if index is None else index.unionByName(row)
+
+    # The views share only stages already written above, so their files are written side by side.
+    rows = run_concurrently([functools.partial(publish, name, view) for name, view in views.items()])
+    index = rows[0]
+    for row in rows[1:]:
+        index = index.unionByName(row)
     return index
 
 
 def budget_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The whole budget: stages written once, report views published, monthly summary returned."""
     b = Budget(spark, folder, materialise=True)
-    publish_reports(b).collect()
-    return monthly_summary(b)
+    summary = monthly_summary(b)
+    # The summary and the reports read the same written stages, so both are produced side by side.
+    _, written = run_concurrently([
+        lambda: publish_reports(b).collect(),
+        lambda: write_table(summary, f"{b.workspace}/monthly_summary"),
+    ])
+    return written
 
 
 def scenario_set(base: config.Scenario = config.DEFAULT) -> list[config.Scenario]:
@@ -624,13 +636,21 @@ def run_scenarios(spark: SparkSession, folder: str, scenarios=None) -> DataFrame
     scenarios = scenarios or scenario_set()
     base = Budget(spark, folder, scenarios[0], materialise=True)
     base.panel(), base.fx_grid(), base.signup_forecast(), base.offer_count_forecast(), base.monthly_refunds()
-    out = None
+    runs = []
     for s in scenarios:
         b = base if s is scenarios[0] else Budget(spark, folder, s, materialise=True)
         for name in SCENARIO_INDEPENDENT:
             b._cache.setdefault(name, base._cache[name])
-        part = monthly_summary(b)
-        out = part if out is None else out.unionByName(part)
+        runs.append(b)
+
+    def summarise(b: Budget) -> DataFrame:
+        return write_table(monthly_summary(b), f"{b.workspace}/monthly_summary")
+
+    # Each scenario builds its own remaining stages in its own workspace, so the runs proceed side by side.
+    parts = run_concurrently([functools.partial(summarise, b) for b in runs])
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 

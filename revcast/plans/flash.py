@@ -16,6 +16,7 @@ from revcast.functions.labels import classify_customer, currency_for, flash_cade
 from revcast.operators import fx, ledger, renewals, revenue, subscriptions, survival
 from revcast.operators.joins import join_on
 from revcast.plans.budget import Budget
+from revcast.plans.runner import run_concurrently
 from revcast.sources.tables import Tables, completed_transactions, workspace, write_table
 
 
@@ -291,7 +292,8 @@ def product_flags(spark: SparkSession, folder: str) -> DataFrame:
 def flash_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The whole flash: intermediate tables are written once, then this month's estimate is returned."""
     f = Flash(spark, folder, materialise=True)
-    f.schedule()
-    f.renewal_outlook()
+    # Shared inputs first; then the two independent products are written side by side.
+    f.budget.fx_grid(), f.budget.curves(), f.budget.signup_forecast()
+    run_concurrently([f.schedule, f.renewal_outlook])
     f.upcoming()
     return f.month_end_estimate()
