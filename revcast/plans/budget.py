@@ -57,6 +57,11 @@ class Budget:
             self._workspace = workspace(self.spark, f"budget-{self.s.name}")
         return self._workspace
 
+    def prepare(self) -> "Budget":
+        """Builds the stages that depend on no other stage side by side (each writes its own table)."""
+        run_concurrently([self.curves, self.panel, self.fx_grid, self.offer_count_forecast, self.monthly_refunds])
+        return self
+
     # -- subscriptions ----------------------------------------------------
     def run_date_subscriptions(self) -> DataFrame:
         return subscriptions.run_date_subscriptions(self.tables.snapshots, self.s.run_date)
@@ -603,7 +608,7 @@ def publish_reports(b: Budget, target: str | None = None) -> DataFrame:
 
 def budget_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The whole budget: stages written once, report views published, monthly summary returned."""
-    b = Budget(spark, folder, materialise=True)
+    b = Budget(spark, folder, materialise=True).prepare()
     summary = monthly_summary(b)
     # The summary and the reports read the same written stages, so both are produced side by side.
     _, written = run_concurrently([
@@ -634,8 +639,8 @@ def run_scenarios(spark: SparkSession, folder: str, scenarios=None) -> DataFrame
     sign-ups, offer and refund series) are written once and shared.
     """
     scenarios = scenarios or scenario_set()
-    base = Budget(spark, folder, scenarios[0], materialise=True)
-    base.panel(), base.fx_grid(), base.signup_forecast(), base.offer_count_forecast(), base.monthly_refunds()
+    base = Budget(spark, folder, scenarios[0], materialise=True).prepare()
+    base.signup_forecast()
     runs = []
     for s in scenarios:
         b = base if s is scenarios[0] else Budget(spark, folder, s, materialise=True)
@@ -661,7 +666,7 @@ def budget_scenarios(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_export(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the report views of a budget run; one row per written report."""
-    return publish_reports(Budget(spark, folder, materialise=True))
+    return publish_reports(Budget(spark, folder, materialise=True).prepare())
 
 
 def export_ready_outlook(spark: SparkSession, folder: str) -> DataFrame:
