@@ -179,6 +179,8 @@ class Scenario:
     derived_channel_from: dt.date = _d("2026-01-01")
     derived_channel_to: dt.date = _d("2026-12-01")
     use_uplift: bool = False
+    traffic_table: str = "traffic"
+    uplift_table: str = "uplift"
     zeroed_plan: Mapping[str, str] | None = dataclasses.field(
         default_factory=lambda: {"geo": "EUR", "term_cadence": "month", "term_price": "GBP99.00"}
     )

@@ -40,9 +40,12 @@ SPEND_KEYS = (
 PAYER_KEYS = tuple(k for k in SPEND_KEYS if k != "piano_uid") + ("summed_local_price",)
 
 
-def dated_entries(ledger: DataFrame, as_of: dt.date) -> DataFrame:
-    """Non-test entries dated (UTC) on or before ``as_of``, with ``transaction_date`` and ``yearmonth``."""
+def dated_entries(ledger: DataFrame, as_of: dt.date, since: dt.date | None = None) -> DataFrame:
+    """Non-test entries dated (UTC) from ``since`` to ``as_of``, with ``transaction_date`` and ``yearmonth``."""
     d = utc_date("date")
+    if since:
+        # The day before as a bound on the stored column lets the scan skip files, whatever the session's time zone.
+        ledger = ledger.filter(F.col("date") >= F.lit(since - dt.timedelta(days=1))).filter(d >= lit_date(since))
     return (
         ledger.filter(F.col("customer_type").isNotNull() & (F.col("customer_type") != "Test"))
         .filter(before_day_after("date", as_of))
@@ -58,12 +61,7 @@ def dedupe_transactions(ledger: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def net_payments(deduped: DataFrame) -> DataFrame:
-    """Refunds netted against payments per subscription, plan and day (SQL rounding to cents).
-
-    The distinct step before it and this aggregate both cluster on a
-    superset of (subscription_id, transaction_date), so one hash
-    partitioning on those two columns serves both without a second shuffle.
-    """
+    """Refunds netted against payments per subscription, plan and day (SQL rounding to cents)."""
     return (
         deduped.groupBy(*NET_KEYS)
         .agg(money(F.sum("local_price")).alias("monthly_amount_paid"))
@@ -72,10 +70,8 @@ def net_payments(deduped: DataFrame) -> DataFrame:
     )
 
 
-def net_daily_payments(ledger: DataFrame, as_of: dt.date) -> DataFrame:
-    cleaned = dated_entries(ledger, as_of).select(*DEDUPE_COLUMNS)
-    distinct = cleaned.repartition("subscription_id", "transaction_date").distinct()
-    return net_payments(distinct)
+def net_daily_payments(ledger: DataFrame, as_of: dt.date, since: dt.date | None = None) -> DataFrame:
+    return net_payments(dated_entries(ledger, as_of, since).select(*DEDUPE_COLUMNS).distinct())
 
 
 def offer_counts(net: DataFrame, prices=config.OFFER_PRICES, since: dt.date = dt.date(2024, 1, 1)) -> DataFrame:

@@ -14,15 +14,15 @@ from revcast.operators.joins import join_on
 
 
 def null_profile(df: DataFrame, by: str | None = None) -> DataFrame:
-    """Null count per column (per ``by`` value when given), with the row count; empty strings are not null.
+    """Null count per column, ``by`` included (per ``by`` value when given), with the row count; empty strings are not null.
 
     One pass: a single aggregate of per-column null counts, then unpivoted.
     """
-    columns = [c for c in df.columns if c != by]
-    counts = [F.count_if(F.col(c).isNull()).alias(c) for c in columns] + [F.count(F.lit(1)).alias("__rows")]
+    columns = df.columns
+    counts = [F.count_if(F.col(c).isNull()).alias(f"__{c}") for c in columns] + [F.count(F.lit(1)).alias("__rows")]
     grouped = df.groupBy(by).agg(*counts) if by else df.agg(*counts)
     pairs = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("null_count")) for c in columns])
+        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"__{c}").cast("bigint").alias("null_count")) for c in columns])
     )
     keep = [by] if by else []
     return grouped.select(*keep, pairs.alias("p"), F.col("__rows").cast("bigint").alias("rows")).select(

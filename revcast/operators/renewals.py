@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from revcast import config
 from revcast.functions.dates import days_in_month, lit_date, month_start, utc_date
-from revcast.functions.labels import classify_customer, currency_for, lookup, price_value
+from revcast.functions.labels import (
+    classify_customer,
+    currency_for,
+    flash_cadence_months,
+    flash_tenure,
+    lookup,
+    price_value,
+)
 from revcast.functions.numeric import safe_divide
 from revcast.operators import fx
 from revcast.operators.joins import join_on
@@ -131,7 +138,10 @@ def upcoming_revenue(upcoming: DataFrame, daily_rates: DataFrame) -> DataFrame:
 def flash_month_entries(ledger: DataFrame) -> DataFrame:
     """Completed entries (repeats once) dated in the month of the latest ledger entry, with the month's calendar."""
     latest = ledger.select(F.max(utc_date("date"))).scalar()
-    entries = ledger.filter(F.col("transaction_status") == "completed").dropDuplicates().withColumn("_d", utc_date("date"))
+    # The bound on the stored column, a day early for any session time zone, lets the scan skip earlier files.
+    first = F.date_trunc("month", ledger.select(F.max("date")).scalar()) - F.expr("INTERVAL 1 DAY")
+    recent = ledger.filter((F.col("date") >= first) & (F.col("transaction_status") == "completed"))
+    entries = recent.dropDuplicates().withColumn("_d", utc_date("date"))
     return entries.filter(month_start("_d") == month_start(latest)).withColumn("_elapsed", F.dayofmonth(latest)).withColumn(
         "_days", days_in_month(latest)
     ).withColumn("_month", month_start(latest))
@@ -179,12 +189,22 @@ def run_rate(ledger: DataFrame) -> DataFrame:
     )
 
 
-def run_rate_amounts(ledger: DataFrame) -> DataFrame:
-    """Entries and amount of each run-rate measure so far this month, per geo and currency."""
+def run_rate_revenue(ledger: DataFrame) -> DataFrame:
+    """Revenue that the rest of the month adds at the pace so far, per geo, currency and donation flag.
+
+    New payments, single donations and refunds count, each entry once. A payment adds the share that is recognised this
+    month, its amount over the months it pays for; a refund and a single donation count whole.
+    """
     rows = flash_month_entries(ledger)
     start_in_month = F.coalesce(month_start(utc_date("start_date")) == F.col("_month"), F.lit(False))
+    trialist = flash_tenure("subscription_trial_end_date", "date", "trial_cadence") == "trialist"
+    bought = flash_cadence_months(F.when(trialist, F.col("trial_cadence")).otherwise(F.col("term_cadence")))
+    whole = (F.col("tax_type") == "refund") | F.coalesce(F.col("package_type") == "Single Donation", F.lit(False))
+    months = F.when(whole, F.lit(1)).otherwise(F.coalesce(bought, F.lit(1)))
     return (
-        rows.select("geo", "currency", "local_price", F.explode(_measures(start_in_month)).alias("measure"))
-        .groupBy("geo", "measure", "currency")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("local_price").cast("double")).alias("_amount"))
+        rows.filter(F.size(_measures(start_in_month)) > 0)
+        .withColumn("is_donation", F.coalesce(F.col("customer_type") == "Donation", F.lit(False)))
+        .withColumn("_value", F.col("local_price").cast("double") / months)
+        .groupBy("geo", "currency", "is_donation")
+        .agg(F.sum(F.col("_value") / F.col("_elapsed") * (F.col("_days") - F.col("_elapsed"))).alias("run_rate_revenue"))
     )

@@ -31,9 +31,9 @@ def offer_revenue(offers, month_rates: DataFrame, since, keys) -> DataFrame:
     converted = fx.convert_currency(
         valued, month_rates, "transaction_month", currency_for("geo"), "amortised_revenue", "gbp_amortised_revenue"
     )
-    return converted.filter(F.col("transaction_month") >= lit_date(since)).select(
-        *keys, "transaction_month", "user_base", "amortised_revenue", "gbp_amortised_revenue"
-    )
+    return converted.filter(F.col("transaction_month") >= lit_date(since)).withColumn(
+        "monthly_amount_paid", F.col("monthly_amount_paid").cast("decimal(18,2)")
+    ).select(*keys, "transaction_month", "user_base", "amortised_revenue", "gbp_amortised_revenue")
 
 
 def refund_outlook(actuals: DataFrame, forecast: DataFrame, month_rates: DataFrame) -> DataFrame:

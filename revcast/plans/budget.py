@@ -8,6 +8,7 @@ cuts the lineage and lets later stages reuse them.
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ class Budget:
         self.s = scenario
         self.materialise = materialise
         self._cache: dict[str, DataFrame] = {}
-        self._workspace: str | None = None
+        self.workspace = workspace(spark, f"budget-{scenario.name}")
 
     # -- plumbing ---------------------------------------------------------
     def _stage(self, name: str, build, always_write: bool = False) -> DataFrame:
@@ -51,12 +52,6 @@ class Budget:
             self._cache[name] = df
         return self._cache[name]
 
-    @property
-    def workspace(self) -> str:
-        if self._workspace is None:
-            self._workspace = workspace(self.spark, f"budget-{self.s.name}")
-        return self._workspace
-
     def prepare(self) -> "Budget":
         """Builds the stages that depend on no other stage side by side (each writes its own table)."""
         run_concurrently([self.curves, self.panel, self.fx_grid, self.offer_count_forecast, self.monthly_refunds])
@@ -178,11 +173,11 @@ class Budget:
         )
 
     def assumption_traffic(self) -> DataFrame:
-        return acquisition.assumption_traffic(self.tables.traffic, self.s.traffic_after)
+        return acquisition.assumption_traffic(self.tables.read(self.s.traffic_table), self.s.traffic_after)
 
     def channel_rows(self) -> DataFrame:
         return acquisition.channel_signups(
-            self.tables.traffic, self.tables.channel_rates, self.tables.channel_shares,
+            self.tables.read(self.s.traffic_table), self.tables.channel_rates, self.tables.channel_shares,
             self.s.traffic_after, self.s.derived_channel_from, self.s.derived_channel_to,
         )
 
@@ -190,7 +185,7 @@ class Budget:
         return acquisition.traffic_signups(self.channel_rows())
 
     def traffic_with_uplift(self) -> DataFrame:
-        return acquisition.add_uplift(self.traffic_signups(), self.tables.uplift)
+        return acquisition.add_uplift(self.traffic_signups(), self.tables.read(self.s.uplift_table))
 
     def monthly_signup_totals(self) -> DataFrame:
         return self.traffic_with_uplift() if self.s.use_uplift else self.traffic_signups()
@@ -232,7 +227,8 @@ class Budget:
         return ledger.net_daily_payments(self.tables.ledger, self.s.run_date)
 
     def offer_counts(self) -> DataFrame:
-        return ledger.offer_counts(self.net_payments(), config.OFFER_PRICES, self.s.offer_history_start)
+        net = ledger.net_daily_payments(self.tables.ledger, self.s.run_date, self.s.offer_history_start)
+        return ledger.offer_counts(net, config.OFFER_PRICES, self.s.offer_history_start)
 
     def attach_subscription(self) -> DataFrame:
         subs = subscriptions.run_date_subscriptions(self.tables.snapshots, self.s.run_date)
@@ -546,7 +542,11 @@ def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # Whole runs
 # ---------------------------------------------------------------------------
 
-SCENARIO_INDEPENDENT = ("cohort_panel", "fx_daily", "signup_forecast", "offer_count_forecast", "monthly_refunds")
+SHARED_STAGES = ("cohort_panel", "fx_daily", "signup_forecast", "offer_count_forecast", "monthly_refunds")
+# Settings that none of the shared stages reads.
+UNSHARED_SETTINGS = frozenset(
+    ("name", "curve_extension_months", "use_uplift", "zeroed_plan", "traffic_table", "uplift_table")
+)
 
 
 def monthly_summary(b: Budget) -> DataFrame:
@@ -593,7 +593,7 @@ def publish_reports(b: Budget, target: str | None = None) -> DataFrame:
     }
     def publish(name: str, view: DataFrame) -> DataFrame:
         path = f"{target}/{name}"
-        written = export.write_report(export.export_ready(view), path)
+        written = export.write_report(export.export_ready(view).orderBy(*view.columns), path)
         return written.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), "rows"
         )
@@ -619,24 +619,27 @@ def budget_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scenario_set(base: config.Scenario = config.DEFAULT) -> list[config.Scenario]:
-    """The assumption sets run side by side: base, longer curve extension, uplift, zeroed EUR plan."""
-    import dataclasses
+    """The assumption sets run side by side: base, longer curve extension, uplift, zeroed EUR plan, revised traffic.
 
+    The longer extension leaves the summary as it is: beyond a curve's end everybody stays, and so they do along its
+    flat extension. It is run to show just that.
+    """
     return [
         base,
         dataclasses.replace(base, name="extension_28", curve_extension_months=28),
         dataclasses.replace(base, name="uplift", use_uplift=True),
         dataclasses.replace(
-            base, name="zeroed_eur99", zeroed_plan={"geo": "EUR", "term_cadence": "month", "term_price": "EUR99.00"}
+            base, name="zeroed_eur99", zeroed_plan={"geo": "EUR", "term_cadence": "year", "term_price": "EUR99.00"}
         ),
+        dataclasses.replace(base, name="revised_traffic", traffic_table="traffic_revised"),
     ]
 
 
 def run_scenarios(spark: SparkSession, folder: str, scenarios=None) -> DataFrame:
     """The budget under each scenario, stacked with a ``scenario`` key.
 
-    Stages that no scenario setting changes (panel, FX grid, baseline
-    sign-ups, offer and refund series) are written once and shared.
+    A scenario that differs from the first one only in settings that the panel, FX grid, baseline sign-ups, offer and
+    refund series don't read takes these from it; any other builds its own.
     """
     scenarios = scenarios or scenario_set()
     base = Budget(spark, folder, scenarios[0], materialise=True).prepare()
@@ -644,8 +647,10 @@ def run_scenarios(spark: SparkSession, folder: str, scenarios=None) -> DataFrame
     runs = []
     for s in scenarios:
         b = base if s is scenarios[0] else Budget(spark, folder, s, materialise=True)
-        for name in SCENARIO_INDEPENDENT:
-            b._cache.setdefault(name, base._cache[name])
+        changed = {f.name for f in dataclasses.fields(s) if getattr(s, f.name) != getattr(scenarios[0], f.name)}
+        if changed <= UNSHARED_SETTINGS:
+            for name in SHARED_STAGES:
+                b._cache.setdefault(name, base._cache[name])
         runs.append(b)
 
     def summarise(b: Budget) -> DataFrame:

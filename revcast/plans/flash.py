@@ -7,6 +7,8 @@ same input folder) rather than fitting them a second time.
 
 from __future__ import annotations
 
+import calendar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,6 @@ from revcast import config
 from revcast.functions.dates import lit_date, utc_date
 from revcast.functions.labels import classify_customer, currency_for, flash_cadence_months, price_value
 from revcast.operators import fx, ledger, renewals, revenue, subscriptions, survival
-from revcast.operators.joins import join_on
 from revcast.plans.budget import Budget
 from revcast.plans.runner import run_concurrently
 from revcast.sources.tables import Tables, completed_transactions, workspace, write_table
@@ -31,7 +32,7 @@ class Flash:
         self.budget = Budget(spark, folder, scenario, materialise)
         self.materialise = materialise
         self._cache: dict[str, DataFrame] = {}
-        self._workspace: str | None = None
+        self.workspace = workspace(spark, f"flash-{scenario.name}")
 
     def _stage(self, name: str, build, always_write: bool = False) -> DataFrame:
         if name not in self._cache:
@@ -41,12 +42,6 @@ class Flash:
             self._cache[name] = df
         return self._cache[name]
 
-    @property
-    def workspace(self) -> str:
-        if self._workspace is None:
-            self._workspace = workspace(self.spark, f"flash-{self.s.name}")
-        return self._workspace
-
     # -- ledger -----------------------------------------------------------
     def completed(self) -> DataFrame:
         return completed_transactions(self.tables.ledger, self.s.load_date)
@@ -89,7 +84,10 @@ class Flash:
         )
 
     def upcoming_revenue(self) -> DataFrame:
-        return renewals.upcoming_revenue(self.upcoming(), self.budget.fx_grid())
+        # Billings fall on every day of the horizon's month, so the rates run to its end.
+        last = self.s.horizon.replace(day=calendar.monthrange(self.s.horizon.year, self.s.horizon.month)[1])
+        rates = fx.fill_rates(self.budget.daily_fx(), self.s.calendar_start, last)
+        return renewals.upcoming_revenue(self.upcoming(), rates)
 
     def ratio_curves(self) -> DataFrame:
         keys = ("geo", "term_cadence", "term_type")
@@ -103,50 +101,43 @@ class Flash:
     def run_rate(self) -> DataFrame:
         return renewals.run_rate(self.tables.ledger)
 
-    def month_end_estimate(self) -> DataFrame:
-        """Booked revenue of this month plus run-rate additions and not-yet-billed renewals, per geo and currency.
+    def estimate_parts(self) -> DataFrame:
+        """This month's booked, run-rate and renewal revenue per geo, currency and donation flag, local and GBP.
 
-        Run-rate additions price each measure's remaining count at its average
-        amount so far this month. Renewals still to bill this month (after the
-        latest ledger day) are priced at the term price over its cadence months.
+        Booked is what the schedule recognises this month. The run rate extends new payments, refunds and single
+        donations to the month's end. Renewals due after the latest ledger day count at their monthly price. All
+        three are recognised revenue, so an annual payment adds a twelfth.
         """
+        keys = ["geo", "currency", "is_donation"]
         month = lit_date(self.s.flash_month)
-        rates = self.budget.month_rates().filter(F.col("Date") == month)
-        booked = self.schedule().filter(F.col("year_month") == month).groupBy("geo", "currency").agg(
+        donation = F.coalesce(F.col("customer_type") == "Donation", F.lit(False)).alias("is_donation")
+        booked = self.schedule().filter(F.col("year_month") == month).groupBy("geo", "currency", donation).agg(
             F.sum("amortised_revenue").alias("booked_revenue")
         )
-        amounts = renewals.run_rate_amounts(self.tables.ledger)
-        pace = self.run_rate()
-        priced = join_on(amounts, pace.select("geo", "measure", "so_far", "remainder"), ["geo", "measure"])
-        run_rate = priced.filter(F.col("so_far") > 0).withColumn(
-            "_value", F.col("_amount") / F.col("so_far") * F.col("remainder")
-        ).groupBy("geo", "currency").agg(F.sum("_value").alias("run_rate_revenue"))
         latest = self.completed().select(F.max(utc_date("date"))).scalar()
-        months = flash_cadence_months("term_cadence")
-        due_later = self.renewal_outlook().filter(
-            F.coalesce(F.col("next_billing_date") > latest, F.lit(False))
-        ).withColumn("currency", currency_for("geo"))
-        renewal = due_later.groupBy("geo", "currency").agg(
-            F.sum(F.col("renewed_subs") * price_value("term_price").cast("double") / months.cast("double"))
-            .alias("renewal_revenue")
+        monthly = price_value("term_price").cast("double") / flash_cadence_months("term_cadence").cast("double")
+        later = self.renewal_outlook().filter(F.coalesce(F.col("next_billing_date") > latest, F.lit(False)))
+        renewal = later.groupBy("geo", currency_for("geo").alias("currency"), donation).agg(
+            F.sum(F.col("renewed_subs") * monthly).alias("renewal_revenue")
         )
-        parts = (
-            booked.select("geo", "currency").unionByName(run_rate.select("geo", "currency"))
-            .unionByName(renewal.select("geo", "currency")).distinct()
+        parts = booked.unionByName(renewals.run_rate_revenue(self.tables.ledger), allowMissingColumns=True).unionByName(
+            renewal, allowMissingColumns=True
         )
-        est = join_on(join_on(join_on(parts, booked, ["geo", "currency"]), run_rate, ["geo", "currency"]),
-                      renewal, ["geo", "currency"])
-        for c in ("booked_revenue", "run_rate_revenue", "renewal_revenue"):
-            est = est.withColumn(c, F.coalesce(F.col(c), F.lit(0.0)))
-        est = est.withColumn(
+        amounts = ("booked_revenue", "run_rate_revenue", "renewal_revenue")
+        est = parts.groupBy(*keys).agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in amounts]).withColumn(
             "estimated_revenue", F.col("booked_revenue") + F.col("run_rate_revenue") + F.col("renewal_revenue")
         ).withColumn("year_month", month)
+        rates = self.budget.month_rates().filter(F.col("Date") == month)
         est = fx.convert_currency(est, rates, "year_month", "currency", "estimated_revenue", "gbp_estimated_revenue")
-        est = fx.convert_currency(est, rates, "year_month", "currency", "booked_revenue", "gbp_booked_revenue")
-        return est.select(
-            "year_month", "geo", "currency", "booked_revenue", "run_rate_revenue", "renewal_revenue",
-            "estimated_revenue", "gbp_booked_revenue", "gbp_estimated_revenue",
+        return fx.convert_currency(est, rates, "year_month", "currency", "booked_revenue", "gbp_booked_revenue")
+
+    def month_end_estimate(self) -> DataFrame:
+        """This month's recognised revenue as it will stand at the month's end, per geo and currency."""
+        amounts = (
+            "booked_revenue", "run_rate_revenue", "renewal_revenue", "estimated_revenue", "gbp_booked_revenue",
+            "gbp_estimated_revenue",
         )
+        return self.estimate_parts().groupBy("year_month", "geo", "currency").agg(*[F.sum(c).alias(c) for c in amounts])
 
     def flash_summary(self) -> DataFrame:
         """This month's GBP revenue by geo and donation flag: booked, added, subscriber and trialist base, refunds."""
@@ -155,23 +146,23 @@ class Flash:
             "is_donation", F.coalesce(F.col("customer_type") == "Donation", F.lit(False))
         )
         payment = F.col("summed_local_price") >= 0
+        subscriber = payment & ~F.col("is_donation")
         booked = rows.groupBy("geo", "is_donation").agg(
             F.sum(F.when(payment, F.col("gbp_amortised_revenue"))).alias("booked_gbp_revenue"),
-            F.sum(F.when(payment & ~F.col("is_donation"), F.col("user_base"))).alias("subscriber_base"),
-            F.sum(F.when(payment & ~F.col("is_donation") & (F.col("flash_tenure") == "trialist"), F.col("user_base")))
-            .alias("trialist_base"),
+            F.sum(F.when(subscriber, F.col("user_base"))).alias("subscriber_base"),
+            F.sum(F.when(subscriber & (F.col("flash_tenure") == "trialist"), F.col("user_base"))).alias("trialist_base"),
             F.sum(F.when(~payment, F.col("gbp_amortised_revenue"))).alias("refunds_gbp"),
         )
-        est = self.month_end_estimate().groupBy("geo").agg(
-            F.sum(F.col("gbp_estimated_revenue") - F.col("gbp_booked_revenue")).alias("_added")
+        added = self.estimate_parts().groupBy("geo", "is_donation").agg(
+            F.sum(F.col("gbp_estimated_revenue") - F.col("gbp_booked_revenue")).alias("added_gbp_revenue")
         )
-        out = join_on(booked, est, ["geo"])
-        return out.select(
-            "geo", "is_donation", "booked_gbp_revenue",
-            F.when(~F.col("is_donation"), F.col("_added")).otherwise(F.lit(0.0)).alias("added_gbp_revenue"),
-            F.coalesce(F.col("subscriber_base"), F.lit(0)).cast("bigint").alias("subscriber_base"),
-            F.coalesce(F.col("trialist_base"), F.lit(0)).cast("bigint").alias("trialist_base"),
-            F.coalesce(F.col("refunds_gbp"), F.lit(0.0)).alias("refunds_gbp"),
+        both = booked.unionByName(added, allowMissingColumns=True).groupBy("geo", "is_donation")
+        return both.agg(
+            F.sum("booked_gbp_revenue").alias("booked_gbp_revenue"),
+            F.coalesce(F.sum("added_gbp_revenue"), F.lit(0.0)).alias("added_gbp_revenue"),
+            F.coalesce(F.sum("subscriber_base"), F.lit(0)).cast("bigint").alias("subscriber_base"),
+            F.coalesce(F.sum("trialist_base"), F.lit(0)).cast("bigint").alias("trialist_base"),
+            F.coalesce(F.sum("refunds_gbp"), F.lit(0.0)).alias("refunds_gbp"),
         )
 
 

@@ -8,7 +8,6 @@ NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT run_date, '{c}' AS column_name, CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) AS null_count, "
     f"CAST(count(*) AS BIGINT) AS rows FROM subscription_snapshots GROUP BY run_date"
     for c in SUBSCRIPTION_SNAPSHOTS.fieldNames()
-    if c != "run_date"
 )
 
 UNMAPPED_CADENCES_SQL = """

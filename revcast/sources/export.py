@@ -47,7 +47,8 @@ def write_report(df: DataFrame, path: str, fmt: str = "csv", single_file: bool =
 
 STANDARD_COLUMNS = (
     "package_type", "trial_duration_months", "trial_price_value", "term_price_value", "payment_currency", "geo",
-    "signup_cohort", "calendar_month", "month_index", "is_trialist", "term_cadence_months", "active_users",
+    "signup_cohort", "calendar_month", "month_index", "is_trialist", "term_cadence", "term_cadence_months", "term_price",
+    "trial_price", "trial_duration", "active_users",
     "predicted_active_users", "predicted_amortised_revenue", "converted_predicted_amortised_revenue",
 )
 
@@ -59,7 +60,7 @@ def report_view(name: str, df: DataFrame, from_month: dt.date) -> DataFrame:
         return df.filter(F.col("calendar_month") >= since).select(*[c for c in STANDARD_COLUMNS if c in df.columns])
     if name == "base":
         cols = [c for c in STANDARD_COLUMNS if c in df.columns] + ["acquisition"]
-        return df.select(*cols)
+        return df.filter(F.col("calendar_month") >= since).select(*cols)
     if name == "acquisition":
         return df.filter((F.col("calendar_month") >= since) & (F.col("acquisition") > 0)).select(
             "package_type", "geo", "signup_cohort", "calendar_month", "acquisition"

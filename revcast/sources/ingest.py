@@ -11,30 +11,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revcast import config
 from revcast.functions.dates import month_start, utc_date
 from revcast.operators import quality
 from revcast.operators.acquisition import assumption_traffic
 from revcast.sources.schemas import SCHEMAS
-from revcast.sources.tables import Tables, workspace
-
-
-def _overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+from revcast.sources.tables import Tables, overwrite_partitions, path_exists, workspace
 
 
 # -- subscription snapshots ---------------------------------------------------
@@ -57,7 +41,7 @@ def ingest_snapshots(source: DataFrame, target: str) -> dict[str, DataFrame]:
     """Distinct snapshot rows written partitioned by ``run_date``, a report per run date, and keys whose
     rows conflict (reported, not merged). Values are kept exactly as given."""
     distinct = source.distinct()
-    _overwrite_partitions(distinct.hint("rebalance", "run_date"), f"{target}/table", ["run_date"])
+    overwrite_partitions(distinct.hint("rebalance", "run_date"), f"{target}/table", ["run_date"])
     table = source.sparkSession.read.schema(SCHEMAS["subscription_snapshots"]).parquet(f"{target}/table")
     table = table.select(*SCHEMAS["subscription_snapshots"].fieldNames())
     report = snapshot_report(table)
@@ -101,57 +85,60 @@ def ledger_report(ledger: DataFrame, expected=config.EXPECTED_CURRENCIES) -> Dat
 
 
 LEDGER_COLUMNS = tuple(SCHEMAS["transaction_log"].fieldNames())
+_STORED_LEDGER = T.StructType([*SCHEMAS["transaction_log"].fields, T.StructField("batch", T.StringType())])
 
 
 def committed_days(spark: SparkSession, target: str) -> DataFrame:
     """Load days whose batch finished writing, with the batch that holds them."""
     path = f"{target}/_committed"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "load_day date, batch string")
     return spark.read.parquet(path).select(F.col("load_day").cast("date"), F.col("batch").cast("string"))
 
 
-def _batch_name(days: list) -> str:
-    ordered = sorted(days)
-    return f"{ordered[0]:%Y%m%d}-{ordered[-1]:%Y%m%d}-{len(ordered)}"
-
-
 def ingest_ledger(source: DataFrame, target: str, days=None) -> DataFrame:
-    """Writes distinct ledger entries partitioned by ``year_month``; resumable by load day.
+    """Adds the distinct ledger entries that ``target`` lacks, partitioned by ``year_month``; resumable by load day.
 
     An entry's load day is the UTC day of its ``date``; exact repeats share
-    it, so removing repeats within the pending days is exact. One run is one
-    batch of pending days (all not yet committed, or only ``days``): its
-    rows go to ``year_month=*/batch=<days>`` partitions, and only after the
-    write succeeds are its days recorded as committed. A batch that stopped
-    before committing is rewritten in place when the same days are run
-    again, or ignored by readers otherwise, so no entry is lost or doubled.
+    it, so removing repeats within days is exact. Entries of days not yet
+    loaded (all, or only ``days``) are taken as they are; those of loaded days
+    are compared with the stored rows, so entries that arrive late are added
+    and known ones are not. One run is one batch: its rows go to
+    ``year_month=*/batch=<batch>`` partitions, and only after the write
+    succeeds is the batch recorded with its days. A batch that stopped before
+    is rewritten in place or ignored by readers, so no entry is lost or doubled.
     """
     spark = source.sparkSession
-    staged = source.withColumn("load_day", utc_date("date"))
-    done = committed_days(spark, target).select("load_day")
-    pending = staged.join(F.broadcast(done), "load_day", "left_anti")
+    staged = source.select(*LEDGER_COLUMNS).withColumn("load_day", utc_date("date"))
     if days is not None:
-        pending = pending.filter(F.col("load_day").isin([F.lit(d).cast("date") for d in days]))
-    # Only the list of pending days (bounded by the calendar) reaches the driver, to name the batch.
-    day_list = [r[0] for r in pending.select("load_day").distinct().collect()]
-    if day_list:
-        batch = _batch_name(day_list)
-        rows = pending.select(*LEDGER_COLUMNS).distinct().withColumn("batch", F.lit(batch))
-        # Rebalance lets AQE size the files of each month: skewed months are split, small ones merged.
-        _overwrite_partitions(rows.hint("rebalance", "year_month"), f"{target}/table", ["year_month", "batch"])
-        marks = spark.createDataFrame([(d, batch) for d in day_list], "load_day date, batch string")
-        marks.write.mode("overwrite").parquet(f"{target}/_committed/batch={batch}")
+        staged = staged.filter(F.col("load_day").isin([F.lit(d).cast("date") for d in days]))
+    committed = committed_days(spark, target)
+    loaded = committed.select("load_day").distinct()
+    pending = staged.join(loaded, staged["load_day"].eqNullSafe(loaded["load_day"]), "left_anti").distinct()
+    number = committed.select("batch").distinct().count()
+    if number:
+        seen = staged.join(loaded, staged["load_day"].eqNullSafe(loaded["load_day"]), "left_semi")
+        stored = read_ledger_table(spark, target).withColumn("load_day", utc_date("date"))
+        pending = pending.unionByName(seen.subtract(stored))
+    batch = f"batch-{number:06d}"
+    rows = pending.drop("load_day").withColumn("batch", F.lit(batch))
+    # Rebalance lets AQE size the files of each month: skewed months are split, small ones merged.
+    overwrite_partitions(rows.hint("rebalance", "year_month"), f"{target}/table", ["year_month", "batch"])
+    if path_exists(spark, f"{target}/table"):
+        written = spark.read.schema(_STORED_LEDGER).parquet(f"{target}/table").filter(F.col("batch") == batch)
+        marks = written.select(utc_date("date").alias("load_day")).distinct()
+        if not marks.isEmpty():
+            marks.write.mode("overwrite").parquet(f"{target}/_committed/batch={batch}")
     return read_ledger_table(spark, target)
 
 
 def read_ledger_table(spark: SparkSession, target: str) -> DataFrame:
     """The ledger table as committed: rows of batches whose days are recorded."""
-    if not _exists(spark, f"{target}/table"):
+    if not path_exists(spark, f"{target}/table"):
         return spark.createDataFrame([], SCHEMAS["transaction_log"])
     batches = committed_days(spark, target).select("batch").distinct()
-    table = spark.read.parquet(f"{target}/table").withColumn("batch", F.col("batch").cast("string"))
-    return table.join(F.broadcast(batches), "batch", "left_semi").select(*LEDGER_COLUMNS)
+    table = spark.read.schema(_STORED_LEDGER).parquet(f"{target}/table")
+    return table.join(batches, "batch", "left_semi").select(*LEDGER_COLUMNS)
 
 
 def ledger_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

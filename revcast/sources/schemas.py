@@ -129,4 +129,6 @@ SCHEMAS = {
     "channel_rates": CHANNEL_RATES,
     "channel_shares": CHANNEL_SHARES,
     "uplift": UPLIFT,
+    "traffic_revised": TRAFFIC,
+    "uplift_revised": UPLIFT,
 }

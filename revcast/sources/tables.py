@@ -8,7 +8,6 @@ and only the referenced columns are read.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 import uuid
 
@@ -62,6 +61,10 @@ class Tables:
     def traffic(self) -> DataFrame:
         return self.read("traffic")
 
+    @property
+    def traffic_revised(self) -> DataFrame:
+        return self.read("traffic_revised")
+
     @property
     def channel_rates(self) -> DataFrame:
         return self.read("channel_rates")
@@ -74,6 +77,10 @@ class Tables:
     def uplift(self) -> DataFrame:
         return self.read("uplift")
 
+    @property
+    def uplift_revised(self) -> DataFrame:
+        return self.read("uplift_revised")
+
 
 def workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder for the tables one job writes, under the cluster's shared checkpoint folder.
@@ -91,10 +98,18 @@ def workspace(spark: SparkSession, name: str) -> str:
         root = tempfile.mkdtemp(prefix="revcast-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
-    path = f"{root.rstrip('/')}/revcast/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/revcast/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in whichever file system it names."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
+    """Replaces only those partitions of the table at ``path`` for which ``df`` has rows."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple = ()) -> DataFrame:

@@ -28,26 +28,12 @@ from pyspark.sql import functions as F
 
 from revcast.operators.joins import join_on
 from revcast.sources.schemas import TRANSACTION_LOG
-from revcast.sources.tables import workspace
+from revcast.sources.tables import overwrite_partitions, path_exists, workspace
 
 ENTRY_COLUMNS = tuple(TRANSACTION_LOG.fieldNames())
 TOTAL_KEYS = ("year_month", "currency")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _write_batch(df: DataFrame, path: str, partition_by) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+# Bounds what one micro-batch holds, however much has arrived.
+FILES_PER_BATCH = 64
 
 
 def monthly_totals(entries: DataFrame) -> DataFrame:
@@ -73,7 +59,7 @@ def fold_batch(batch: DataFrame, batch_id: int, state: str) -> None:
             return
         months = rows.select("year_month").distinct()
         new = rows
-        if _exists(spark, entries_path):
+        if path_exists(spark, entries_path):
             earlier = (
                 spark.read.parquet(entries_path)
                 .filter((F.col("batch_id") < batch_id) & F.col("date").between(bounds["lo"], bounds["hi"]))
@@ -83,7 +69,7 @@ def fold_batch(batch: DataFrame, batch_id: int, state: str) -> None:
             new = join_on(rows, earlier, ENTRY_COLUMNS, "left_anti")
         new = new.persist()
         payers = new.filter(F.col("tax_type") == "payment").select(*TOTAL_KEYS, "piano_uid").distinct()
-        if _exists(spark, payers_path):
+        if path_exists(spark, payers_path):
             seen = (
                 spark.read.parquet(payers_path)
                 .filter(F.col("batch_id") < batch_id)
@@ -104,21 +90,20 @@ def fold_batch(batch: DataFrame, batch_id: int, state: str) -> None:
         tag = F.lit(batch_id).cast("bigint")
         # Range partitioning gives each file a narrow span of dates (or months), so later batches
         # skip files by their min/max statistics.
-        _write_batch(new.withColumn("batch_id", tag).repartitionByRange("date").sortWithinPartitions("date"),
+        overwrite_partitions(new.withColumn("batch_id", tag).repartitionByRange("date").sortWithinPartitions("date"),
                      entries_path, ["batch_id"])
-        _write_batch(payers.withColumn("batch_id", tag).repartitionByRange("year_month"), payers_path, ["batch_id"])
-        _write_batch(delta.withColumn("batch_id", tag), deltas_path, ["batch_id"])
+        overwrite_partitions(payers.withColumn("batch_id", tag).repartitionByRange("year_month"), payers_path, ["batch_id"])
+        overwrite_partitions(delta.withColumn("batch_id", tag), deltas_path, ["batch_id"])
         new.unpersist()
     finally:
         rows.unpersist()
 
 
 def start_ledger_stream(spark: SparkSession, source: str, state: str, pattern: str = "*.parquet",
-                        files_per_batch: int | None = None, available_now: bool = True):
+                        files_per_batch: int = FILES_PER_BATCH, available_now: bool = True):
     """Starts the stream over ledger files in ``source`` (files matching ``pattern``)."""
     reader = spark.readStream.schema(TRANSACTION_LOG).option("pathGlobFilter", pattern)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source)
     writer = stream.writeStream.foreachBatch(lambda df, bid: fold_batch(df, bid, state)).option(
         "checkpointLocation", f"{state}/checkpoint"
@@ -129,7 +114,7 @@ def start_ledger_stream(spark: SparkSession, source: str, state: str, pattern: s
 
 def read_totals(spark: SparkSession, state: str) -> DataFrame:
     """Running totals: the sum of every batch's deltas per month and currency."""
-    if not _exists(spark, f"{state}/deltas"):
+    if not path_exists(spark, f"{state}/deltas"):
         return spark.createDataFrame(
             [], "year_month date, currency string, payments decimal(28,2), refunds decimal(28,2), "
                 "entries bigint, payers bigint"

@@ -2,9 +2,9 @@
 
 Each micro-batch stores the distinct (subscription, status) rows of the run
 dates it brings, then recomputes the transition counts of every pair of
-consecutive run dates that involves one of them. Each run date's rows are
-written to their own partition, so a replayed batch replaces its output,
-and a run date is folded in once.
+consecutive run dates that involves one of them. A run date may arrive over
+several batches: each keeps a partition of its own, the counts are taken over
+all of them, and a replayed batch replaces its own rows only.
 """
 
 from __future__ import annotations
@@ -16,26 +16,11 @@ from pyspark.sql import functions as F
 
 from revcast.operators.quality import status_transitions
 from revcast.sources.schemas import SUBSCRIPTION_SNAPSHOTS
-from revcast.sources.tables import workspace
+from revcast.sources.tables import overwrite_partitions, path_exists, workspace
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _dynamic_write(df: DataFrame, path: str, partition_by) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def fold_snapshots(batch: DataFrame, state: str) -> None:
+def fold_snapshots(batch: DataFrame, state: str, number: int = 0) -> None:
+    """Adds one micro-batch; a run date may arrive over several, which are told apart by ``number``."""
     spark = batch.sparkSession
     statuses_path, transitions_path = f"{state}/statuses", f"{state}/transitions"
     new_rows = batch.select("run_date", "subscription_id", "piano_status").dropDuplicates(
@@ -45,7 +30,7 @@ def fold_snapshots(batch: DataFrame, state: str) -> None:
     new_dates = [r[0] for r in new_rows.select("run_date").distinct().collect()]
     if not new_dates:
         return
-    _dynamic_write(new_rows, statuses_path, ["run_date"])
+    overwrite_partitions(new_rows.withColumn("batch", F.lit(number)), statuses_path, ["run_date", "batch"])
     statuses = spark.read.parquet(statuses_path)
     dates = sorted(r[0] for r in statuses.select("run_date").distinct().collect())
     pairs = set()
@@ -65,7 +50,7 @@ def fold_snapshots(batch: DataFrame, state: str) -> None:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        _dynamic_write(out, transitions_path, ["run_date"])
+        overwrite_partitions(out, transitions_path, ["run_date"])
 
 
 def snapshot_status_transitions(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
@@ -77,13 +62,13 @@ def snapshot_status_transitions(spark: SparkSession, folder: str, state: str | N
         .parquet(folder)
     )
     query = (
-        stream.writeStream.foreachBatch(lambda df, _bid: fold_snapshots(df, state))
+        stream.writeStream.foreachBatch(lambda df, number: fold_snapshots(df, state, number))
         .option("checkpointLocation", f"{state}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if not _exists(spark, f"{state}/transitions"):
+    if not path_exists(spark, f"{state}/transitions"):
         return spark.createDataFrame([], "run_date date, from_status string, to_status string, subscriptions bigint")
     return spark.read.parquet(f"{state}/transitions").select("run_date", "from_status", "to_status", "subscriptions")
 
@@ -93,6 +78,3 @@ def transitions_between(snapshots: DataFrame, earlier: dt.date, later: dt.date)
     b = snapshots.filter(F.col("run_date") == F.lit(earlier))
     a = snapshots.filter(F.col("run_date") == F.lit(later))
     return status_transitions(b, a, earlier)
-
-
-

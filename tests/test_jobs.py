@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from revcast.plans import budget, flash
+from revcast.plans import quality as quality_jobs
 from revcast.sources import export, ingest
 from revcast.sources.tables import Tables
 from revcast.streaming import ledger_stream, snapshot_stream
@@ -176,3 +177,32 @@ def test_assumptions_read_from_csv(spark):
         csv.traffic, csv.channel_rates, csv.channel_shares, dt.date(2025, 12, 1), dt.date(2026, 1, 1),
         dt.date(2026, 12, 1)))
     assert _rows(a) == _rows(budget.traffic_signup_forecast(spark, folder))
+
+
+def test_ledger_ingest_adds_entries_that_arrive_late(spark):
+    source = Tables(spark, data_dir(SMALL)).ledger
+    target = tempfile.mkdtemp(prefix="ledger-")
+    part = source.filter(F.pmod(F.xxhash64("subscription_id"), F.lit(2)) == 0)  # some entries of nearly every day
+    ingest.ingest_ledger(part, target)
+    table = ingest.ingest_ledger(source, target)
+    assert _rows(table) == _rows(source.distinct().select(*table.columns))
+    assert ingest.ingest_ledger(part, target).count() == table.count()
+
+
+def test_run_date_that_arrives_in_two_batches_counts_whole(spark):
+    snaps = Tables(spark, data_dir(SMALL)).snapshots
+    half = F.pmod(F.xxhash64("subscription_id"), F.lit(2)) == 0
+    state = tempfile.mkdtemp(prefix="snapstream-")
+    for number, batch in enumerate((snaps.filter(half), snaps.filter(~half), snaps.filter(~half))):
+        snapshot_stream.fold_snapshots(batch, state, min(number, 1))  # the last batch is replayed
+    whole = tempfile.mkdtemp(prefix="snapstream-")
+    snapshot_stream.fold_snapshots(snaps, whole, 0)
+    columns = ["run_date", "from_status", "to_status", "subscriptions"]
+    parts, once = (spark.read.parquet(f"{path}/transitions").select(columns) for path in (state, whole))
+    assert _rows(parts) == _rows(once)
+
+
+def test_null_profile_has_every_column_of_every_run_date(spark):
+    profile = quality_jobs.null_profile(spark, data_dir(SMALL))
+    assert profile.count() == 3 * 25
+    assert profile.filter("column_name = 'run_date'").agg(F.sum("null_count")).first()[0] == 0
