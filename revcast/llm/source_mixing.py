@@ -217,18 +217,21 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The documents of which the mix takes something, with all their columns.
 
     ``text`` holds the words taken, each part as often as it is taken, and ``n_chars`` its length where there is such
-    a column.
+    a column. Rows that repeat an id and text all get the parts of the same one of them.
     """
-    parts = mix_sources(documents, **options).where("taken > 0").select(
-        F.col("doc_id").alias("mixed_id"), F.col("version").alias("mixed_version"), "parts"
+    identity = [F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("_identity"), F.xxhash64("text").alias("_version")]
+    parts = (
+        mix_sources(documents, **options)
+        .where("taken > 0")
+        .groupBy(identity[0], F.col("version").alias("_version"))
+        .agg(F.min("parts").alias("_parts"))
     )
-    joined = documents.join(
-        parts.dropDuplicates(["mixed_id", "mixed_version"]),
-        documents["doc_id"].eqNullSafe(parts["mixed_id"]) & (F.xxhash64(documents["text"]) == parts["mixed_version"]),
-    )
-    words = F.array_remove(F.split(documents["text"], "[\\x20\\x09-\\x0D]+"), "")
-    taken = F.flatten(
-        F.transform("parts", lambda part: F.flatten(F.array_repeat(F.slice(words, part["from"].cast("int") + 1, part["words"].cast("int")), part["times"].cast("int"))))
-    )
-    out = joined.withColumn("text", F.array_join(taken, " ")).select(*documents.columns)
+    words = F.array_remove(F.split("text", "[\\x20\\x09-\\x0D]+"), "")
+
+    def taken(part):
+        start, count, times = (part[name].cast("int") for name in ("from", "words", "times"))
+        return F.flatten(F.array_repeat(F.slice("_words", start + 1, count), times))
+
+    out = documents.select("*", *identity).join(parts, ["_identity", "_version"]).withColumn("_words", words)
+    out = out.withColumn("text", F.array_join(F.flatten(F.transform("_parts", taken)), " ")).select(*documents.columns)
     return out.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in documents.columns else out
