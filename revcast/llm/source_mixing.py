@@ -228,10 +228,14 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     )
     words = F.array_remove(F.split("text", "[\\x20\\x09-\\x0D]+"), "")
 
-    def taken(part):
-        start, count, times = (part[name].cast("int") for name in ("from", "words", "times"))
-        return F.flatten(F.array_repeat(F.slice("_words", start + 1, count), times))
+    def taken(found):  # a lambda's variable, so that a text is split once and not for each of its parts
+        def repeated(part):
+            start, count, times = (part[name].cast("int") for name in ("from", "words", "times"))
+            return F.flatten(F.array_repeat(F.slice(found, start + 1, count), times))
 
-    out = documents.select("*", *identity).join(parts, ["_identity", "_version"]).withColumn("_words", words)
-    out = out.withColumn("text", F.array_join(F.flatten(F.transform("_parts", taken)), " ")).select(*documents.columns)
+        return F.array_join(F.flatten(F.transform("_parts", repeated)), " ")
+
+    text = F.get(F.transform(F.array(words), taken), F.lit(0))
+    joined = documents.select("*", *identity).join(parts, ["_identity", "_version"])
+    out = joined.withColumn("text", text).select(*documents.columns)
     return out.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in documents.columns else out
