@@ -115,6 +115,7 @@ SUBSCRIBER_TERM_TYPES = (
     "Legacy Monthly",
     "Legacy Annual",
     "COP",
+    "Ad Free Monthly",
 )
 
 # Status labels a snapshot may carry, compared lower-cased and trimmed.

@@ -190,7 +190,7 @@ def run_rate(ledger: DataFrame) -> DataFrame:
 
 
 def run_rate_revenue(ledger: DataFrame) -> DataFrame:
-    """Revenue that the rest of the month adds at the pace so far, per geo, currency and donation flag.
+    """Revenue that the rest of the month adds at the pace so far, per geo, currency and customer type.
 
     New payments, single donations and refunds count, each entry once. A payment adds the share that is recognised this
     month, its amount over the months it pays for; a refund and a single donation count whole.
@@ -205,6 +205,6 @@ def run_rate_revenue(ledger: DataFrame) -> DataFrame:
         rows.filter(F.size(_measures(start_in_month)) > 0)
         .withColumn("is_donation", F.coalesce(F.col("customer_type") == "Donation", F.lit(False)))
         .withColumn("_value", F.col("local_price").cast("double") / months)
-        .groupBy("geo", "currency", "is_donation")
+        .groupBy("geo", "currency", "customer_type", "is_donation")
         .agg(F.sum(F.col("_value") / F.col("_elapsed") * (F.col("_days") - F.col("_elapsed"))).alias("run_rate_revenue"))
     )

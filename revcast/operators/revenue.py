@@ -1,15 +1,18 @@
-"""Revenue operators: offer amortisation, refund outlook, ledger revenue recognition and its check."""
+"""Revenue operators: offer amortisation, refund outlook, ledger revenue recognition and its check, deferred revenue
+and the bridge of recurring revenue."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revcast.functions.dates import lit_date, month_spine
-from revcast.functions.labels import currency_for, flash_cadence_months
+from revcast.functions.labels import currency_for, flash_cadence_months, flash_tenure
 from revcast.operators import fx
 from revcast.operators.joins import join_on
-from revcast.operators.timeseries import densify_months, trailing_sum
+from revcast.operators.timeseries import densify_months, fill_months, trailing_sum
 
 
 def offer_revenue(offers, month_rates: DataFrame, since, keys) -> DataFrame:
@@ -52,6 +55,11 @@ SCHEDULE_GROUP = (
 )
 
 
+def months_bought(tenure):
+    """Months that a payment covers: the trial's for trialists, else the term's; null for labels with no month count."""
+    return flash_cadence_months(F.when(tenure == "trialist", F.col("trial_cadence")).otherwise(F.col("term_cadence")))
+
+
 def recognise_revenue(payers: DataFrame, month_rates: DataFrame, group=SCHEDULE_GROUP) -> DataFrame:
     """Revenue recognised per group and month from payers per price.
 
@@ -64,8 +72,7 @@ def recognise_revenue(payers: DataFrame, month_rates: DataFrame, group=SCHEDULE_
     their own month. Labels with no month count are left out.
     """
     group = list(group)
-    cadence = F.when(F.col("flash_tenure") == "trialist", F.col("trial_cadence")).otherwise(F.col("term_cadence"))
-    keyed = payers.withColumn("relevant_cadence_months", flash_cadence_months(cadence)).filter(
+    keyed = payers.withColumn("relevant_cadence_months", months_bought(F.col("flash_tenure"))).filter(
         F.col("relevant_cadence_months").isNotNull()
     )
     payments = keyed.filter(F.col("summed_local_price") >= 0)
@@ -141,3 +148,109 @@ def reconcile_revenue(schedule: DataFrame, payers: DataFrame, by=("term_id",), g
             & (F.abs(F.col("base_value") - F.col("recognised")) <= tol)
         ).alias("balanced"),
     )
+
+
+def _amount(value):
+    """Rounded to 4 places, without a negative zero."""
+    return F.round(value, 4) + F.lit(0.0)
+
+
+def deferred_revenue(spend: DataFrame) -> DataFrame:
+    """Amounts billed but not yet recognised, per currency and month.
+
+    ``spend`` holds each user's monthly amounts. Payments are recognised evenly over the months they cover, refunds at
+    once. The amounts are summed per month and length of cover before they are spread, so only as many rows are spread
+    as the calendar has months. A null currency is one of its own; amounts without a month are left out.
+    """
+    covered = F.when(F.col("summed_local_price") < 0, F.lit(1)).otherwise(F.col("_months"))
+    billed = (
+        spend.withColumn("_months", months_bought(F.col("flash_tenure")))
+        .filter(F.col("_months").isNotNull())
+        .groupBy("currency", F.col("year_month").alias("_billed_in"), covered.alias("_covered"))
+        .agg(F.sum("summed_local_price").cast("double").alias("_sum"))
+    )
+    spread = billed.select(
+        "currency", "_billed_in", "_covered", "_sum",
+        F.explode(month_spine("_billed_in", F.add_months("_billed_in", F.col("_covered") - 1))).alias("year_month"),
+    )
+    monthly = spread.groupBy("currency", "year_month").agg(
+        F.sum(F.when(F.col("year_month") == F.col("_billed_in"), F.col("_sum")).otherwise(F.lit(0.0))).alias("billed"),
+        F.sum(F.col("_sum") / F.col("_covered")).alias("recognised"),
+    )
+    so_far = Window.partitionBy("currency").orderBy("year_month").rowsBetween(Window.unboundedPreceding, 0)
+    closing = F.sum(F.col("billed") - F.col("recognised")).over(so_far)
+    balance = fill_months(monthly, ["currency"], "year_month", ["billed", "recognised"]).withColumn("_closing", closing)
+    opening = F.lag("_closing", 1, 0.0).over(Window.partitionBy("currency").orderBy("year_month"))
+    return balance.select(
+        "currency", "year_month", _amount(opening).alias("opening"), _amount(F.col("billed")).alias("billed"),
+        _amount(F.col("recognised")).alias("recognised"), _amount(F.col("_closing")).alias("closing"),
+    )
+
+
+MOVEMENTS = ("new_revenue", "returned", "expansion", "contraction", "lost")
+
+
+def revenue_bridge(ledger: DataFrame, last_month: dt.date) -> DataFrame:
+    """What changed recurring revenue from month to month, per currency up to ``last_month``.
+
+    Every completed payment but single donations counts once and is spread evenly over the months it covers. A user's
+    revenue in a month is new if they never had any before, returned after a gap, expansion or contraction against the
+    month before, and lost in the first month without any. Users are summed per month first, so a user with many
+    subscriptions has at most one row per month. A null user or currency is one of its own.
+    """
+    recurring = ledger.filter(
+        (F.col("transaction_status") == "completed")
+        & (F.col("tax_type") == "payment")
+        & (F.col("local_price") > 0)
+        & (F.col("year_month") <= lit_date(last_month))
+        & ~F.col("package_type").eqNullSafe("Single Donation")
+    ).distinct()
+    user = ["piano_uid", "currency"]
+    tenure = flash_tenure("subscription_trial_end_date", "date", "trial_cadence")
+    paid = (
+        recurring.withColumn("_covered", months_bought(tenure))
+        .filter(F.col("_covered").isNotNull())
+        .groupBy(*user, "year_month", "_covered")
+        .agg((F.sum("local_price").cast("double") / F.col("_covered")).alias("_share"))
+    )
+    end = F.least(F.add_months("year_month", F.col("_covered") - 1), lit_date(last_month))
+    revenue = (
+        paid.select(*user, "_share", F.explode(month_spine("year_month", end)).alias("month"))
+        .groupBy(*user, "month")
+        .agg(F.sum("_share").alias("value"))
+    )
+    history = Window.partitionBy(*user).orderBy("month")
+    next_month = F.add_months("month", 1)
+    before, value = F.lag("month").over(history), F.col("value")
+    compared = revenue.select(
+        "currency", "month", "value", next_month.alias("next_month"),
+        F.when(before.isNull(), F.lit("new_revenue")).when(before < F.add_months("month", -1), F.lit("returned")).alias("entry"),
+        (value - F.lag("value").over(history)).alias("change"),
+        F.lead("month").over(history).eqNullSafe(next_month).alias("stays"),
+    )
+    stayed = F.when(F.col("entry").isNull(), F.col("change"))
+    here = F.struct(
+        F.col("month").alias("calendar_month"), value.alias("closing"),
+        F.when(F.col("entry") == "new_revenue", value).alias("new_revenue"),
+        F.when(F.col("entry") == "returned", value).alias("returned"),
+        F.greatest(stayed, F.when(stayed.isNotNull(), F.lit(0.0))).alias("expansion"),
+        F.least(stayed, F.when(stayed.isNotNull(), F.lit(0.0))).alias("contraction"),
+        F.lit(None).cast("double").alias("lost"),
+    )
+    none = F.lit(None).cast("double")
+    gone = F.struct(
+        F.col("next_month").alias("calendar_month"), none.alias("closing"),
+        *[none.alias(m) for m in MOVEMENTS[:-1]], (-value).alias("lost"),
+    )
+    moved = compared.select(
+        "currency", F.explode(F.when(F.col("stays"), F.array(here)).otherwise(F.array(here, gone))).alias("_m")
+    ).select("currency", "_m.*")
+    measures = ("closing",) + MOVEMENTS
+    monthly = moved.filter(F.col("calendar_month") <= lit_date(last_month)).groupBy("currency", "calendar_month").agg(
+        *[F.coalesce(F.sum(m), F.lit(0.0)).alias(m) for m in measures]
+    )
+    filled = fill_months(monthly, ["currency"], "calendar_month", measures, last_month)
+    opening = F.lag("closing", 1, 0.0).over(Window.partitionBy("currency").orderBy("calendar_month"))
+    return filled.withColumn("opening", opening).select(
+        "currency", "calendar_month", *[_amount(F.col(m)).alias(m) for m in ("opening",) + MOVEMENTS + ("closing",)]
+    )

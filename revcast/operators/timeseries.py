@@ -56,6 +56,24 @@ def densify_months(
     )
 
 
+def fill_months(monthly: DataFrame, keys, month: str, measures, end: dt.date | None = None) -> DataFrame:
+    """Adds zero rows for the months missing between a group's first month and ``end`` (its own last month if unset).
+
+    ``monthly`` has one row per group and month. Each row also makes the empty months up to the next one, so the rows
+    behind it are computed once.
+    """
+    until = F.add_months(F.lead(month).over(Window.partitionBy(*keys).orderBy(month)), -1)
+    last = F.coalesce("_until", lit_date(end) if end else F.col(month))
+    filled = monthly.withColumn("_until", until).select(
+        *keys, *measures, F.posexplode(month_spine(F.col(month), last)).alias("_after", "_month")
+    )
+    return filled.select(
+        *keys,
+        F.col("_month").alias(month),
+        *[F.when(F.col("_after") == 0, F.col(m)).otherwise(F.lit(0)).alias(m) for m in measures],
+    )
+
+
 def _last(acc: str, width: int) -> str:
     return f"slice({acc}, greatest(size({acc}) - {width - 1}, 1), {width})"
 

@@ -102,22 +102,22 @@ class Flash:
         return renewals.run_rate(self.tables.ledger)
 
     def estimate_parts(self) -> DataFrame:
-        """This month's booked, run-rate and renewal revenue per geo, currency and donation flag, local and GBP.
+        """This month's booked, run-rate and renewal revenue per geo, currency and customer type, local and GBP.
 
         Booked is what the schedule recognises this month. The run rate extends new payments, refunds and single
         donations to the month's end. Renewals due after the latest ledger day count at their monthly price. All
         three are recognised revenue, so an annual payment adds a twelfth.
         """
-        keys = ["geo", "currency", "is_donation"]
+        keys = ["geo", "currency", "customer_type", "is_donation"]
         month = lit_date(self.s.flash_month)
         donation = F.coalesce(F.col("customer_type") == "Donation", F.lit(False)).alias("is_donation")
-        booked = self.schedule().filter(F.col("year_month") == month).groupBy("geo", "currency", donation).agg(
+        booked = self.schedule().filter(F.col("year_month") == month).groupBy("geo", "currency", "customer_type", donation).agg(
             F.sum("amortised_revenue").alias("booked_revenue")
         )
         latest = self.completed().select(F.max(utc_date("date"))).scalar()
         monthly = price_value("term_price").cast("double") / flash_cadence_months("term_cadence").cast("double")
         later = self.renewal_outlook().filter(F.coalesce(F.col("next_billing_date") > latest, F.lit(False)))
-        renewal = later.groupBy("geo", currency_for("geo").alias("currency"), donation).agg(
+        renewal = later.groupBy("geo", currency_for("geo").alias("currency"), "customer_type", donation).agg(
             F.sum(F.col("renewed_subs") * monthly).alias("renewal_revenue")
         )
         parts = booked.unionByName(renewals.run_rate_revenue(self.tables.ledger), allowMissingColumns=True).unionByName(
@@ -268,12 +268,9 @@ def top_refund_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_flags(spark: SparkSession, folder: str) -> DataFrame:
-    """Ledger groups flagged as donation or subscriber by term type, with their completed amounts."""
-    completed = Flash(spark, folder).completed()
-    grouped = completed.groupBy("term_type", "package_type", "customer_type", "currency").agg(
-        F.count(F.lit(1)).alias("entries"), F.sum("local_price").alias("local_amount")
-    )
-    return grouped.withColumn(
+    """The kinds of product with completed ledger entries, flagged as donation or subscriber by term type."""
+    kinds = Flash(spark, folder).completed().select("term_type", "package_type", "customer_type", "currency").distinct()
+    return kinds.withColumn(
         "is_donation", F.coalesce(F.col("term_type").isin(list(config.DONATION_TERM_TYPES)), F.lit(False))
     ).withColumn(
         "is_subscriber", F.coalesce(F.col("term_type").isin(list(config.SUBSCRIBER_TERM_TYPES)), F.lit(False))
