@@ -24,6 +24,13 @@ from revcast.plans.runner import run_concurrently
 from revcast.sources.tables import Tables, snapshot_at, workspace, write_table
 
 
+# What curves and cohort panel need of a subscription.
+SUBSCRIPTION_COLUMNS = tuple(dict.fromkeys(
+    ("subscription_id", "start_date", "fixed_expiry_date", "is_blacklisted", "term_type")
+    + config.CURVE_KEYS + config.COHORT_KEYS
+))
+
+
 class Budget:
     """The stages of one budget run over one folder of inputs, built lazily and shared.
 
@@ -53,7 +60,8 @@ class Budget:
         return self._cache[name]
 
     def prepare(self) -> "Budget":
-        """Builds the stages that depend on no other stage side by side (each writes its own table)."""
+        """Builds the stages that depend on none but the subscriptions side by side (each writes its own table)."""
+        self.curve_subscriptions()
         run_concurrently([self.curves, self.panel, self.fx_grid, self.offer_count_forecast, self.monthly_refunds])
         return self
 
@@ -68,7 +76,10 @@ class Budget:
         return subscriptions.adjusted_expiry(self.run_date_subscriptions(), self.s)
 
     def curve_subscriptions(self) -> DataFrame:
-        return subscriptions.eligible_with_expiry(self.tables.snapshots, self.s)
+        return self._stage(
+            "subscriptions",
+            lambda: subscriptions.eligible_with_expiry(self.tables.snapshots, self.s).select(*SUBSCRIPTION_COLUMNS),
+        )
 
     def survival_observations(self) -> DataFrame:
         return subscriptions.survival_observations(self.curve_subscriptions(), self.s.run_date)
@@ -542,7 +553,9 @@ def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # Whole runs
 # ---------------------------------------------------------------------------
 
-SHARED_STAGES = ("cohort_panel", "fx_daily", "signup_forecast", "offer_count_forecast", "monthly_refunds")
+SHARED_STAGES = (
+    "subscriptions", "cohort_panel", "fx_daily", "signup_forecast", "offer_count_forecast", "monthly_refunds",
+)
 # Settings that none of the shared stages reads.
 UNSHARED_SETTINGS = frozenset(
     ("name", "curve_extension_months", "use_uplift", "zeroed_plan", "traffic_table", "uplift_table")
