@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revcast.llm.components import connected_components
-from revcast.llm.text import alike, lower_ascii, minwise, mixed, run_hashes, shingles, slices, word_bounds, word_hashes
+from revcast.llm.text import lower_ascii, minwise, mixed, run_hashes, shingles, slices, word_bounds, word_hashes
 from revcast.sources.tables import workspace, write_table
 
 SIMILAR_PERCENT = 75
@@ -75,7 +75,7 @@ def repeated_passages(
     windows = pairs.where("words = 0").select(
         "document", "place", F.lit(WINDOW_WORDS).alias("words"), F.col("first_document").alias("keeper")
     )
-    links = write_table(_confirmed(pairs.where("words > 0").distinct(), known, percent), f"{folder}/links")
+    links = write_table(_confirmed(pairs.where("words > 0").distinct(), known, percent, folder), f"{folder}/links")
     clusters = connected_components(links)
     paragraphs = clusters.where("node.document <> component.document").select(
         "node.document", "node.place", "node.words", F.col("component.document").alias("keeper")
@@ -202,48 +202,45 @@ def _first_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield edge(last, first[0])
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links ``a`` and ``b`` (document, place, words) between paragraphs whose exact shingle sets are alike enough."""
-    by_document = pairs.groupBy("document", "first_document").agg(
-        F.collect_list(F.struct("place", "words", "first_place", "first_words")).alias("places")
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Links ``a`` and ``b`` (document, place, words) between paragraphs whose exact shingle sets are alike enough.
+
+    Every paragraph is cut from its text once, so a paragraph that many others met never brings its whole text along.
+    """
+    unit = ["document", "place", "words"]
+    first = [f"first_{name}" for name in unit]
+    places = pairs.select(unit).union(pairs.select(first)).distinct().groupBy("document").agg(
+        F.collect_list(F.struct("place", "words")).alias("places")
     )
-    left = texts.select(F.col("doc_id").alias("document"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("doc_id").alias("first_document"), F.col("text").alias("text_b"))
-    compared = by_document.join(left, "document").join(right, "first_document")
-    unit = "struct<document:long, place:int, words:int>"
-    return compared.select("document", "first_document", "places", "text_a", "text_b").mapInArrow(
-        _Compare(percent), f"a {unit}, b {unit}"
+    wanted = places.join(texts, F.col("document") == F.col("doc_id")).select("document", "places", "text")
+    sets = write_table(
+        wanted.mapInArrow(_paragraph_sets, "document long, place int, words int, shingles array<long>"),
+        f"{folder}/paragraphs",
+    )
+    compared = pairs.join(sets.withColumnRenamed("shingles", "one"), unit).join(sets.toDF(*first, "two"), first)
+    common = F.size(F.array_intersect("one", "two"))
+    union = F.size("one") + F.size("two") - common
+    return compared.where((common > 0) & (100 * common >= percent * union)).select(
+        F.struct(unit).alias("a"),
+        F.struct(*(F.col(name).alias(plain) for name, plain in zip(first, unit))).alias("b"),
     )
 
 
-class _Compare:
-    """Compares the listed paragraphs of two documents per row."""
-
-    def __init__(self, percent: int):
-        self.percent = percent
-
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unit = pa.struct([("document", pa.int64()), ("place", pa.int32()), ("words", pa.int32())])
-        for batch in batches:
-            links: tuple[list, list] = [], []
-            rows = zip(
-                *(batch.column(name).to_pylist() for name in ("document", "first_document", "places")),
-                _words(batch.column("text_a")),
-                _words(batch.column("text_b")),
-            )
-            for document, other, places, left, right in rows:
-                for pair in places:
-                    one = _shingle_set(left, pair["place"], pair["words"])
-                    two = _shingle_set(right, pair["first_place"], pair["first_words"])
-                    if alike(one, two, self.percent):
-                        links[0].append((document, pair["place"], pair["words"]))
-                        links[1].append((other, pair["first_place"], pair["first_words"]))
+def _paragraph_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of the listed paragraphs, a batch for each document."""
+    for batch in batches:
+        rows = zip(batch.column("document"), batch.column("places"), _words(batch.column("text")))
+        for document, places, words in rows:
+            listed = places.as_py()
+            found = [_shingle_set(words, part["place"], part["words"]).view(np.int64) for part in listed]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([dict(zip(("document", "place", "words"), found)) for found in side], unit)
-                    for side in links
+                    pa.array([document.as_py()] * len(listed), pa.int64()),
+                    pa.array([part["place"] for part in listed], pa.int32()),
+                    pa.array([part["words"] for part in listed], pa.int32()),
+                    pa.array(found, pa.list_(pa.int64())),
                 ],
-                ["a", "b"],
+                ["document", "place", "words", "shingles"],
             )
 
 
