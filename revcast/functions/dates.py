@@ -44,10 +44,6 @@ def days_in_month(value) -> Column:
     return F.dayofmonth(F.last_day(as_col(value)))
 
 
-def shift_months(value, months) -> Column:
-    return F.add_months(as_col(value), as_col(months))
-
-
 def month_spine(start, end) -> Column:
     """Array of month starts from ``start`` to ``end`` inclusive; empty when ``end`` is earlier."""
     s, e = as_col(start), as_col(end)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revcast import config
-from revcast.functions.dates import before_day_after, lit_date, month_diff, month_start, utc_date
+from revcast.functions.dates import before_day_after, lit_date, month_start, utc_date
 from revcast.functions.labels import flash_tenure, offer_tenure
 from revcast.functions.numeric import money
 from revcast.operators.joins import join_on
@@ -170,7 +170,3 @@ def completed_ledger_view(completed: DataFrame) -> DataFrame:
         "piano_uid", "subscription_id", "term_id", "tax_type", "local_price", "currency", "date", "year_month",
         "month_index",
     )
-
-
-def subscription_age(as_of: dt.date):
-    return month_diff(lit_date(as_of), utc_date("start_date"))

@@ -79,21 +79,6 @@ def step_retention(curves: DataFrame, keys=config.CURVE_KEYS, rate: str = "reten
     )
 
 
-def extend_curve(curves: DataFrame, keys=config.CURVE_KEYS, months: int = 24) -> DataFrame:
-    """Repeats each stored curve's last survival value for ``months`` more months (step rate 1)."""
-    keys = list(keys)
-    last = curves.groupBy(*keys).agg(
-        F.max_by("retention_curve_rate", "month_index").alias("_last_rate"),
-        F.max("month_index").alias("_last_month"),
-    )
-    added = last.select(
-        *keys,
-        F.explode(F.sequence(F.col("_last_month") + 1, F.col("_last_month") + months)).alias("month_index"),
-        F.col("_last_rate").alias("retention_curve_rate"),
-    )
-    return curves.select(*keys, "month_index", "retention_curve_rate").unionByName(added)
-
-
 def segment_slice(curves: DataFrame, keys=config.CURVE_KEYS, **segment) -> DataFrame:
     """The rows of one named curve; naming a column that is not a curve key is an error."""
     unknown = sorted(set(segment) - set(keys))

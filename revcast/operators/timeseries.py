@@ -110,23 +110,6 @@ def fold_forecast(history: str, steps: int, next_value) -> Column:
     return F.expr(f"aggregate(sequence(1, {int(steps)}), {history}, (acc, i) -> concat(acc, array({step})))")
 
 
-def recent_values(df: DataFrame, keys, order: str, value: str, n: int) -> DataFrame:
-    """The last ``n`` rows of each series by ``order`` (the seed of a moving-average forecast)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
-
-
-def series_array(df: DataFrame, keys, order: str, value: str, out: str) -> DataFrame:
-    """One row per series with its values as an array sorted by ``order`` (series must be short)."""
-    return df.groupBy(*keys).agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v")))),
-            lambda e: e["v"],
-        ).alias(out),
-        F.max(order).alias(f"_{out}_last"),
-    )
-
-
 def spread_daily(df: DataFrame, month: str, value: str, day: str = "due_date", out: str = "due_users") -> DataFrame:
     """One row per day of each row's month, each carrying ``value`` divided by the month's days."""
     days = days_in_month(F.col(month))

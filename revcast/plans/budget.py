@@ -370,13 +370,6 @@ def signup_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return Budget(spark, folder).signup_forecast()
 
 
-def assumptions_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    """Traffic months used by the forecast (see :mod:`revcast.sources.ingest` for the stored tables)."""
-    from revcast.sources import ingest
-
-    return ingest.assumptions_ingest(spark, folder)
-
-
 def traffic_signup_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """New subscribers per month from forecast page views, conversion rates and channel shares."""
     return Budget(spark, folder).traffic_signups()
