@@ -15,7 +15,7 @@ from revcast.operators import acquisition, cohorts, revenue
 from revcast.operators.joins import join_on
 from revcast.plans.budget import Budget
 from revcast.plans.flash import Flash
-from revcast.sources.tables import Tables, write_table
+from revcast.sources.tables import open_tables, write_table
 
 
 def deferred_revenue_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +26,7 @@ def deferred_revenue_balance(spark: SparkSession, folder: str) -> DataFrame:
 def recurring_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly recurring revenue per currency, from one month to the next by new, returning, growing, shrinking and
     lost payers."""
-    return revenue.revenue_bridge(Tables(spark, folder).ledger, config.DEFAULT.cutoff)
+    return revenue.revenue_bridge(open_tables(spark, folder).ledger, config.DEFAULT.cutoff)
 
 
 # What August's snapshot alone would have forecast.

@@ -1,8 +1,8 @@
 """Budget forecast jobs.
 
 Each public function takes a Spark session and the folder of input tables
-and returns a DataFrame; the heavy intermediate tables (curves, cohort
-panel) can be written once to the run's workspace and re-read, which both
+(or open ones, such as ``ingest.IngestedTables``) and returns a DataFrame;
+the heavy intermediate tables (curves, cohort panel) can be written once to the run's workspace and re-read, which both
 cuts the lineage and lets later stages reuse them.
 """
 
@@ -21,7 +21,7 @@ from revcast.functions.numeric import safe_divide
 from revcast.operators import acquisition, cohorts, forecasts, fx, kpis, ledger, revenue, subscriptions, survival
 from revcast.operators.joins import join_on
 from revcast.plans.runner import run_concurrently
-from revcast.sources.tables import Tables, snapshot_at, workspace, write_table
+from revcast.sources.tables import open_tables, snapshot_at, workspace, write_table
 
 
 # What curves and cohort panel need of a subscription.
@@ -44,7 +44,7 @@ class Budget:
     def __init__(self, spark: SparkSession, folder: str, scenario: config.Scenario = config.DEFAULT,
                  materialise: bool = False):
         self.spark = spark
-        self.tables = Tables(spark, folder)
+        self.tables = open_tables(spark, folder)
         self.s = scenario
         self.materialise = materialise
         self._cache: dict[str, DataFrame] = {}
@@ -307,7 +307,7 @@ SNAPSHOT_COLUMNS = (
 def snapshot_at_run_date(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot taken on the run date, rows unchanged."""
     s = config.DEFAULT
-    return snapshot_at(Tables(spark, folder).snapshots, s.run_date).select(*SNAPSHOT_COLUMNS)
+    return snapshot_at(open_tables(spark, folder).snapshots, s.run_date).select(*SNAPSHOT_COLUMNS)
 
 
 def eligible_subscriptions(spark: SparkSession, folder: str) -> DataFrame:

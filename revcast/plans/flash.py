@@ -18,7 +18,7 @@ from revcast.functions.labels import classify_customer, currency_for, flash_cade
 from revcast.operators import fx, ledger, renewals, revenue, subscriptions, survival
 from revcast.plans.budget import Budget
 from revcast.plans.runner import run_concurrently
-from revcast.sources.tables import Tables, completed_transactions, workspace, write_table
+from revcast.sources.tables import completed_transactions, open_tables, read_curves, workspace, write_table
 
 
 class Flash:
@@ -27,7 +27,7 @@ class Flash:
     def __init__(self, spark: SparkSession, folder: str, scenario: config.Scenario = config.DEFAULT,
                  materialise: bool = False):
         self.spark = spark
-        self.tables = Tables(spark, folder)
+        self.tables = open_tables(spark, folder)
         self.s = scenario
         self.budget = Budget(spark, folder, scenario, materialise)
         self.materialise = materialise
@@ -89,13 +89,19 @@ class Flash:
         rates = fx.fill_rates(self.budget.daily_fx(), self.s.calendar_start, last)
         return renewals.upcoming_revenue(self.upcoming(), rates)
 
-    def ratio_curves(self) -> DataFrame:
+    def ratio_curves(self, stored: str | None = None) -> DataFrame:
+        """Curves per geo, cadence and term type: those of the CSV file ``stored``, or else fitted from the snapshots."""
         keys = ("geo", "term_cadence", "term_type")
+        if stored:
+            return read_curves(self.spark, stored).select(
+                "geo", F.col("cadence").alias("term_cadence"), "term_type", "month_index",
+                F.col("average_retention_rates_smoothed").alias("retention_curve_rate"),
+            )
         obs = subscriptions.survival_observations(self.budget.curve_subscriptions(), self.s.run_date, keys)
         return survival.kaplan_meier(obs, keys, self.s.curve_extension_months)
 
-    def expected_renewals_by_ratio(self) -> DataFrame:
-        return renewals.expected_renewals_by_ratio(self.renewals_due(), self.ratio_curves())
+    def expected_renewals_by_ratio(self, stored_curves: str | None = None) -> DataFrame:
+        return renewals.expected_renewals_by_ratio(self.renewals_due(), self.ratio_curves(stored_curves))
 
     # -- this month ---------------------------------------------------------
     def run_rate(self) -> DataFrame:
@@ -178,7 +184,7 @@ def completed_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_tenure(spark: SparkSession, folder: str) -> DataFrame:
     """Every ledger entry tagged trialist or tenured at its own date, in both definitions."""
-    return ledger.ledger_tenure(Tables(spark, folder).ledger)
+    return ledger.ledger_tenure(open_tables(spark, folder).ledger)
 
 
 def user_month_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,7 +219,7 @@ def renewal_outlook(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_class(spark: SparkSession, folder: str) -> DataFrame:
     """Customer class of each current subscription from its package name, and whether it agrees."""
-    details = Tables(spark, folder).details
+    details = open_tables(spark, folder).details
     cls = classify_customer("package_type")
     return details.select(
         "subscription_id", "package_type", "customer_type", cls.alias("customer_class"),
@@ -236,9 +242,12 @@ def upcoming_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return Flash(spark, folder).upcoming_revenue()
 
 
-def expected_renewals_by_ratio(spark: SparkSession, folder: str) -> DataFrame:
-    """Due users times the next-to-current survival ratio of geo, cadence and term-type curves."""
-    return Flash(spark, folder).expected_renewals_by_ratio()
+def expected_renewals_by_ratio(spark: SparkSession, folder: str, stored_curves: str | None = None) -> DataFrame:
+    """Due users times the next-to-current survival ratio of geo, cadence and term-type curves.
+
+    ``stored_curves`` names a CSV file of curves that were fitted and smoothed before; without it they are fitted anew.
+    """
+    return Flash(spark, folder).expected_renewals_by_ratio(stored_curves)
 
 
 def run_rate(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,8 +42,7 @@ def ingest_snapshots(source: DataFrame, target: str) -> dict[str, DataFrame]:
     rows conflict (reported, not merged). Values are kept exactly as given."""
     distinct = source.distinct()
     overwrite_partitions(distinct.hint("rebalance", "run_date"), f"{target}/table", ["run_date"])
-    table = source.sparkSession.read.schema(SCHEMAS["subscription_snapshots"]).parquet(f"{target}/table")
-    table = table.select(*SCHEMAS["subscription_snapshots"].fieldNames())
+    table = read_snapshot_table(source.sparkSession, target)
     report = snapshot_report(table)
     report.write.mode("overwrite").parquet(f"{target}/report")
     conflicts = quality.duplicate_keys(table, ["run_date", "subscription_id"])
@@ -56,6 +55,12 @@ def ingest_snapshots(source: DataFrame, target: str) -> dict[str, DataFrame]:
     }
 
 
+def read_snapshot_table(spark: SparkSession, target: str) -> DataFrame:
+    """The snapshots as ingested, partitioned by ``run_date``."""
+    schema = SCHEMAS["subscription_snapshots"]
+    return spark.read.schema(schema).parquet(f"{target}/table").select(*schema.fieldNames())
+
+
 def snapshot_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Loads the snapshots of ``folder`` into ``target`` (a new workspace folder by default)."""
     target = target or workspace(spark, "snapshot-ingest")
@@ -141,6 +146,25 @@ def read_ledger_table(spark: SparkSession, target: str) -> DataFrame:
     return table.join(batches, "batch", "left_semi").select(*LEDGER_COLUMNS)
 
 
+class IngestedTables(Tables):
+    """A folder's tables, with snapshots and ledger taken from where ingestion wrote them.
+
+    Every job accepts them in place of the folder. A job on one run date then opens that date's partition alone, and
+    a bound on the ledger's dates skips the files of other months by their statistics.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, snapshots: str, ledger: str):
+        super().__init__(spark, folder)
+        self.targets = {"subscription_snapshots": snapshots, "transaction_log": ledger}
+
+    def read(self, name: str) -> DataFrame:
+        if name == "subscription_snapshots":
+            return read_snapshot_table(self.spark, self.targets[name])
+        if name == "transaction_log":
+            return read_ledger_table(self.spark, self.targets[name])
+        return super().read(name)
+
+
 def ledger_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Loads the ledger of ``folder`` into ``target`` and writes the monthly validation report beside it."""
     target = target or workspace(spark, "ledger-ingest")

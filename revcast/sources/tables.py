@@ -82,6 +82,11 @@ class Tables:
         return self.read("uplift_revised")
 
 
+def open_tables(spark: SparkSession, source: str | Tables) -> Tables:
+    """The tables of a folder; tables that are open already stay as they are."""
+    return source if isinstance(source, Tables) else Tables(spark, source)
+
+
 def workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder for the tables one job writes, under the cluster's shared checkpoint folder.
 

@@ -206,3 +206,31 @@ def test_null_profile_has_every_column_of_every_run_date(spark):
     profile = quality_jobs.null_profile(spark, data_dir(SMALL))
     assert profile.count() == 3 * 25
     assert profile.filter("column_name = 'run_date'").agg(F.sum("null_count")).first()[0] == 0
+
+
+def test_jobs_read_ingested_tables_by_partition(spark):
+    folder = data_dir(SMALL)
+    snapshots, ledger = tempfile.mkdtemp(prefix="snap-"), tempfile.mkdtemp(prefix="ledger-")
+    ingest.snapshot_ingest(spark, folder, snapshots)
+    ingest.ledger_ingest(spark, folder, ledger)
+    tables = ingest.IngestedTables(spark, folder, snapshots, ledger)
+    for job in (budget.retention_curve_fit, budget.cohort_base_build, budget.offer_counts, flash.run_rate):
+        assert _rows(job(spark, tables)) == _rows(job(spark, folder))
+    plan = budget.snapshot_at_run_date(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(run_date" in plan
+
+
+def test_renewals_from_stored_curves(spark):
+    # Made-up curves: four fifths of all renew from any month to the next.
+    labels = flash.renewals_due(spark, data_dir(SMALL)).select("geo", "term_cadence", "month_index")
+    terms = Tables(spark, data_dir(SMALL)).details.select("geo", "term_cadence", "term_type").distinct()
+    months = spark.range(0, labels.agg(F.max("month_index")).first()[0] + 2).withColumnRenamed("id", "month_index")
+    curves = terms.crossJoin(months).select(
+        "month_index", "geo", F.col("term_cadence").alias("cadence"), "term_type",
+        F.pow(F.lit(0.8), "month_index").alias("average_retention_rates_smoothed"),
+    )
+    path = os.path.join(tempfile.mkdtemp(prefix="curves-"), "curves")
+    curves.write.option("header", True).csv(path)
+    rows = flash.expected_renewals_by_ratio(spark, data_dir(SMALL), path).where("geo is not null").collect()
+    assert rows
+    assert all(r.expected_renewals == pytest.approx(0.8 * r.user_count, abs=0.006) for r in rows if r.month_index is not None)
