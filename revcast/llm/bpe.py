@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 KNOWN_WORDS = 1 << 19
 DECODED_AT_ONCE = 1 << 16
