@@ -80,9 +80,10 @@ def repeated_passages(
     paragraphs = clusters.where("node.document <> component.document").select(
         "node.document", "node.place", "node.words", F.col("component.document").alias("keeper")
     )
-    removed = write_table(windows.unionByName(paragraphs), f"{folder}/removed")
-    keepers = removed.select(F.col("keeper").alias("document"), F.lit(None).alias("span"), "keeper").distinct()
-    spans = removed.select("document", F.struct("place", "words").alias("span"), "keeper").unionByName(keepers)
+    # Every removed passage counts for its document and, without a span, for the one that keeps it.
+    loser = F.struct("document", F.struct("place", "words").alias("span"), "keeper")
+    winner = F.struct(F.col("keeper").alias("document"), F.lit(None).cast("struct<place:int,words:int>").alias("span"), "keeper")
+    spans = windows.unionByName(paragraphs).select(F.inline(F.array(loser, winner)))
     return spans.groupBy(F.col("document").alias("doc_id")).agg(
         F.sort_array(F.collect_set("keeper")).alias("shared_with"),
         F.sort_array(F.collect_set("span")).alias("removed"),
