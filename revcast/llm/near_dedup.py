@@ -6,8 +6,11 @@ exhaustively, and trees are repeated until a pair at the threshold is missed by
 is confirmed on the full shingle sets.
 
 Copies with equal sets meet by a digest of the set first and take part as one document. In a node, all documents are
-first compared with the one of smallest id, which joins most groups at a cost in proportion to their size. Only where a
-node's documents are still in different groups are the others compared, so no group is ever expanded into all its pairs.
+first compared with the one of smallest id and with the one of fewest shingles, which joins most groups at a cost in
+proportion to their size: if two documents share no more than a template, each is at least as much like the shortest
+document with that template. Only
+where a node's documents are still in different groups are the others compared, so no group is ever expanded into all its
+pairs. In nodes that stay large, the pairs to compare are found by a prefix filter on the rarest shingles, which misses none.
 """
 
 from __future__ import annotations
@@ -56,20 +59,26 @@ def near_duplicates(
     )
     comparable = sketches.where("doc_id is not null and n_shingles > 0")
     copies = comparable.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    members = comparable.select("doc_id", "digest", "least").join(copies, "digest")
+    members = comparable.select("doc_id", "n_shingles", "digest", "least").join(copies, "digest")
     nodes = write_table(
-        _nodes(members.where("doc_id = first_id").select("doc_id", "least"), trees, node_documents, folder),
+        _nodes(members.where("doc_id = first_id").select("doc_id", "n_shingles", "least"), trees, node_documents, folder),
         f"{folder}/nodes",
     )
     texts = documents.where("doc_id is not null").select("doc_id", "text")
 
-    smallest = nodes.where("doc_id > least_id").select(F.col("doc_id").alias("a"), F.col("least_id").alias("b"))
-    tried = write_table(_confirmed(smallest.distinct(), texts, percent), f"{folder}/first-links")
+    first = nodes.select("doc_id", F.explode(F.array("least_id", "shortest_id")).alias("other")).where("doc_id <> other")
+    first = first.select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b"))
+    tried = write_table(_confirmed(first.distinct(), texts, percent), f"{folder}/first-links")
     equal = members.where("doc_id > first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     links = tried.where("linked").select("a", "b")
     groups = connected_components(links)
 
-    apart = _still_apart(nodes, groups, node_documents).join(tried.select("a", "b"), ["a", "b"], "left_anti")
+    grouped = nodes.join(groups.withColumnRenamed("node", "member"), F.col("doc_id") == F.col("member"), "left").select(
+        "node", "doc_id", "size", F.coalesce("component", "doc_id").alias("group")
+    )
+    small = _still_apart(grouped.where(F.col("size") <= node_documents))
+    large = _apart_in_large_nodes(grouped.where(F.col("size") > node_documents), texts, percent, folder)
+    apart = small.union(large).distinct().join(tried.select("a", "b"), ["a", "b"], "left_anti")
     more = write_table(_confirmed(apart, texts, percent), f"{folder}/more-links").where("linked").select("a", "b")
     between = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     components = connected_components(between.unionByName(more).unionByName(equal))
@@ -115,28 +124,34 @@ class _Sketch:
 
 
 def _nodes(documents: DataFrame, trees: int, node_documents: int, folder: str) -> DataFrame:
-    """``node``, ``doc_id``, ``least_id`` and ``size`` for the leaves with two documents or more.
+    """``node``, ``doc_id``, ``least_id``, ``shortest_id`` and ``size`` for the leaves with two documents or more.
 
     A node that has branched as often as there are levels stays as it is, whatever its size: its documents agree on so
     many random shingles that most belong together.
     """
+    # Fewest shingles first, and a fixed order among equals.
+    rank = F.col("n_shingles") * (1 << 32) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
     paths = documents.select(
         "doc_id",
+        rank.alias("rank"),
         F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"),
         "least",
     ).select(
         "doc_id",
+        "rank",
         F.xxhash64("tree", F.get("least", F.col("tree") * LEVELS)).alias("node"),
         F.slice("least", F.col("tree") * LEVELS + 2, LEVELS - 1).alias("orders"),
     )
     leaves = []
     for level in range(1, LEVELS + 1):
-        sizes = paths.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("least_id"))
+        sizes = paths.groupBy("node").agg(
+            F.count("*").alias("size"), F.min("doc_id").alias("least_id"), F.min_by("doc_id", "rank").alias("shortest_id")
+        )
         met = write_table(paths.join(sizes.where("size > 1"), "node"), f"{folder}/level-{level}")
         leaf = F.lit(True) if level == LEVELS else F.col("size") <= node_documents
-        leaves.append(met.where(leaf).select("node", "doc_id", "least_id", "size"))
+        leaves.append(met.where(leaf).select("node", "doc_id", "least_id", "shortest_id", "size"))
         paths = met.where(~leaf).select(
-            "doc_id", F.xxhash64("node", F.get("orders", F.lit(level - 1))).alias("node"), "orders"
+            "doc_id", "rank", F.xxhash64("node", F.get("orders", F.lit(level - 1))).alias("node"), "orders"
         )
     found = leaves[0]
     for leaf in leaves[1:]:
@@ -144,28 +159,80 @@ def _nodes(documents: DataFrame, trees: int, node_documents: int, folder: str) -
     return found
 
 
-def _still_apart(nodes: DataFrame, groups: DataFrame, node_documents: int) -> DataFrame:
-    """Pairs of different groups that share a node, ``a`` above ``b``.
-
-    Large nodes are dealt into random parts of the size of a small node first, differently in each tree.
-    """
-    grouped = nodes.join(groups, F.col("doc_id") == groups["node"], "left").select(
-        nodes["node"],
-        F.pmod(F.xxhash64("doc_id", nodes["node"]), F.ceil(F.col("size") / node_documents)).alias("part"),
-        F.struct("doc_id", F.coalesce("component", "doc_id").alias("group")).alias("member"),
-    )
-    parts = grouped.groupBy("node", "part").agg(F.sort_array(F.collect_list("member")).alias("members"))
-    mixed = parts.where(F.size(F.array_distinct("members.group")) > 1).select(
+def _still_apart(grouped: DataFrame) -> DataFrame:
+    """Pairs of different groups that share a node, ``a`` above ``b``; for small nodes."""
+    member = F.struct("doc_id", "group").alias("member")
+    gathered = grouped.select("node", member).groupBy("node").agg(F.sort_array(F.collect_list("member")).alias("members"))
+    mixed = gathered.where(F.size(F.array_distinct("members.group")) > 1).select(
         F.posexplode("members").alias("at", "upper"), "members"
     )
     return (
         mixed.select("upper", F.explode(F.slice("members", 1, F.col("at"))).alias("lower"))
         .where("upper.group <> lower.group")
         .select(F.col("upper.doc_id").alias("a"), F.col("lower.doc_id").alias("b"))
-        .distinct()
     )
 
 
+def _apart_in_large_nodes(grouped: DataFrame, texts: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Pairs of different groups that may be alike, ``a`` above ``b``, among all documents of large nodes with several groups.
+
+    Every document lists its shingles from the commonest to the rarest. Two documents have no more in common than either
+    lists up to their rarest common shingle, so they are paired there only if that many would do. Pages with a
+    long template thus meet by what else they share, and by the template only if it makes up enough of both.
+    """
+    mixed = grouped.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    members = grouped.join(mixed, "node", "left_semi").select("doc_id", "group").distinct()
+    runs = write_table(
+        members.join(texts, "doc_id").mapInArrow(_runs, "doc_id long, group long, version long, n long, run long"),
+        f"{folder}/runs",
+    )
+    holders = runs.groupBy("run").agg(F.count("*").alias("holders")).where("holders > 1")
+    ordered = (
+        runs.join(holders, "run")
+        .groupBy("doc_id", "group", "version", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "run")), asc=False).alias("runs"))
+        .select("doc_id", "group", "n", F.posexplode("runs").alias("before", "at"))
+        .select("doc_id", "group", "n", (F.col("before") + 1).alias("listed"), F.col("at.run").alias("run"))
+        .where(F.col("listed") * 100 >= F.col("n") * percent)
+    )
+    listed = write_table(ordered, f"{folder}/rare-runs")
+
+    def enough(shared: str, one: str, other: str):
+        return F.col(shared) * (100 + percent) >= (F.col(one) + F.col(other)) * percent
+
+    shortest = listed.groupBy("run").agg(F.min("n").alias("least_n"))
+    able = listed.join(shortest, "run").where(enough("listed", "n", "least_n")).drop("least_n")
+    # One side of every pair is outside the run's largest group, which is therefore never paired with itself.
+    largest = (
+        able.groupBy("run", "group")
+        .agg(F.count("*").alias("members"))
+        .groupBy("run")
+        .agg(F.max_by("group", "members").alias("largest"), F.count("*").alias("groups"))
+        .where("groups > 1")
+    )
+    others = able.join(largest, "run").where("group <> largest").select(
+        "run", *(F.col(name).alias(f"other_{name}") for name in ("doc_id", "group", "n", "listed"))
+    )
+    return (
+        able.join(others, "run")
+        .where(F.col("group") != F.col("other_group"))
+        .where(enough("listed", "n", "other_n") & enough("other_listed", "n", "other_n"))
+        .select(F.greatest("doc_id", "other_doc_id").alias("a"), F.least("doc_id", "other_doc_id").alias("b"))
+    )
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every distinct shingle of a text; ``version`` tells texts of the same id apart."""
+    for batch in batches:
+        for document, group, found in zip(batch.column("doc_id"), batch.column("group"), _sets(batch.column("text"))):
+            version = np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64)
+            same = [np.full(len(found), value) for value in (document.as_py(), group.as_py(), version, len(found))]
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(values, pa.int64()) for values in same), pa.array(found.view(np.int64))],
+                ["doc_id", "group", "version", "n", "run"],
+            )
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs of ids ``a`` and ``b`` with whether their full shingle sets are alike enough."""
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
