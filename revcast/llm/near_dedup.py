@@ -34,8 +34,11 @@ LEVELS = 3
 NODE_DOCUMENTS = 12
 
 
-def trees_for(percent: int = SIMILAR_PERCENT, recall: float = RECALL, level: int = 2) -> int:
-    """Trees in which a pair at the threshold meets at least once in a node of the given level, with that recall."""
+def trees_for(percent: int = SIMILAR_PERCENT, recall: float = RECALL, level: int = LEVELS) -> int:
+    """Trees in which a pair at the threshold meets at least once in a node of the given level, with that recall.
+
+    By default that is the last level, so the recall holds however often nodes branch.
+    """
     return math.ceil(math.log(1 - recall) / math.log(1 - (percent / 100) ** level))
 
 
