@@ -2,7 +2,7 @@
 
 Strings near a sensitive word are compressed with zstandard, primed with common identifiers and the surrounding text.
 Names and prose recur there and cost few bytes; a string that costs most of its own length is new to its surroundings
-and reported.
+and reported. Keys are often given twice, so a string that only its own copies explain is reported as well.
 """
 
 from __future__ import annotations
@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame
 
 KINDS = ("assign", "access", "hex", "novel")
 MIN_NOVELTY = 0.5
+#: For strings that recur, without their copies: names recur too, but are partly made of known words.
+MIN_REPEATED_NOVELTY = 0.8
 CONTEXT_CHARS = 40
 SURROUNDING_CHARS = 2000
+MIN_CHARS = 16
 
 _WORDS = ("password", "passwd", "secret", "token", "api_key", "apikey")
 _ASSIGN = re.compile(
@@ -28,6 +31,7 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _SENSITIVE = ("secret", "token", "passw", "apikey", "api_key", "api-key", "access_key", "private", "credential", "bearer", "auth")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+_PADDING = re.compile("=+")
 #: Words that code puts together into names; the compressor knows them beforehand.
 _IDENTIFIERS = (
     "access account address api app application array async auth authorization await base64 boolean buffer bytes callback "
@@ -56,14 +60,22 @@ def secret_spans(text: str, min_novelty: float = MIN_NOVELTY) -> list[tuple[int,
             (start, end, 3)
             for start, end in _sensitive_strings(text)
             if not any(start < other_end and other_start < end for other_start, other_end, _ in taken)
-            and novelty(text, start, end) >= min_novelty
+            and (
+                novelty(text, start, end) >= min_novelty
+                or novelty(text, start, end, copies=False) >= max(min_novelty, MIN_REPEATED_NOVELTY)
+            )
         ]
     return sorted(found, key=lambda span: (span[0], span[2]))
 
 
-def novelty(text: str, start: int, end: int) -> float:
-    """Compressed bytes that a string adds to its surroundings, per byte of the string."""
-    around = text[max(0, start - SURROUNDING_CHARS) : start] + text[end : end + SURROUNDING_CHARS]
+def novelty(text: str, start: int, end: int, copies: bool = True) -> float:
+    """Compressed bytes that a string adds to its surroundings, with or without its own copies, per byte of the string."""
+    reach = SURROUNDING_CHARS + end - start  # so that no copy is cut in two where the surroundings end
+    before, after = text[max(0, start - reach) : start], text[end : end + reach]
+    for part in (text[start:end], *_PADDING.split(text[start:end])):
+        if not copies and len(part) >= MIN_CHARS:
+            before, after = (side.replace(part, " " * len(part)) for side in (before, after))
+    around = before[-SURROUNDING_CHARS:] + after[:SURROUNDING_CHARS]
     primed = zstandard.ZstdCompressionDict(_IDENTIFIERS + around.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compressor = zstandard.ZstdCompressor(dict_data=primed, write_content_size=False, write_dict_id=False)
     added = text[start:end].encode()
