@@ -1,7 +1,7 @@
 """Scores text quality by the labels of the most similar documents in a latent-semantic space.
 
-Each text becomes a histogram of runs of three character classes and of word repetitions, weighted by rarity and
-projected on the leading singular vectors of a labelled sample. The sample's vectors are small enough for every worker,
+Each text becomes a histogram of its words, of runs of three character classes and of word repetitions, weighted by rarity
+and projected on the leading singular vectors of a labelled sample. The sample's vectors are small enough for every worker,
 which computes all cosines of its documents with them in blocks and lets the nearest vote, weighted by similarity.
 """
 
@@ -16,13 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revcast.llm.text import slices, word_bounds, word_hashes
+from revcast.llm.text import lower_ascii, slices, word_bounds, word_hashes
 
 SAMPLE_ROWS = 4000
 DIMENSIONS = 64
 NEIGHBOURS = 15
 
-_TERMS = 4096
+_SHAPES = 4096
+_WORDS = 8192
+_TERMS = _SHAPES + _WORDS
 _BLOCK_ROWS = 512
 
 # Letters and digits fall into classes; every other ASCII character is a class of its own.
@@ -108,9 +110,12 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 
 
 def _weighted(histograms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Shares of a text's terms, damped so that frequent ones don't outweigh all others, times rarity."""
-    shares = histograms / np.maximum(histograms.sum(axis=1, keepdims=True), 1)
-    return _units(np.sqrt(shares) * weights)
+    """Shares of a text's terms, damped so that frequent ones don't outweigh all others, times rarity.
+
+    Shapes and words count alike, however many terms of either kind a text has.
+    """
+    parts = np.split(np.sqrt(histograms) * weights, [_SHAPES], axis=1)
+    return _units(np.concatenate([_units(part) for part in parts], axis=1))
 
 
 def _leading_directions(rows: np.ndarray, count: int) -> np.ndarray:
@@ -141,10 +146,12 @@ def _histograms(texts: pa.Array) -> Iterator[np.ndarray]:
         terms = [((classes[:-2] * 128 + classes[1:-1]) * 128 + classes[2:]) * 2654435761 % 4093] if len(data) > 2 else []
         rows = [row[:-2]] if len(data) > 2 else []
         starts, ends, first = word_bounds(data, bounds)
-        words, holder = word_hashes(data, starts, ends), np.repeat(np.arange(len(bounds) - 1), np.diff(first))
+        words, holder = word_hashes(lower_ascii(data), starts, ends), np.repeat(np.arange(len(bounds) - 1), np.diff(first))
         repeated = (words[1:] == words[:-1]) & (holder[1:] == holder[:-1])
         terms.append(np.where(repeated, 4093, 4094))
         rows.append(holder[1:])
+        terms.append(_SHAPES + (words % np.uint64(_WORDS)).astype(np.int64))
+        rows.append(holder)
         counts = np.bincount(
             np.concatenate(rows) * _TERMS + np.concatenate(terms), minlength=(len(bounds) - 1) * _TERMS
         )
