@@ -15,6 +15,7 @@ from revcast.llm import (
     exact_dedup,
     line_dedup,
     near_dedup,
+    ngram_join,
     passage_dedup,
     quality_rules,
     quality_vote,
@@ -69,6 +70,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicates(table(spark, folder, "documents"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that links of four fifths of their five-word runs hold together."""
+    return ngram_join.linked_documents(table(spark, folder, "documents"))
+
+
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict of the URL list on every page."""
     return url_filter.judged_urls(table(spark, folder, "pages"))
