@@ -8,7 +8,7 @@ which computes all cosines of its documents with them in blocks and lets the nea
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ NEIGHBOURS = 15
 _SHAPES = 4096
 _WORDS = 8192
 _TERMS = _SHAPES + _WORDS
-_BLOCK_ROWS = 512
+_BLOCK_ROWS = 256
 
 # Letters and digits fall into classes; every other ASCII character is a class of its own.
 _CLASS = np.arange(256, dtype=np.int64)
@@ -82,15 +82,17 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMP
         .collect()
     )
     rows = sorted({(row["doc_id"], row["label"], row["terms"]) for row in rows})
-    histograms = np.zeros((len(rows), _TERMS), dtype=np.float32)
-    for at, (_, _, terms) in enumerate(rows):
-        pairs = np.frombuffer(terms, dtype=np.uint32).reshape(2, -1)
-        histograms[at, pairs[0]] = pairs[1]
     labelled = np.array([label for _, label, _ in rows], dtype=np.float64)
-    weights = np.log((1 + len(rows)) / (1 + (histograms > 0).sum(axis=0))).astype(np.float32) + 1
-    weighted = _weighted(histograms, weights)
-    projection = _leading_directions(weighted, min(DIMENSIONS, max(1, len(rows))))
-    return QualityModel(weights, projection, _units(weighted @ projection), labelled)
+    sample_terms = [np.frombuffer(terms, dtype=np.uint32).reshape(2, -1) for _, _, terms in rows]
+    holders = np.zeros(_TERMS, dtype=np.int64)
+    for numbers, _ in sample_terms:
+        holders[numbers] += 1
+    weights = np.log((1 + len(rows)) / (1 + holders)).astype(np.float32) + 1
+    projection = _leading_directions(lambda: _blocks(sample_terms, weights), min(DIMENSIONS, max(1, len(rows))))
+    vectors = [block @ projection for block in _blocks(sample_terms, weights)]
+    return QualityModel(
+        weights, projection, _units(np.concatenate([np.zeros((0, projection.shape[1]), np.float32), *vectors])), labelled
+    )
 
 
 def quality_score(documents: DataFrame, model: QualityModel, text: str = "text") -> Column:
@@ -110,20 +112,37 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 
 
 def _weighted(histograms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Shares of a text's terms, damped so that frequent ones don't outweigh all others, times rarity.
+    """Shares of a text's terms, damped so that frequent ones don't outweigh all others, times rarity; done in place.
 
     Shapes and words count alike, however many terms of either kind a text has.
     """
-    parts = np.split(np.sqrt(histograms) * weights, [_SHAPES], axis=1)
-    return _units(np.concatenate([_units(part) for part in parts], axis=1))
-
-
-def _leading_directions(rows: np.ndarray, count: int) -> np.ndarray:
-    """The leading right singular vectors, by subspace iteration from a fixed start."""
-    found = np.random.default_rng(5).standard_normal((rows.shape[1], count + 8)).astype(np.float32)
+    np.sqrt(histograms, out=histograms)
+    histograms *= weights
+    for part in (histograms[:, :_SHAPES], histograms[:, _SHAPES:], histograms):
+        part /= np.maximum(np.sqrt(np.einsum("ij,ij->i", part, part)), 1e-9)[:, None]
+    return histograms
+
+
+def _blocks(terms: list[np.ndarray], weights: np.ndarray) -> Iterator[np.ndarray]:
+    """The weighted rows of the sample, some at a time: all of them at once would fill the driver's memory."""
+    for begin in range(0, len(terms), _BLOCK_ROWS):
+        part = terms[begin : begin + _BLOCK_ROWS]
+        histograms = np.zeros((len(part), _TERMS), dtype=np.float32)
+        for row, (numbers, counts) in zip(histograms, part):
+            row[numbers] = counts
+        yield _weighted(histograms, weights)
+
+
+def _leading_directions(blocks: Callable[[], Iterator[np.ndarray]], count: int) -> np.ndarray:
+    """The leading right singular vectors of all rows of ``blocks``, by subspace iteration from a fixed start."""
+    found = np.random.default_rng(5).standard_normal((_TERMS, count + 8)).astype(np.float32)
     for _ in range(4):
-        found, _ = np.linalg.qr(rows.T @ (rows @ found))
-    _, _, turned = np.linalg.svd(rows @ found, full_matrices=False)
+        product = np.zeros_like(found)
+        for rows in blocks():
+            product += rows.T @ (rows @ found)
+        found, _ = np.linalg.qr(product)
+    projected = np.concatenate([np.zeros((0, found.shape[1]), np.float32), *(rows @ found for rows in blocks())])
+    _, _, turned = np.linalg.svd(projected, full_matrices=False)
     return np.ascontiguousarray((found @ turned.T)[:, :count])
 
 
@@ -139,20 +158,23 @@ def _terms(texts: pa.Array) -> pa.Array:
 
 
 def _histograms(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Term counts of the texts, slice by slice."""
-    for _, data, bounds in slices(texts, 1 << 20):
-        row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        classes = _CLASS[data]
-        terms = [((classes[:-2] * 128 + classes[1:-1]) * 128 + classes[2:]) * 2654435761 % 4093] if len(data) > 2 else []
-        rows = [row[:-2]] if len(data) > 2 else []
-        starts, ends, first = word_bounds(data, bounds)
-        words, holder = word_hashes(lower_ascii(data), starts, ends), np.repeat(np.arange(len(bounds) - 1), np.diff(first))
-        repeated = (words[1:] == words[:-1]) & (holder[1:] == holder[:-1])
-        terms.append(np.where(repeated, 4093, 4094))
-        rows.append(holder[1:])
-        terms.append(_SHAPES + (words % np.uint64(_WORDS)).astype(np.int64))
-        rows.append(holder)
-        counts = np.bincount(
-            np.concatenate(rows) * _TERMS + np.concatenate(terms), minlength=(len(bounds) - 1) * _TERMS
-        )
-        yield counts.reshape(-1, _TERMS).astype(np.float32)
+    """Term counts of the texts, some texts at a time."""
+    for begin in range(0, len(texts), _BLOCK_ROWS):
+        for _, data, bounds in slices(texts.slice(begin, _BLOCK_ROWS), 1 << 20):
+            yield _term_counts(data, bounds)
+
+
+def _term_counts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    classes = _CLASS[data]
+    terms = [((classes[:-2] * 128 + classes[1:-1]) * 128 + classes[2:]) * 2654435761 % 4093] if len(data) > 2 else []
+    rows = [row[:-2]] if len(data) > 2 else []
+    starts, ends, first = word_bounds(data, bounds)
+    words, holder = word_hashes(lower_ascii(data), starts, ends), np.repeat(np.arange(len(bounds) - 1), np.diff(first))
+    repeated = (words[1:] == words[:-1]) & (holder[1:] == holder[:-1])
+    terms.append(np.where(repeated, 4093, 4094))
+    rows.append(holder[1:])
+    terms.append(_SHAPES + (words % np.uint64(_WORDS)).astype(np.int64))
+    rows.append(holder)
+    counts = np.bincount(np.concatenate(rows) * _TERMS + np.concatenate(terms), minlength=(len(bounds) - 1) * _TERMS)
+    return counts.reshape(-1, _TERMS).astype(np.float32)
