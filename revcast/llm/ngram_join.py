@@ -4,7 +4,8 @@ Documents are the rows of a sparse matrix, runs of words its columns. The produc
 what two documents have in common. It is computed for blocks of columns, one after the other, and a pair leaves as soon
 as the runs not counted yet could no longer lift it over the threshold that follows from the sizes of both sets.
 
-Only pairs that may reach it at all are begun. Sorted from the commonest run to the rarest, two documents have no more in
+Only pairs that may reach it at all are begun. A document with too many runs of its own in the first block is like no
+other, and leaves before any product. Sorted from the commonest run to the rarest, two documents have no more in
 common than either lists up to the rarest run that both hold. Documents are first multiplied with one document of each
 such run, which joins most groups; after that, only documents still in different groups are multiplied with each other.
 """
@@ -39,8 +40,7 @@ def linked_documents(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
     without an id are never linked, and their ``component_id`` is null.
     """
     folder = workspace(documents.sparkSession, "linked-documents")
-    schema = "doc_id long, n_shingles long, digest binary, " + ", ".join(f"{name} array<long>" for name in _BLOCK_NAMES)
-    sets = documents.select("doc_id", "text").mapInArrow(_incidence, schema)
+    sets = documents.select("doc_id", "text").mapInArrow(*_incidence("doc_id long", 1))
     sets = write_table(sets.withColumn("row", F.monotonically_increasing_id()), f"{folder}/sets")
     comparable = sets.where("doc_id is not null and n_shingles > 0")
     equal = write_table(
@@ -49,7 +49,11 @@ def linked_documents(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
         ),
         f"{folder}/equal",
     )
-    matrix = write_table(sets.drop("doc_id", "digest").join(equal.select("row"), "row"), f"{folder}/matrix")
+    possible = _with_enough_shared(sets.join(equal.select("row"), "row", "left_semi"), percent)
+    texts = documents.select("doc_id", "text").join(possible, "doc_id").select("row", "expected", "text")
+    # Rows may repeat an id with another text, or as they are.
+    matrix = texts.mapInArrow(*_incidence("row long, expected binary", BLOCKS)).where("digest = expected")
+    matrix = write_table(matrix.drop("digest", "expected").dropDuplicates(["row"]), f"{folder}/matrix")
 
     listed = write_table(_listed(matrix, percent, folder), f"{folder}/listed")
     tried = write_table(_products(_with_shortest(listed, percent), matrix, percent, f"{folder}/first"), f"{folder}/first-links")
@@ -72,23 +76,34 @@ def linked_documents(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
     )
 
 
-def _incidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every document's distinct runs, split into blocks by their highest bits."""
-    limits = np.array([block * (1 << 64) // BLOCKS for block in range(1, BLOCKS)], dtype=np.uint64)
-    for batch in batches:
-        sizes, digests, blocks = [], [], [[] for _ in _BLOCK_NAMES]
-        for _, hashes, bounds in shingle_rows(batch.column("text")):
-            for begin, end in zip(bounds, bounds[1:]):
-                runs = np.unique(hashes[begin:end])
-                sizes.append(len(runs))
-                digests.append(xxhash.xxh3_128_digest(runs.tobytes()))
-                for block, part in zip(blocks, np.split(runs.view(np.int64), np.searchsorted(runs, limits))):
-                    block.append(part)
-        columns = [_lists(block) for block in blocks]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), *columns],
-            ["doc_id", "n_shingles", "digest", *_BLOCK_NAMES],
-        )
+def _incidence(keys: str, blocks: int) -> tuple[_Incidence, str]:
+    """A function for ``mapInArrow`` that turns the column ``text`` into the first blocks of its matrix row, and its schema."""
+    names = [key.split()[0] for key in keys.split(", ")]
+    columns = ", ".join(f"{name} array<long>" for name in _BLOCK_NAMES[:blocks])
+    return _Incidence(names, blocks), f"{keys}, n_shingles long, digest binary, {columns}"
+
+
+class _Incidence:
+    """Size and digest of every text's distinct runs, and the runs themselves, split into blocks by their highest bits."""
+
+    def __init__(self, keys: list[str], blocks: int):
+        self.keys, self.blocks = keys, blocks
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        limits = np.array([block * (1 << 64) // BLOCKS for block in range(1, BLOCKS)], dtype=np.uint64)
+        for batch in batches:
+            sizes, digests, blocks = [], [], [[] for _ in range(self.blocks)]
+            for _, hashes, bounds in shingle_rows(batch.column("text")):
+                for begin, end in zip(bounds, bounds[1:]):
+                    runs = np.unique(hashes[begin:end])
+                    sizes.append(len(runs))
+                    digests.append(xxhash.xxh3_128_digest(runs.tobytes()))
+                    for block, part in zip(blocks, np.split(runs.view(np.int64), np.searchsorted(runs, limits))):
+                        block.append(part.copy())
+            columns = [*(batch.column(key) for key in self.keys), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, *map(_lists, blocks)], [*self.keys, "n_shingles", "digest", *_BLOCK_NAMES[: self.blocks]]
+            )
 
 
 def _lists(parts: list[np.ndarray]) -> pa.Array:
@@ -102,6 +117,23 @@ def _enough(common: str | Column, one: str, other: str, percent: int) -> Column:
     return common * (100 + percent) >= (F.col(one) + F.col(other)) * percent
 
 
+def _with_enough_shared(sets: DataFrame, percent: int) -> DataFrame:
+    """``doc_id``, ``row`` and digest, as ``expected``, of the sets that may be like another one by the first block of columns.
+
+    A set alike enough misses at most 100 - ``percent`` per cent of its runs in the other one, so no more than that many
+    of them, in any block, are held by nobody else.
+    """
+    entries = sets.select("row", F.explode(_BLOCK_NAMES[0]).alias("run"))
+    alone = entries.groupBy("run").agg(F.min("row").alias("holder"), F.count("*").alias("holders")).where("holders = 1")
+    missing = alone.groupBy("holder").agg(F.count("*").alias("missing"))
+    return (
+        sets.select("doc_id", "row", "digest", "n_shingles")
+        .join(missing, F.col("row") == F.col("holder"), "left")
+        .where(F.coalesce("missing", F.lit(0)) * 100 <= F.col("n_shingles") * (100 - percent))
+        .select("doc_id", "row", F.col("digest").alias("expected"))
+    )
+
+
 def _listed(matrix: DataFrame, percent: int, folder: str) -> DataFrame:
     """The runs by which a document can meet others: ``row``, ``n``, ``run`` and how many runs it lists up to this one.
 
