@@ -6,8 +6,8 @@ as the runs not counted yet could no longer lift it over the threshold that foll
 
 Only pairs that may reach it at all are begun. A document with too many runs of its own in the first block is like no
 other, and leaves before any product. Sorted from the commonest run to the rarest, two documents have no more in
-common than either lists up to the rarest run that both hold. Documents are first multiplied with one document of each
-such run, which joins most groups; after that, only documents still in different groups are multiplied with each other.
+common than either lists up to the rarest run that both hold. Documents are first multiplied with the most typical one of
+each such run, which joins most groups; after that, only documents still in different groups are multiplied with each other.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def linked_documents(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
     matrix = write_table(matrix.drop("digest", "expected").dropDuplicates(["row"]), f"{folder}/matrix")
 
     listed = write_table(_listed(matrix, percent, folder), f"{folder}/listed")
-    tried = write_table(_products(_with_shortest(listed, percent), matrix, percent, f"{folder}/first"), f"{folder}/first-links")
+    tried = write_table(_products(_with_most_typical(listed, percent), matrix, percent, f"{folder}/first"), f"{folder}/first-links")
     groups = connected_components(tried)
     apart = _between_groups(listed, groups, percent)
     more = _products(apart, matrix, percent, f"{folder}/more")
@@ -135,28 +135,34 @@ def _with_enough_shared(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _listed(matrix: DataFrame, percent: int, folder: str) -> DataFrame:
-    """The runs by which a document can meet others: ``row``, ``n``, ``run`` and how many runs it lists up to this one.
+    """The runs by which a document can meet others: ``row``, ``n``, ``run`` and, as ``listed``, how many it lists up to this one.
 
     A document lists the runs that others hold too, from the commonest to the rarest. Those before ``percent`` per cent of its
-    size are never the rarest in common with a document alike enough.
+    size are never the rarest in common with a document alike enough. ``typical`` is how many documents hold its runs on average.
     """
     entries = matrix.select("row", F.col("n_shingles").alias("n"), F.explode(F.concat(*_BLOCK_NAMES)).alias("run"))
     holders = write_table(entries.groupBy("run").count().where("count > 1"), f"{folder}/holders")
     shared = join_counted(entries, holders, "run").groupBy("row", "n")
     runs = shared.agg(F.collect_list(F.struct("count", "run")).alias("runs"))
     runs = runs.where(F.size("runs") * 100 >= F.col("n") * percent)
-    places = runs.select("row", "n", F.posexplode(F.sort_array("runs", asc=False)).alias("before", "at"))
-    return places.select("row", "n", (F.col("before") + 1).alias("listed"), F.col("at.run").alias("run")).where(
+    typical = _total(F.col("runs.count")) / F.col("n")
+    places = runs.select("row", "n", typical.alias("typical"), F.posexplode(F.sort_array("runs", asc=False)).alias("before", "at"))
+    return places.select("row", "n", "typical", (F.col("before") + 1).alias("listed"), F.col("at.run").alias("run")).where(
         F.col("listed") * 100 >= F.col("n") * percent
     )
 
 
-def _with_shortest(listed: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a document and the shortest one that lists the same run, ``a`` above ``b``."""
-    shortest = listed.groupBy("run").agg(
-        F.min(F.struct("n", "row", "listed")).alias("shortest"), F.count("*").alias("count")
-    ).where("count > 1")
-    met = listed.join(shortest.select("run", "shortest.*").toDF("run", "other_n", "other", "other_listed"), "run")
+def _with_most_typical(listed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a document and the most typical one that lists the same run, ``a`` above ``b``.
+
+    Copies that were each changed in places of their own are more like the common original than like each other, and the
+    copy that is nearest to it holds the commonest runs.
+    """
+    chosen = listed.groupBy("run").agg(
+        F.max(F.struct("typical", "row", "n", "listed")).alias("chosen"), F.count("*").alias("count")
+    )
+    chosen = chosen.where("count > 1").select("run", "chosen.row", "chosen.n", "chosen.listed")
+    met = listed.join(chosen.toDF("run", "other", "other_n", "other_listed"), "run")
     return _pairs(met.where(F.col("row") != F.col("other")), percent)
 
 
