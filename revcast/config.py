@@ -168,6 +168,7 @@ class Scenario:
     forecast_months: int = 27
     # Retention.
     curve_extension_months: int = 24
+    fitted_tails: bool = False
     grace_loss_percent: int = 80
     grace_shift_days: int = 28
     null_expiry_active: bool = False

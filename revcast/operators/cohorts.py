@@ -50,6 +50,14 @@ def cohort_panel(
     active, or always active with ``null_expiry_active`` (open-ended access).
     ``active_users`` is set to 0 from ``mask_from`` on.
     """
+    return panel_of_changes(cohort_changes(subs, horizon, keys, null_expiry_active), horizon, mask_from, keys)
+
+
+def cohort_changes(subs: DataFrame, horizon: dt.date, keys=config.COHORT_KEYS, null_expiry_active: bool = False) -> DataFrame:
+    """By how many users each cohort changes per month: active ones in ``da``, members in ``dn``.
+
+    Changes add up: those of two groups of subscriptions together are the sums of both.
+    """
     keys = list(keys)
     end = lit_date(horizon)
     active_from = F.greatest(F.col("_start_month"), F.col("signup_cohort"))
@@ -70,7 +78,7 @@ def cohort_panel(
             F.lit(0).alias("dn"),
         ),
     )
-    events = (
+    return (
         subs.select(*keys, F.explode(deltas).alias("e"))
         .select(*keys, F.col("e.m").alias("m"), "e.da", "e.dn")
         .filter(F.col("m").isNotNull() & (F.col("m") <= end))
@@ -78,6 +86,12 @@ def cohort_panel(
         .groupBy(*keys, "m")
         .agg(F.sum("da").alias("da"), F.sum("dn").alias("dn"))
     )
+
+
+def panel_of_changes(events: DataFrame, horizon: dt.date, mask_from: dt.date | None, keys=config.COHORT_KEYS) -> DataFrame:
+    """The cohort panel that monthly changes (see :func:`cohort_changes`) add up to."""
+    keys = list(keys)
+    end = lit_date(horizon)
     # Running sums over each cohort's event months; every event month then stands
     # for the months up to the next event (or the horizon), which it expands into.
     ordered = Window.partitionBy(*keys).orderBy("m")
@@ -111,6 +125,40 @@ def cohort_panel(
     )
 
 
+def changed_since(old_subs: DataFrame, new_subs: DataFrame, keys=config.COHORT_KEYS) -> tuple[DataFrame, DataFrame]:
+    """The subscriptions of each snapshot that the other one lacks or shows with another cohort, start or end of access.
+
+    Both come from :func:`base_cohort_rows`. Unchanged subscriptions, nearly all from one month to the next, are in neither.
+    """
+    compared = ["subscription_id", *keys, "_start_month", "_exit_month"]
+    old, new = old_subs.select(*compared), new_subs.select(*compared)
+    both = old.withColumn("_side", F.lit(-1)).unionByName(new.withColumn("_side", F.lit(1)))
+    changed = both.groupBy(*compared).agg(F.sum("_side").alias("_side"))
+    return changed.filter("_side < 0").drop("_side"), changed.filter("_side > 0").drop("_side")
+
+
+def merged_changes(changes: DataFrame, removed: DataFrame, added: DataFrame, keys=config.COHORT_KEYS) -> DataFrame:
+    """Stored monthly changes after some subscriptions' were taken out and others' put in."""
+    taken = removed.withColumn("da", -F.col("da")).withColumn("dn", -F.col("dn"))
+    merged = changes.unionByName(taken).unionByName(added).groupBy(*keys, "m")
+    return merged.agg(F.sum("da").alias("da"), F.sum("dn").alias("dn")).filter("da <> 0 or dn <> 0")
+
+
+def restated_months(old_panel: DataFrame, new_panel: DataFrame, keys=config.COHORT_KEYS) -> DataFrame:
+    """Cohort-months whose users differ between two panels; a panel that lacks one has 0 users there."""
+    counts = ("active_users", "total_cohort_users")
+    sides = [
+        panel.select(
+            *keys, "calendar_month",
+            *[(F.col(c) if side == name else F.lit(0).cast("bigint")).alias(f"{side}_{c}") for c in counts for side in ("old", "new")],
+        )
+        for name, panel in (("old", old_panel), ("new", new_panel))
+    ]
+    values = [f"{side}_{c}" for c in counts for side in ("old", "new")]
+    both = sides[0].unionByName(sides[1]).groupBy(*keys, "calendar_month").agg(*[F.sum(v).alias(v) for v in values])
+    return both.filter(" or ".join(f"old_{c} <> new_{c}" for c in counts))
+
+
 def subscription_month_activity(subs: DataFrame, horizon: dt.date) -> DataFrame:
     """Every subscription paired with each month from its start to ``horizon``, flagged active.
 

@@ -129,6 +129,72 @@ def monthly_refunds(ledger: DataFrame, as_of: dt.date, start: dt.date, end: dt.d
     return refunds.groupBy("geo", "yearmonth").agg(money(F.sum("local_price")).alias("refund_amount"))
 
 
+def match_refunds(ledger: DataFrame) -> DataFrame:
+    """The payments that each refund cancels, latest first, one row per refund and payment.
+
+    Payments of a subscription and currency pile up by date; a refund takes its amount off the top of the pile. Each payment
+    is kept with the heights between which it lies, so what a refund takes of it follows from the pile's new height.
+    What finds no payment is given with a null payment. Amounts are positive.
+
+    Only subscriptions with a refund are gathered, each one's entries of a currency into one row.
+    """
+    cents = (F.abs("local_price") * 100).cast("bigint")
+    payment = (F.col("tax_type") == "payment") & (F.col("local_price") > 0)
+    refund = (F.col("tax_type") == "refund") & (F.col("local_price") < 0)
+    keys = ["subscription_id", "currency"]
+    refunded = ledger.filter((F.col("transaction_status") == "completed") & refund).select(*keys).distinct()
+    entries = ledger.filter((F.col("transaction_status") == "completed") & (payment | refund)).join(refunded, keys, "left_semi")
+    # A set: repeated entries count once. Sorted by date, payments before refunds, small amounts first.
+    entry = F.struct("date", refund.alias("refund"), cents.alias("cents"))
+    gathered = entries.groupBy(*keys).agg(F.sort_array(F.collect_set(entry)).alias("entries"))
+    none = F.struct(
+        F.array().cast("array<struct<date:timestamp,cents:bigint,low:bigint,high:bigint>>").alias("pile"),
+        F.array().cast(
+            "array<struct<refund_date:timestamp,refund:bigint,payment_date:timestamp,payment:bigint,cancelled:bigint>>"
+        ).alias("matches"),
+    )
+
+    def next_entry(state, entry):
+        pile = state["pile"]
+        height = F.coalesce(F.get(pile, F.size(pile) - 1)["high"], F.lit(0).cast("bigint"))
+        left = F.greatest(height - entry["cents"], F.lit(0).cast("bigint"))
+        paid = F.struct(
+            entry["date"].alias("date"), entry["cents"].alias("cents"), height.alias("low"),
+            (height + entry["cents"]).alias("high"),
+        )
+        kept = F.transform(
+            F.filter(pile, lambda p: p["low"] < left),
+            lambda p: F.struct(p["date"], p["cents"], p["low"], F.least(p["high"], left).alias("high")),
+        )
+        cancelled = F.transform(
+            F.filter(pile, lambda p: p["high"] > left),
+            lambda p: F.struct(
+                entry["date"].alias("refund_date"), entry["cents"].alias("refund"), p["date"].alias("payment_date"),
+                p["cents"].alias("payment"), (p["high"] - F.greatest(p["low"], left)).alias("cancelled"),
+            ),
+        )
+        unmatched = F.struct(
+            entry["date"].alias("refund_date"), entry["cents"].alias("refund"),
+            F.lit(None).cast("timestamp").alias("payment_date"), F.lit(None).cast("bigint").alias("payment"),
+            (entry["cents"] - height).alias("cancelled"),
+        )
+        return F.struct(
+            F.when(entry["refund"], kept).otherwise(F.concat(pile, F.array(paid))).alias("pile"),
+            F.when(~entry["refund"], state["matches"])
+            .when(entry["cents"] > height, F.concat(state["matches"], cancelled, F.array(unmatched)))
+            .otherwise(F.concat(state["matches"], cancelled)).alias("matches"),
+        )
+
+    def amount(name: str):
+        return (F.col(f"m.{name}").cast("decimal(20,0)") / 100).cast("decimal(18,2)")
+
+    matched = gathered.select(*keys, F.explode(F.aggregate("entries", none, next_entry)["matches"]).alias("m"))
+    return matched.select(
+        *keys, "m.refund_date", amount("refund").alias("refund_amount"), "m.payment_date",
+        amount("payment").alias("payment_amount"), amount("cancelled").alias("cancelled"),
+    )
+
+
 def ledger_tenure(ledger: DataFrame) -> DataFrame:
     """Both tenure definitions of every entry at its own date."""
     return ledger.select(

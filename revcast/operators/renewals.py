@@ -74,6 +74,58 @@ def expected_renewals(counts: DataFrame, curves: DataFrame) -> DataFrame:
     )
 
 
+def last_payments(ledger: DataFrame) -> DataFrame:
+    """Per subscription: the day of its last payment, and amount and currency of the last one made after any trial.
+
+    At the same instant the highest amount counts, then the first currency by alphabet. Every task sums up its own part of
+    the ledger first, so a subscription or account with many payments is as quick as any other.
+    """
+    payments = ledger.filter((F.col("transaction_status") == "completed") & (F.col("tax_type") == "payment"))
+    tenured = flash_tenure("subscription_trial_end_date", "date", "trial_cadence") == "tenured"
+    newest_first = F.struct(
+        (-F.unix_micros("date")).alias("at"), (-F.col("local_price")).alias("price"), F.col("currency")
+    )
+    return payments.groupBy("subscription_id").agg(
+        F.max(utc_date("date")).alias("last_paid"), F.min(F.when(tenured, newest_first)).alias("_newest")
+    ).select(
+        "subscription_id", "last_paid", (-F.col("_newest.price")).cast("decimal(18,2)").alias("paid_amount"),
+        F.col("_newest.currency").alias("paid_currency"),
+    )
+
+
+def renewals_on_schedule(due: DataFrame, ledger: DataFrame, curves: DataFrame, rates: DataFrame, as_of: dt.date) -> DataFrame:
+    """Each subscription due this month with the revenue that its renewal is expected to add to this month's schedule.
+
+    A renewal is expected at the amount last paid, so that an offer counts at its own price; without a payment after
+    the trial, at the plan's price in the geo's currency. One that is ``booked`` (paid on or after its billing day) adds
+    nothing more. ``rates`` are monthly GBP rates. Plans whose cadence has no number of months have no expectation.
+    """
+    month = as_of.replace(day=1)
+    this_month = F.coalesce(month_start("next_billing_date") == lit_date(month), F.lit(False))
+    billed = due.withColumn(
+        "billing_date", F.when(this_month, F.col("next_billing_date")).otherwise(lit_date(as_of))
+    ).withColumn("trial_duration_months", lookup(config.RENEWAL_TRIAL_MONTHS, "trial_duration"))
+    step = curves.select("package_type", "trial_duration_months", "term_cadence", "month_index", "piecewise_retention_rate")
+    curve_keys = ["package_type", "trial_duration_months", "term_cadence", "month_index"]
+    matched = join_on(billed, step, curve_keys, "left", null_safe=False).join(last_payments(ledger), "subscription_id", "left")
+    paid = F.col("paid_amount").isNotNull()
+    priced = matched.select(
+        "subscription_id", "geo", "customer_type", "package_type", "month_index", "billing_date",
+        F.coalesce(F.col("last_paid") >= F.col("billing_date"), F.lit(False)).alias("booked"),
+        F.when(paid, F.col("paid_currency")).otherwise(currency_for("geo")).alias("currency"),
+        F.when(paid, F.col("paid_amount")).otherwise(price_value("term_price")).alias("amount"),
+        flash_cadence_months("term_cadence").alias("months"),
+        F.coalesce("piecewise_retention_rate", F.lit(1.0)).alias("renewal_rate"),
+    )
+    expected = F.col("renewal_rate") * F.col("amount").cast("double") / F.col("months")
+    priced = priced.withColumn("expected_revenue", F.when(F.col("booked"), F.lit(0.0)).otherwise(expected)).withColumn(
+        "_month", lit_date(month)
+    )
+    return fx.convert_currency(priced, rates, "_month", "currency", "expected_revenue", "expected_gbp").select(
+        *priced.drop("_month").columns, "expected_gbp"
+    )
+
+
 def expected_renewals_by_ratio(due: DataFrame, curves: DataFrame) -> DataFrame:
     """Due users per geo, cadence, term type, age and billing month times S(m+1) / S(m), to 2 places.
 

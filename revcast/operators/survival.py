@@ -67,6 +67,48 @@ def kaplan_meier(
     )
 
 
+def _tail(rates, seen, month):
+    """Survival at ``month`` when a curve known up to month ``seen`` keeps losing at the mean rate of its later half."""
+    begin = seen - F.floor(seen / 2)
+    last = F.element_at(rates, seen)
+    kept = safe_divide(last, F.element_at(rates, begin.cast("int")))
+    fitted = last * F.pow(kept, (month - seen) / (seen - begin))
+    return F.when(begin < seen, F.coalesce(fitted, last)).otherwise(last)
+
+
+def _whole_curves(curves: DataFrame, keys, extension_months: int) -> DataFrame:
+    """One row per curve: its rates by month and the longest duration observed."""
+    return curves.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("month_index", "retention_curve_rate"))).alias("_rates"),
+        (F.max("month_index") - extension_months).alias("_last"),
+    )
+
+
+def fit_tails(curves: DataFrame, keys=config.CURVE_KEYS, extension_months: int = 24) -> DataFrame:
+    """Curves of :func:`kaplan_meier` that keep falling after their longest duration instead of staying flat."""
+    month = F.col("month_index")
+    rate = F.when(month <= F.col("_last"), F.element_at("_rates", month)).otherwise(_tail(F.col("_rates"), F.col("_last"), month))
+    months = _whole_curves(curves, keys, extension_months).select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("_last") + extension_months)).alias("month_index")
+    )
+    return step_retention(months.select(*keys, "month_index", rate.alias("retention_curve_rate")), keys)
+
+
+def tail_backtest(curves: DataFrame, keys=config.CURVE_KEYS, extension_months: int = 24, least_months: int = 6) -> DataFrame:
+    """The later half of every curve beside what a flat and a fitted tail expect from its earlier half.
+
+    Curves observed for less than ``least_months`` months are left out.
+    """
+    seen = F.floor(F.col("_last") / 2).cast("int")
+    whole = _whole_curves(curves, keys, extension_months).filter(F.col("_last") >= least_months).withColumn("_seen", seen)
+    months = whole.select("*", F.explode(F.sequence(F.col("_seen") + 1, "_last")).alias("month_index"))
+    return months.select(
+        *keys, "month_index", F.element_at("_rates", F.col("month_index")).alias("actual"),
+        F.element_at("_rates", F.col("_seen")).alias("flat"),
+        _tail(F.col("_rates"), F.col("_seen"), F.col("month_index")).alias("fitted"),
+    )
+
+
 def step_retention(curves: DataFrame, keys=config.CURVE_KEYS, rate: str = "retention_curve_rate") -> DataFrame:
     """Adds ``piecewise_retention_rate`` = S(m) / S(m-1) to a curve table that lacks it."""
     w = Window.partitionBy(*keys).orderBy("month_index")

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from revcast import config
 from revcast.functions.dates import lit_date
 from revcast.functions.numeric import safe_divide
-from revcast.operators import acquisition, cohorts, revenue
+from revcast.operators import acquisition, cohorts, history, ledger, revenue, survival
 from revcast.operators.joins import join_on
 from revcast.plans.budget import Budget
 from revcast.plans.flash import Flash
-from revcast.sources.tables import open_tables, write_table
+from revcast.sources.tables import open_tables, path_exists, workspace, write_table
 
 
 def deferred_revenue_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +56,80 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def refund_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """The payments that each refund cancels, so that refunded months and offers can be told from kept ones."""
+    return ledger.match_refunds(open_tables(spark, folder).ledger)
+
+
+def subscription_history(spark: SparkSession, folder: str) -> DataFrame:
+    """States of every subscription with validity dates, and the payments and refunds made in each."""
+    tables = open_tables(spark, folder)
+    return history.subscription_history(tables.snapshots, tables.ledger)
+
+
+def retention_tail_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a fitted curve tail foretells months held back, beside a flat one; curves with fitted tails are written.
+
+    The budget projects with those curves under ``Scenario(fitted_tails=True)``.
+    """
+    b = Budget(spark, folder, dataclasses.replace(config.DEFAULT, name="tails"))
+    curves = b.curves(write=True)
+    write_table(
+        survival.fit_tails(curves, config.CURVE_KEYS, b.s.curve_extension_months), f"{b.workspace}/curves_with_fitted_tails"
+    )
+    return survival.tail_backtest(curves, config.CURVE_KEYS, b.s.curve_extension_months)
+
+
+class CohortStore:
+    """The cohort panel kept from month to month as changes per cohort, a table per snapshot that it has been brought up to."""
+
+    def __init__(self, spark: SparkSession, folder: str, path: str, scenario: config.Scenario = config.DEFAULT):
+        self.spark, self.folder, self.path, self.s = spark, folder, path, scenario
+
+    def _subscriptions(self, run_date: dt.date) -> DataFrame:
+        return Budget(self.spark, self.folder, dataclasses.replace(self.s, run_date=run_date)).base_subscriptions()
+
+    def _changes(self, subs: DataFrame) -> DataFrame:
+        return cohorts.cohort_changes(subs, self.s.horizon, null_expiry_active=self.s.null_expiry_active)
+
+    def _table(self, run_date: dt.date) -> str:
+        return f"{self.path}/run_date={run_date}"
+
+    def _stored(self, run_date: dt.date) -> bool:
+        # The marker of a finished write; without it the table is written again.
+        return path_exists(self.spark, f"{self._table(run_date)}/_SUCCESS")
+
+    def build(self, run_date: dt.date) -> DataFrame:
+        """Stores the panel of one snapshot from all of its subscriptions."""
+        return write_table(self._changes(self._subscriptions(run_date)), self._table(run_date))
+
+    def update(self, since: dt.date, run_date: dt.date) -> DataFrame:
+        """Brings the panel stored for ``since`` up to ``run_date`` by the subscriptions that changed.
+
+        A panel that is stored for ``run_date`` already stays as it is, so repeating an update changes nothing.
+        """
+        if not self._stored(run_date):
+            removed, added = cohorts.changed_since(self._subscriptions(since), self._subscriptions(run_date))
+            stored = self.spark.read.parquet(self._table(since))
+            write_table(cohorts.merged_changes(stored, self._changes(removed), self._changes(added)), self._table(run_date))
+        return self.spark.read.parquet(self._table(run_date))
+
+    def panel(self, run_date: dt.date) -> DataFrame:
+        changes = self.spark.read.parquet(self._table(run_date))
+        return cohorts.panel_of_changes(changes, self.s.horizon, self.s.mask_actuals_from)
+
+
+PREVIOUS_RUN = dt.date(2025, 9, 17)
+
+
+def cohort_panel_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The cohort-months that the latest snapshot restates; the stored panel is brought up to it from last month's."""
+    store = CohortStore(spark, folder, workspace(spark, "cohort-store"))
+    store.build(PREVIOUS_RUN)
+    store.update(PREVIOUS_RUN, store.s.run_date)
+    return cohorts.restated_months(store.panel(PREVIOUS_RUN), store.panel(store.s.run_date))
+
+
 def plan_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     """GBP that one new subscriber of each plan brings until the horizon, and the months they are expected to stay."""
     b = Budget(spark, folder)

@@ -86,13 +86,15 @@ class Budget:
 
     # -- curves -----------------------------------------------------------
     def curves(self, write: bool = False) -> DataFrame:
-        return self._stage(
-            "retention_curves",
-            lambda: survival.kaplan_meier(
+        def build():
+            fitted = survival.kaplan_meier(
                 self.survival_observations(), config.CURVE_KEYS, self.s.curve_extension_months
-            ),
-            always_write=write,
-        )
+            )
+            if self.s.fitted_tails:
+                return survival.fit_tails(fitted, config.CURVE_KEYS, self.s.curve_extension_months)
+            return fitted
+
+        return self._stage("retention_curves", build, always_write=write)
 
     # -- cohort base ------------------------------------------------------
     def base_subscriptions(self) -> DataFrame:
@@ -280,7 +282,8 @@ class Budget:
         return self._stage(
             "kpi_facts",
             lambda: kpis.forecast_facts(
-                kpis.cohort_kpis(self.cohort_revenue_forecast(), self.s.first_forecast_month)
+                kpis.cohort_kpis(self.cohort_revenue_forecast(), self.s.first_forecast_month,
+                                 require_trial=self.s.conversions_require_trial)
             ),
         )
 
@@ -550,9 +553,11 @@ SHARED_STAGES = (
     "subscriptions", "cohort_panel", "fx_daily", "signup_forecast", "offer_count_forecast", "monthly_refunds",
 )
 # Settings that none of the shared stages reads.
-UNSHARED_SETTINGS = frozenset(
-    ("name", "curve_extension_months", "use_uplift", "zeroed_plan", "traffic_table", "uplift_table")
-)
+UNSHARED_SETTINGS = frozenset((
+    "name", "curve_extension_months", "fitted_tails", "use_uplift", "zeroed_plan", "traffic_table", "uplift_table",
+    "conversions_require_trial",
+))
+CURVE_SETTINGS = frozenset(("curve_extension_months", "fitted_tails"))
 
 
 def monthly_summary(b: Budget) -> DataFrame:
@@ -588,9 +593,10 @@ def publish_reports(b: Budget, target: str | None = None) -> DataFrame:
     from revcast.sources import export
 
     target = target or f"{b.workspace}/reports"
-    kpi = kpis.cohort_kpis(b.cohort_revenue_forecast(), b.s.first_forecast_month)
+    kpi = kpis.cohort_kpis(b.cohort_revenue_forecast(), b.s.first_forecast_month,
+                           require_trial=b.s.conversions_require_trial)
     views = {
-        "standard": export.report_view("standard", b.fact_table(), b.s.first_forecast_month),
+        "standard": export.report_view("standard", kpi, b.s.first_forecast_month),
         "base": export.report_view("base", kpi, b.s.first_forecast_month),
         "offers": b.offer_revenue(),
         "refunds": b.refund_outlook(),
@@ -657,6 +663,8 @@ def run_scenarios(spark: SparkSession, folder: str, scenarios=None) -> DataFrame
         if changed <= UNSHARED_SETTINGS:
             for name in SHARED_STAGES:
                 b._cache.setdefault(name, base._cache[name])
+            if not changed & CURVE_SETTINGS:
+                b._cache.setdefault("retention_curves", base._cache["retention_curves"])
         runs.append(b)
 
     def summarise(b: Budget) -> DataFrame:

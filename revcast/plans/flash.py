@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revcast import config
 from revcast.functions.dates import lit_date, utc_date
-from revcast.functions.labels import classify_customer, currency_for, flash_cadence_months, price_value
+from revcast.functions.labels import classify_customer
 from revcast.operators import fx, ledger, renewals, revenue, subscriptions, survival
 from revcast.plans.budget import Budget
 from revcast.plans.runner import run_concurrently
@@ -73,6 +73,12 @@ class Flash:
             always_write=write,
         )
 
+    def renewals_on_schedule(self) -> DataFrame:
+        month = self.budget.month_rates().filter(F.col("Date") == lit_date(self.s.flash_month))
+        return renewals.renewals_on_schedule(
+            self.renewals_due(), self.tables.ledger, self.budget.curves(), month, self.s.load_date
+        )
+
     def daily_acquisition(self) -> DataFrame:
         return renewals.daily_acquisition(self.budget.signup_forecast())
 
@@ -111,7 +117,7 @@ class Flash:
         """This month's booked, run-rate and renewal revenue per geo, currency and customer type, local and GBP.
 
         Booked is what the schedule recognises this month. The run rate extends new payments, refunds and single
-        donations to the month's end. Renewals due after the latest ledger day count at their monthly price. All
+        donations to the month's end. Renewals due after the latest ledger day count at the amount last paid. All
         three are recognised revenue, so an annual payment adds a twelfth.
         """
         keys = ["geo", "currency", "customer_type", "is_donation"]
@@ -121,10 +127,9 @@ class Flash:
             F.sum("amortised_revenue").alias("booked_revenue")
         )
         latest = self.completed().select(F.max(utc_date("date"))).scalar()
-        monthly = price_value("term_price").cast("double") / flash_cadence_months("term_cadence").cast("double")
-        later = self.renewal_outlook().filter(F.coalesce(F.col("next_billing_date") > latest, F.lit(False)))
-        renewal = later.groupBy("geo", currency_for("geo").alias("currency"), "customer_type", donation).agg(
-            F.sum(F.col("renewed_subs") * monthly).alias("renewal_revenue")
+        later = self.renewals_on_schedule().filter(F.col("billing_date") > latest)
+        renewal = later.groupBy("geo", "currency", "customer_type", donation).agg(
+            F.sum("expected_revenue").alias("renewal_revenue")
         )
         parts = booked.unionByName(renewals.run_rate_revenue(self.tables.ledger), allowMissingColumns=True).unionByName(
             renewal, allowMissingColumns=True
@@ -217,6 +222,11 @@ def renewal_outlook(spark: SparkSession, folder: str) -> DataFrame:
     return Flash(spark, folder).renewal_outlook(write=True)
 
 
+def renewals_on_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscriptions due this month at the amount that each last paid, with what the renewal adds to this month's revenue."""
+    return Flash(spark, folder).renewals_on_schedule()
+
+
 def customer_class(spark: SparkSession, folder: str) -> DataFrame:
     """Customer class of each current subscription from its package name, and whether it agrees."""
     details = open_tables(spark, folder).details

@@ -46,27 +46,28 @@ def write_report(df: DataFrame, path: str, fmt: str = "csv", single_file: bool =
 
 
 STANDARD_COLUMNS = (
-    "package_type", "trial_duration_months", "trial_price_value", "term_price_value", "payment_currency", "geo",
-    "signup_cohort", "calendar_month", "month_index", "is_trialist", "term_cadence", "term_cadence_months", "term_price",
-    "trial_price", "trial_duration", "active_users",
-    "predicted_active_users", "predicted_amortised_revenue", "converted_predicted_amortised_revenue",
+    "package_type", "term_cadence", "trial_price", "term_price", "geo", "signup_cohort", "trial_duration", "calendar_month",
+    "month_index", "predicted_active_users", "predicted_amortised_revenue", "converted_predicted_amortised_revenue",
 )
+BASE_COLUMNS = (*STANDARD_COLUMNS, "payment_currency", "is_trialist", "active_users", "acquisition")
 
 
 def report_view(name: str, df: DataFrame, from_month: dt.date) -> DataFrame:
-    """Column set and date filter of one published view."""
-    since = lit_date(from_month)
+    """Column set and date filter of one published view; a table that lacks one of the columns is an error.
+
+    The standard and base views are taken from forecast cohort rows, which carry the plan's labels.
+    """
+    recent = F.col("calendar_month") >= lit_date(from_month)
     if name == "standard":
-        return df.filter(F.col("calendar_month") >= since).select(*[c for c in STANDARD_COLUMNS if c in df.columns])
+        return df.filter(recent).select(*STANDARD_COLUMNS)
     if name == "base":
-        cols = [c for c in STANDARD_COLUMNS if c in df.columns] + ["acquisition"]
-        return df.filter(F.col("calendar_month") >= since).select(*cols)
+        return df.filter(recent).select(*BASE_COLUMNS)
     if name == "acquisition":
-        return df.filter((F.col("calendar_month") >= since) & (F.col("acquisition") > 0)).select(
+        return df.filter(recent & (F.col("acquisition") > 0)).select(
             "package_type", "geo", "signup_cohort", "calendar_month", "acquisition"
         )
     if name == "churn":
-        return df.filter(F.col("calendar_month") >= since)
+        return df.filter(recent)
     if name in ("offers", "refunds"):
         return df
     raise ValueError(f"unknown report view: {name}")
