@@ -12,6 +12,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revcast.llm.joins import free_names
+
 SALTS = 16
 
 _ID_SPAN = Decimal(1 << 64)
@@ -65,7 +67,7 @@ def exact_copies(documents: DataFrame, salts: int = SALTS) -> DataFrame:
 def without_exact_copies(documents: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns; of rows that repeat an id and text, one stays."""
     identity = F.coalesce("doc_id", F.lit((1 << 63) - 1))
-    keys = ["_identity", "_content"]
+    keys = free_names(documents, "identity", "content")
     dropped = exact_copies(documents).where("not kept").select(identity.alias(keys[0]), F.col("text_sha256").alias(keys[1]))
     texts = documents.withColumns({keys[0]: identity, keys[1]: F.sha2(normalised(), 256)})
     return texts.join(dropped.distinct(), keys, "left_anti").dropDuplicates(keys).select(*documents.columns)

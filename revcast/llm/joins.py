@@ -1,4 +1,4 @@
-"""Joins whose keys may hold a large part of all rows."""
+"""Joins whose keys may hold a large part of all rows, and names for columns that a join adds for a while."""
 
 from __future__ import annotations
 
@@ -20,3 +20,14 @@ def join_counted(rows: DataFrame, counted: DataFrame, key: str, count: str = "co
     few = F.broadcast(counted.where(frequent))
     others = rows.join(few.select(key), key, "left_anti").join(counted.where(~frequent), key)
     return rows.join(few, key).unionByName(others)
+
+
+def free_names(table: DataFrame, *names: str) -> list[str]:
+    """The names, each with underscores added until no column of ``table`` has it."""
+    taken = {column.lower() for column in table.columns}
+    free = []
+    for name in names:
+        while name in taken:
+            name += "_"
+        free.append(name)
+    return free

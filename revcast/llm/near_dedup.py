@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revcast.llm.components import connected_components
+from revcast.llm.joins import free_names
 from revcast.llm.text import alike, minwise, shingle_rows
 from revcast.sources.tables import workspace, write_table
 
@@ -269,5 +270,6 @@ def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def without_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """The documents that stay, one of each group, with all their columns."""
-    dropped = near_duplicates(documents, **options).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return documents.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    (name,) = free_names(documents, "dropped_id")
+    dropped = near_duplicates(documents, **options).where("not kept").select(F.col("doc_id").alias(name)).distinct()
+    return documents.join(dropped, F.col("doc_id") == F.col(name), "left_anti")

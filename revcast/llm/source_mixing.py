@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revcast.llm.joins import free_names
 from revcast.llm.text import slices, word_bounds
 from revcast.sources.tables import workspace, write_table
 
 BLOCK_WORDS = 64
+LEAST_BLOCKS = 64
 SHARD_SLOTS = 1 << 16
 SEED = 20
 
@@ -30,13 +32,18 @@ _STRETCHES = 4096
 
 @dataclasses.dataclass(frozen=True)
 class Source:
-    """One source of the mix: its size, its target and its number of slots, all but the last in words."""
+    """One source of the mix: its size, its target and the length of its blocks, all in words, and its number of slots."""
 
     name: str | None
     size: int
     target: float
+    block_words: int
     slots: int
 
+    @property
+    def blocks(self) -> int:
+        return -(-self.size // self.block_words)
+
 
 def source_targets(
     sizes: dict[str | None, int], weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0
@@ -84,24 +91,27 @@ def mix_sources(
     )
     sizes = {row["source"]: row["size"] for row in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = source_targets(sizes, weights, share, most)
-    sources = [
-        Source(name, size, targets[name], min(round(targets[name] / block_words), most * -(-size // block_words)))
-        for name, size in sizes.items()
-    ]
+    sources = []
+    for name, size in sizes.items():
+        # A small source is cut into shorter blocks, so that whole blocks come near its target too.
+        length = min(block_words, max(1, size // LEAST_BLOCKS))
+        slots = min(round(targets[name] / length), most * -(-size // length))
+        sources.append(Source(name, size, targets[name], length, slots))
     totals = spark.createDataFrame(
-        [(number, *dataclasses.astuple(source)[:3]) for number, source in enumerate(sources)],
-        "number int, name string, source_size long, target double",
+        [(number, *dataclasses.astuple(source)[:4]) for number, source in enumerate(sources)],
+        "number int, name string, source_size long, target double, block_words long",
     )
     placed = write_table(_placed(sized, totals), f"{folder}/places")
 
-    first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
+    length = F.col("block_words")
+    first, last = F.floor(F.col("start") / length), F.floor((F.col("start") + F.col("size") - 1) / length)
     pieces = (
         placed.where("size > 0")
-        .select("number", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
-        .withColumn("from", F.greatest(F.lit(0), F.col("block") * block_words - F.col("start")))
-        .withColumn("to", F.least("size", (F.col("block") + 1) * block_words - F.col("start")))
+        .select("number", "start", "size", "block_words", F.explode(F.sequence(first, last)).alias("block"))
+        .withColumn("from", F.greatest(F.lit(0), F.col("block") * length - F.col("start")))
+        .withColumn("to", F.least("size", (F.col("block") + 1) * length - F.col("start")))
     )
-    times = _slots(spark, sources, block_words, seed).groupBy("number", "block").agg(F.count("*").alias("times"))
+    times = _slots(spark, sources, seed).groupBy("number", "block").agg(F.count("*").alias("times"))
     parts = pieces.join(times, ["number", "block"]).groupBy("number", "start").agg(
         F.sum(F.col("times") * (F.col("to") - F.col("from"))).alias("taken"),
         F.array_sort(
@@ -137,11 +147,11 @@ def _placed(sized: DataFrame, totals: DataFrame) -> DataFrame:
     inside = Window.partitionBy("number", "stretch").orderBy("doc_id", "version", "size")
     running = F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     return rows.withColumn("running", running).join(stretches, ["number", "stretch"]).select(
-        "doc_id", "version", "number", "size", "source_size", "target", (F.col("base") + F.col("running")).alias("start")
+        "doc_id", "version", "number", "size", "source_size", "target", "block_words", (F.col("base") + F.col("running")).alias("start")
     )
 
 
-def _slots(spark, sources: list[Source], block_words: int, seed: int) -> DataFrame:
+def _slots(spark, sources: list[Source], seed: int) -> DataFrame:
     """``number`` of the source and ``block`` for every slot of the mix.
 
     A draw past a source's number of slots is cut, and what a source still lacks after the last draw fills a closing
@@ -156,7 +166,7 @@ def _slots(spark, sources: list[Source], block_words: int, seed: int) -> DataFra
     running = Window.partitionBy("number").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
     ends = draws.withColumn("end", F.sum("drawn").over(running)).withColumn("begin", F.col("end") - F.col("drawn"))
     quota = spark.createDataFrame(
-        [(n, s.slots, -(-s.size // block_words)) for n, s in enumerate(sources)], "number int, slots long, blocks long"
+        [(n, s.slots, s.blocks) for n, s in enumerate(sources)], "number int, slots long, blocks long"
     )
     closing = F.when(F.col("shard") == shards - 1, F.col("slots")).otherwise(F.least("end", "slots"))
     spans = ends.join(quota, "number").select("shard", "number", "blocks", "begin", closing.alias("end"))
@@ -216,26 +226,28 @@ def permuted(numbers: np.ndarray, size: int, seed: int) -> np.ndarray:
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The documents of which the mix takes something, with all their columns.
 
-    ``text`` holds the words taken, each part as often as it is taken, and ``n_chars`` its length where there is such
-    a column. Rows that repeat an id and text all get the parts of the same one of them.
+    ``text`` holds the words taken with the white space after them, each part as often as it is taken, and ``n_chars`` its
+    length where there is such a column. Rows that repeat an id and text all get the parts of the same one of them.
     """
-    identity = [F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("_identity"), F.xxhash64("text").alias("_version")]
-    parts = (
+    identity, version, parts = free_names(documents, "identity", "version", "parts")
+    keys = {identity: F.coalesce("doc_id", F.lit((1 << 63) - 1)), version: F.xxhash64("text")}
+    taken_parts = (
         mix_sources(documents, **options)
         .where("taken > 0")
-        .groupBy(identity[0], F.col("version").alias("_version"))
-        .agg(F.min("parts").alias("_parts"))
+        .groupBy(keys[identity].alias(identity), F.col("version").alias(version))
+        .agg(F.min("parts").alias(parts))
     )
-    words = F.array_remove(F.split("text", "[\\x20\\x09-\\x0D]+"), "")
+    # The last word of a text is followed by a line break, as it may be taken again.
+    words = F.regexp_extract_all(F.concat("text", F.lit("\n")), F.lit("[^\\x20\\x09-\\x0D]+[\\x20\\x09-\\x0D]+"), F.lit(0))
 
     def taken(found):  # a lambda's variable, so that a text is split once and not for each of its parts
         def repeated(part):
             start, count, times = (part[name].cast("int") for name in ("from", "words", "times"))
             return F.flatten(F.array_repeat(F.slice(found, start + 1, count), times))
 
-        return F.array_join(F.flatten(F.transform("_parts", repeated)), " ")
+        return F.array_join(F.flatten(F.transform(parts, repeated)), "")
 
-    text = F.get(F.transform(F.array(words), taken), F.lit(0))
-    joined = documents.select("*", *identity).join(parts, ["_identity", "_version"])
+    text = F.rtrim(F.get(F.transform(F.array(words), taken), F.lit(0)), F.lit(" \t\n\x0b\x0c\r"))
+    joined = documents.withColumns(keys).join(taken_parts, [identity, version])
     out = joined.withColumn("text", text).select(*documents.columns)
     return out.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in documents.columns else out
