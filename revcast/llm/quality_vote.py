@@ -26,6 +26,7 @@ _SHAPES = 4096
 _WORDS = 8192
 _TERMS = _SHAPES + _WORDS
 _BLOCK_ROWS = 256
+_SLICE_BYTES = 1 << 18
 
 # Letters and digits fall into classes; every other ASCII character is a class of its own.
 _CLASS = np.arange(256, dtype=np.int64)
@@ -160,7 +161,7 @@ def _terms(texts: pa.Array) -> pa.Array:
 def _histograms(texts: pa.Array) -> Iterator[np.ndarray]:
     """Term counts of the texts, some texts at a time."""
     for begin in range(0, len(texts), _BLOCK_ROWS):
-        for _, data, bounds in slices(texts.slice(begin, _BLOCK_ROWS), 1 << 20):
+        for _, data, bounds in slices(texts.slice(begin, _BLOCK_ROWS), _SLICE_BYTES):
             yield _term_counts(data, bounds)
 
 

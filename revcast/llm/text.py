@@ -23,6 +23,7 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
+_POWERS_STEP = 1 << 18
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -67,7 +68,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def _powers_of(base: int, count: int) -> np.ndarray:
     known = _powers.get(base)
     if known is None or len(known) < count:
-        factors = np.full(max(count, SLICE_BYTES * 2), base, dtype=np.uint64)
+        factors = np.full(-(-count // _POWERS_STEP) * _POWERS_STEP, base, dtype=np.uint64)
         factors[0] = 1
         known = _powers[base] = np.cumprod(factors, dtype=np.uint64)
     return known[:count]
