@@ -60,6 +60,46 @@ def forecast_signups(
     )
 
 
+def forecast_seasonal_signups(
+    month_zero: DataFrame,
+    keys=config.PLAN_KEYS,
+    weights=config.SIGNUP_WEIGHTS,
+    last_history: dt.date = config.DEFAULT.cutoff,
+    horizon: int = 27,
+) -> DataFrame:
+    """New users per plan as in ``forecast_signups``, mixed with the value of a year before as far as that has proved useful.
+
+    Each plan tries season weights of 0, 0.1, ..., 1 on its last twelve months and keeps the one with the least error
+    (the smallest of equal ones), so it is never worse there than without a season. Plans with less than two years
+    of history have no season and a null ``backtest_error``.
+
+    A plan's history is one row with a value per calendar month; all trials run inside that row.
+    """
+    keys = list(keys)
+    last = lit_date(last_history)
+    per_month = month_zero.filter(F.col("signup_cohort") <= last).groupBy(*keys, "signup_cohort").agg(
+        F.sum("total_cohort_users").alias("n")
+    )
+    known = per_month.groupBy(*keys).agg(
+        F.min("signup_cohort").alias("_first"), F.map_from_entries(F.collect_list(F.struct("signup_cohort", "n"))).alias("_known")
+    )
+    history = F.transform(month_spine(F.col("_first"), last), lambda m: F.coalesce(F.col("_known")[m], F.lit(0).cast("bigint")))
+    tried = known.withColumn("_hist", history).select(*keys, "_hist", timeseries.best_season("_hist", weights).alias("_best"))
+    folded = tried.withColumn("_season", F.coalesce("_best.season", F.lit(0))).withColumn(
+        "_all",
+        timeseries.fold_forecast("_hist", horizon, lambda acc: timeseries.seasonal_rounded_next(acc, weights, "_season")),
+    )
+    return folded.select(
+        *keys, "_season", "_best", F.posexplode(F.slice("_all", F.size("_hist") + 1, horizon)).alias("_i", "new_users")
+    ).select(
+        *keys,
+        F.add_months(last, F.col("_i") + 1).alias("signup_cohort"),
+        (F.col("_season") / timeseries.SEASON_STEPS).alias("season_weight"),
+        F.col("_best.error").alias("backtest_error"),
+        F.col("new_users").cast("bigint").alias("new_users"),
+    )
+
+
 def forecast_offers(
     counts: DataFrame,
     keys=config.OFFER_KEYS,

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revcast import config
-from revcast.functions.dates import before_day_after, lit_date, month_start, utc_date
+from revcast.functions.dates import before_day_after, lit_date, month_diff, month_start, utc_date
 from revcast.functions.labels import flash_tenure, offer_tenure
 from revcast.functions.numeric import money
+from revcast.operators.fx import convert_currency
 from revcast.operators.joins import join_on
+from revcast.operators.timeseries import fill_months
 
 DEDUPE_COLUMNS = (
     "transaction_date", "yearmonth", "piano_uid", "tax_type", "transaction_status", "term_name", "term_id",
@@ -195,6 +197,79 @@ def match_refunds(ledger: DataFrame) -> DataFrame:
     )
 
 
+def realised_value(ledger: DataFrame, rates: DataFrame, last_month: dt.date) -> DataFrame:
+    """What each month's new payers have brought in GBP by age in months, net of refunds, up to ``last_month``.
+
+    A user belongs to the month of their first payment above 0. Repeated entries count once; where they name several
+    users, the smallest id holds. ``rates`` is the daily grid, and entries without a rate add nothing.
+
+    Entries are summed per user and month before a window looks for the first payment, so it sees one row per month of
+    a user, however many entries an institutional account has.
+    """
+    entry = ["subscription_id", "currency", "tax_type", "date", "local_price"]
+    month_end = dt.date(last_month.year + last_month.month // 12, last_month.month % 12 + 1, 1) - dt.timedelta(days=1)
+    known = ledger.filter((F.col("transaction_status") == "completed") & before_day_after("date", month_end))
+    once = known.groupBy(*entry).agg(F.min("piano_uid").alias("piano_uid")).withColumn("day", utc_date("date"))
+    priced = convert_currency(once, rates, "day", "currency", "local_price", "gbp")
+    pays = (F.col("tax_type") == "payment") & (F.col("local_price") > 0)
+    monthly = priced.groupBy("piano_uid", month_start("day").alias("month")).agg(
+        F.coalesce(F.max(pays), F.lit(False)).alias("pays"), F.coalesce(F.sum("gbp"), F.lit(0.0)).alias("gbp")
+    )
+    first = F.min(F.when(F.col("pays"), F.col("month"))).over(Window.partitionBy("piano_uid"))
+    summed = monthly.withColumn("cohort_month", first).filter("month >= cohort_month").groupBy("cohort_month", "month").agg(
+        F.count_if("pays").alias("paying_users"), F.sum("gbp").alias("gbp")
+    )
+    # Everybody pays in the first month, so its payers are the cohort.
+    by_age = Window.partitionBy("cohort_month").orderBy("month")
+    users = F.first("paying_users").over(by_age)
+    total = F.sum("gbp").over(by_age)
+    return fill_months(summed, ["cohort_month"], "month", ["paying_users", "gbp"], last_month).select(
+        "cohort_month", month_diff("month", "cohort_month").alias("age"), users.alias("cohort_users"), "paying_users",
+        F.round("gbp", 4).alias("net_gbp"), F.round(total / users, 4).alias("cumulative_gbp_per_user"),
+    )
+
+
+def audit_access(details: DataFrame, ledger: DataFrame, as_of: dt.date) -> DataFrame:
+    """Subscriptions whose access and payments disagree on ``as_of``.
+
+    Either the access goes on although no payment covers the day, or a payment covers days for which the access has
+    ended. Payments that refunds cancel in full cover nothing. App subscriptions, tests, running trials and
+    subscriptions without an end of access are not judged.
+    """
+    today = lit_date(as_of)
+    payment = ["subscription_id", "currency", "payment_date", "payment_amount"]
+    cancelled = match_refunds(ledger).filter("payment_date is not null").groupBy(*payment).agg(
+        F.sum("cancelled").alias("cancelled")
+    )
+    cancelled = cancelled.filter("cancelled >= payment_amount").select(
+        "subscription_id", "currency", F.col("payment_date").alias("date"), F.col("payment_amount").alias("local_price")
+    )
+    payments = ledger.filter((F.col("transaction_status") == "completed") & (F.col("tax_type") == "payment"))
+    covered = join_on(payments, cancelled, cancelled.columns, "left_anti").groupBy("subscription_id").agg(
+        utc_date(F.max("expires")).alias("paid_until")
+    )
+    judged = details.filter(
+        ~F.col("package_type").eqNullSafe("App Subscription")
+        & ~F.col("customer_type").eqNullSafe("Test")
+        & F.coalesce(utc_date("subscription_trial_end_date") <= today, F.lit(True))
+        & F.col("user_access_expiration_date").isNotNull()
+    )
+    access, paid = F.col("access_until"), F.col("paid_until")
+    finding = F.when((access > today) & (paid.isNull() | (paid < today)), "unpaid access").when(
+        (paid > today) & (access < today), "paid without access"
+    )
+    return (
+        judged.withColumn("access_until", utc_date("user_access_expiration_date"))
+        .join(covered, "subscription_id", "left")
+        .withColumn("finding", finding)
+        .filter("finding is not null")
+        .select(
+            "subscription_id", "piano_uid", "geo", "package_type", "access_until", "paid_until", "finding",
+            F.date_diff("access_until", "paid_until").alias("gap_days"),
+        )
+    )
+
+
 def ledger_tenure(ledger: DataFrame) -> DataFrame:
     """Both tenure definitions of every entry at its own date."""
     return ledger.select(

@@ -84,13 +84,58 @@ def weighted_rounded_next(acc: str, weights) -> str:
     With k < len(weights) values, the last k weights are used and normalised
     by their own sum. Values and weights are integers, so ties are exact.
     """
+    return half_even_ratio_sql(*_weighted_mean(acc, weights))
+
+
+def _weighted_mean(acc: str, weights) -> tuple[str, str]:
+    """SQL of the numerator and denominator of the weighted mean of the last values."""
     width = len(weights)
     w_array = "array(" + ", ".join(f"{int(w)}L" for w in weights) + ")"
     win = _last(acc, width)
     wts = f"slice({w_array}, {width} - size({win}) + 1, size({win}))"
     num = f"aggregate(zip_with({win}, {wts}, (v, w) -> v * w), 0L, (s, x) -> s + x)"
     den = f"aggregate({wts}, 0L, (s, x) -> s + x)"
-    return half_even_ratio_sql(num, den)
+    return num, den
+
+
+# A season weight is a number of these steps from 0 to 1; a year has as many months as the back test looks at.
+SEASON_STEPS = 10
+YEAR = 12
+
+
+def _season_mix(num: str, den: str, year_ago: str, season: str) -> str:
+    """SQL of the mean ``num / den`` and last year's value mixed by the season weight, rounded half to even."""
+    return half_even_ratio_sql(
+        f"(({SEASON_STEPS} - {season}) * {num} + {season} * {year_ago} * {den})", f"({SEASON_STEPS} * {den})"
+    )
+
+
+def seasonal_rounded_next(acc: str, weights, season: str) -> str:
+    """SQL of the next value: the weighted mean of the last ones, mixed with the value of a year before.
+
+    ``season`` gives the latter's weight in steps. Values of less than a year count as 0 there, so their season must be 0.
+    """
+    year_ago = f"coalesce(get({acc}, size({acc}) - {YEAR}), 0L)"
+    return _season_mix(*_weighted_mean(acc, weights), year_ago, season)
+
+
+def best_season(history: str, weights) -> Column:
+    """The season weight (``season``, in steps) with the least absolute ``error`` over the last year of a series.
+
+    Every month is forecast from the true values before it. Null for series of less than two years.
+    """
+    num, den = _weighted_mean("before", weights)
+    forecast = _season_mix("m.num", "m.den", "m.year_ago", "season")
+    error = f"aggregate(tested, 0L, (total, m) -> total + abs({forecast} - m.actual))"
+    return F.expr(f"""
+        CASE WHEN size({history}) >= {2 * YEAR} THEN transform(
+          array(transform(sequence(size({history}) - {YEAR}, size({history}) - 1), i -> transform(
+            array(slice({history}, 1, i)),
+            before -> struct({num} AS num, {den} AS den, get({history}, i - {YEAR}) AS year_ago, get({history}, i) AS actual)
+          )[0])),
+          tested -> array_min(transform(sequence(0, {SEASON_STEPS}), season -> struct({error} AS error, season AS season)))
+        )[0] END
+    """)
 
 
 def mean_rounded_next(acc: str, width: int) -> str:

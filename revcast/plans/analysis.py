@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from revcast import config
 from revcast.functions.dates import lit_date
 from revcast.functions.numeric import safe_divide
-from revcast.operators import acquisition, cohorts, history, ledger, revenue, survival
+from revcast.operators import acquisition, cohorts, forecasts, history, ledger, revenue, survival
 from revcast.operators.joins import join_on
 from revcast.plans.budget import Budget
 from revcast.plans.flash import Flash
@@ -61,6 +61,26 @@ def refund_matching(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.match_refunds(open_tables(spark, folder).ledger)
 
 
+def realised_cohort_value(spark: SparkSession, folder: str) -> DataFrame:
+    """GBP that each month's new payers have really brought by age, to hold against the value forecast for a subscriber."""
+    b = Budget(spark, folder)
+    return ledger.realised_value(b.tables.ledger, b.fx_grid(), b.s.flash_month)
+
+
+def paid_access_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscriptions with access that nobody paid for, and paid ones whose access has ended."""
+    tables = open_tables(spark, folder)
+    return ledger.audit_access(tables.details, tables.ledger, config.DEFAULT.load_date)
+
+
+def seasonal_signup_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """New users per plan and month, with as much yearly season as the plan's own history proves useful."""
+    b = Budget(spark, folder)
+    return forecasts.forecast_seasonal_signups(
+        b.month_zero(), config.PLAN_KEYS, config.SIGNUP_WEIGHTS, b.s.cutoff, b.s.forecast_months
+    )
+
+
 def subscription_history(spark: SparkSession, folder: str) -> DataFrame:
     """States of every subscription with validity dates, and the payments and refunds made in each."""
     tables = open_tables(spark, folder)

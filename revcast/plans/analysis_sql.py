@@ -77,3 +77,36 @@ SELECT currency, t AS calendar_month, round(sum(before), 4) AS opening,
   round(sum(now), 4) AS closing
 FROM changes GROUP BY currency, t
 """
+
+REALISED_COHORT_VALUE_SQL = f"""
+WITH {_FX},
+entries AS (
+  SELECT min(piano_uid) AS piano_uid, currency, tax_type, local_price, CAST("date" AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM transaction_log WHERE transaction_status = 'completed'
+  GROUP BY subscription_id, currency, tax_type, "date", local_price
+),
+firsts AS (
+  SELECT piano_uid, CAST(date_trunc('month', min(day)) AS DATE) AS cohort_month FROM entries
+  WHERE tax_type = 'payment' AND local_price > 0 GROUP BY piano_uid
+),
+sizes AS (SELECT cohort_month, count(*) AS cohort_users FROM firsts GROUP BY cohort_month),
+ages AS (
+  SELECT cohort_month, cohort_users,
+    CAST(unnest(generate_series(cohort_month, DATE '2025-10-01', INTERVAL 1 MONTH)) AS DATE) AS calendar_month
+  FROM sizes
+),
+made AS (
+  SELECT f.cohort_month, CAST(date_trunc('month', e.day) AS DATE) AS calendar_month, e.piano_uid,
+    e.tax_type = 'payment' AND e.local_price > 0 AS pays, CAST(e.local_price AS DOUBLE) * x.GBP_Conversion AS gbp
+  FROM entries e JOIN firsts f USING (piano_uid) LEFT JOIN fx_grid x ON x.Currency_Code = e.currency AND x."Date" = e.day
+),
+summed AS (
+  SELECT a.cohort_month, a.calendar_month, a.cohort_users,
+    count(DISTINCT CASE WHEN m.pays THEN m.piano_uid END) AS paying_users, coalesce(sum(m.gbp), 0) AS gbp
+  FROM ages a LEFT JOIN made m USING (cohort_month, calendar_month) GROUP BY ALL
+)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, calendar_month) AS INTEGER) AS age, cohort_users, paying_users,
+  round(gbp, 4) AS net_gbp,
+  round(sum(gbp) OVER (PARTITION BY cohort_month ORDER BY calendar_month) / cohort_users, 4) AS cumulative_gbp_per_user
+FROM summed
+"""
