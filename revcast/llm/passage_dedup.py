@@ -1,10 +1,11 @@
 """Finds passages that repeat across documents, word for word or nearly so.
 
 Paragraphs (lines of enough words) get a MinHash signature cut into bands; bands are tuned so that paragraphs at the
-threshold collide almost surely. Colliding paragraphs are compared with the first of them on their exact shingle sets, and
-connected components decide which one stays. A passage that was pasted into the middle of longer paragraphs shares
+threshold collide almost surely. Colliding paragraphs are compared with the first of them on their exact shingle sets, then
+with those of other groups, and connected components decide which one stays. A passage that was pasted into the middle of longer paragraphs shares
 no band with its copy, so every document also contributes anchored windows of words: wherever two documents share
-``WINDOW_WORDS + ANCHOR_WORDS`` words in a row, the same window is chosen in both.
+``WINDOW_WORDS + ANCHOR_WORDS`` words in a row, the same window is chosen in both. Windows that follow each other in both
+are one passage, which is extended at either end as far as the words agree.
 
 All keys are range-partitioned and sorted once, and one pass over each range pairs equal ones with their first holder. A
 passage that a large share of all documents hold simply spans several ranges.
@@ -16,9 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revcast.llm.candidates import pairs_by_rare_runs, pairs_in_small_nodes
 from revcast.llm.components import connected_components
 from revcast.llm.text import lower_ascii, minwise, mixed, run_hashes, shingles, slices, word_bounds, word_hashes
 from revcast.sources.tables import workspace, write_table
@@ -28,8 +30,10 @@ RECALL = 0.99
 PARAGRAPH_WORDS = 30
 WINDOW_WORDS = 30
 ANCHOR_WORDS = 20
+SMALL_KEY = 12
 
 _UNIT = "key long, document long, place int, words int"
+_UNIT_KEY = ["document", "place", "words"]
 _PAIR = "document long, place int, words int, first_document long, first_place int, first_words int"
 _NEVER = np.uint64((1 << 64) - 1)
 
@@ -70,26 +74,84 @@ def repeated_passages(
         edges.join(begun, "key")
         .where("unit > first")
         .select("unit.*", *(F.col(f"first.{name}").alias(f"first_{name}") for name in ("document", "place", "words")))
-    ).where("document <> first_document")
-
-    windows = pairs.where("words = 0").select(
-        "document", "place", F.lit(WINDOW_WORDS).alias("words"), F.col("first_document").alias("keeper")
     )
-    links = write_table(_confirmed(pairs.where("words > 0").distinct(), known, percent, folder), f"{folder}/links")
-    clusters = connected_components(links)
-    paragraphs = clusters.where("node.document <> component.document").select(
-        "node.document", "node.place", "node.words", F.col("component.document").alias("keeper")
+    passages = _aligned(pairs.where("words = 0 and document <> first_document"))
+    # A document's own paragraphs of one key may be alike to those of others, so they stay.
+    paragraphs = pairs.where("words > 0").distinct()
+    pieces = _pieces(paragraphs, passages, known, folder)
+    # A key that spans ranges has a first unit in each of them; the first of all stands for it.
+    parts = edges.join(begun, "key").where("unit > first and unit.words > 0").select(F.col("unit").alias("part"), "first").distinct()
+    clusters = _clusters(paragraphs, parts, pieces.where("shingles is not null"), percent, folder)
+    removed = _extended(passages, pieces.where("shingles is null")).unionByName(
+        clusters.where("node.document <> component.document").select(
+            "node.document", "node.place", "node.words", F.col("component.document").alias("keeper")
+        )
+    )
+    removed = write_table(removed, f"{folder}/removed")
+    # A removed passage counts for its document and, without a span, for the one that keeps it.
+    keepers = removed.select("keeper").distinct().select(
+        F.col("keeper").alias("document"), F.lit(None).cast("struct<place:int,words:int>").alias("span"),
+        F.array("keeper").alias("keepers"),
     )
-    # Every removed passage counts for its document and, without a span, for the one that keeps it.
-    loser = F.struct("document", F.struct("place", "words").alias("span"), "keeper")
-    winner = F.struct(F.col("keeper").alias("document"), F.lit(None).cast("struct<place:int,words:int>").alias("span"), "keeper")
-    spans = windows.unionByName(paragraphs).select(F.inline(F.array(loser, winner)))
-    return spans.groupBy(F.col("document").alias("doc_id")).agg(
-        F.sort_array(F.collect_set("keeper")).alias("shared_with"),
+    return _merged(removed).unionByName(keepers).groupBy(F.col("document").alias("doc_id")).agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("keepers")))).alias("shared_with"),
         F.sort_array(F.collect_set("span")).alias("removed"),
     ).withColumn("n_removed", F.size("removed"))
 
 
+def _aligned(windows: DataFrame) -> DataFrame:
+    """One row for the windows that touch in a document as in their first holder: ``place`` there, ``first_place`` and ``words``."""
+    side = ["document", "first_document", "shift"]
+    by_place = Window.partitionBy(*side).orderBy("place")
+    apart = F.coalesce(F.col("place") - F.lag("place").over(by_place) > WINDOW_WORDS, F.lit(True))
+    return (
+        windows.withColumn("shift", F.col("first_place") - F.col("place"))
+        .withColumn("apart", apart.cast("int"))
+        .withColumn("passage", F.sum("apart").over(by_place))
+        .groupBy(*side, "passage")
+        .agg(F.min("place").alias("place"), (F.max("place") - F.min("place") + WINDOW_WORDS).alias("words"))
+        .select("document", "place", "words", "first_document", (F.col("place") + F.col("shift")).alias("first_place"))
+    )
+
+
+def _extended(passages: DataFrame, ends: DataFrame) -> DataFrame:
+    """The passages with the words that agree with the first holder's before and after them.
+
+    Chosen windows lie so close that at most ``ANCHOR_WORDS`` words of a shared run are outside them at either end.
+    """
+    ends = ends.drop("shingles")
+    own = passages.join(ends, ["document", "place", "words"])
+    both = own.join(ends.toDF("first_document", "first_place", "words", "first_before", "first_after"),
+                    ["first_document", "first_place", "words"])
+    before, after = _agreeing("before", "first_before"), _agreeing("after", "first_after")
+    return both.select(
+        "document", (F.col("place") - before).alias("place"), (F.col("words") + before + after).alias("words"),
+        F.col("first_document").alias("keeper"),
+    )
+
+
+def _agreeing(one: str, other: str) -> Column:
+    """Number of equal elements at the beginning of two arrays."""
+    differs = F.array_position(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b)), False).cast("int")
+    return F.when(differs == 0, F.size(one)).otherwise(differs - 1)
+
+
+def _merged(removed: DataFrame) -> DataFrame:
+    """Each document's spans without overlaps, with the documents that keep their parts."""
+    in_order = Window.partitionBy("document").orderBy("place", "words")
+    reached = F.max(F.col("place") + F.col("words")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        removed.withColumn("apart", F.coalesce(F.col("place") > reached, F.lit(True)).cast("int"))
+        .withColumn("number", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("document", "number")
+        .agg(
+            F.min("place").alias("place"), F.max(F.col("place") + F.col("words")).alias("end"),
+            F.collect_set("keeper").alias("keepers"),
+        )
+        .select("document", F.struct("place", (F.col("end") - F.col("place")).alias("words")).alias("span"), "keepers")
+    )
+
+
 class _Units:
     """Keys of every document's paragraphs and windows, with the place of their first word."""
 
@@ -193,7 +255,7 @@ def _first_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             opening = keys[0]
             yield edge(opening, units[0])
         last, first = keys[-1], firsts[-1:]
-        met = np.flatnonzero(~new & (units[:, 0] != firsts[:, 0]))
+        met = np.flatnonzero(~new & ((units[:, 0] != firsts[:, 0]) | (units[:, 2] > 0)))
         columns = [units[met, 0], units[met, 1], units[met, 2], firsts[met, 0], firsts[met, 1], firsts[met, 2]]
         types = [pa.int64(), pa.int32(), pa.int32()] * 2
         yield pa.RecordBatch.from_arrays(
@@ -203,45 +265,98 @@ def _first_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield edge(last, first[0])
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Links ``a`` and ``b`` (document, place, words) between paragraphs whose exact shingle sets are alike enough.
+def _clusters(pairs: DataFrame, parts: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """``node`` and ``component`` of the paragraphs (document, place, words) that are linked.
 
-    Every paragraph is cut from its text once, so a paragraph that many others met never brings its whole text along.
+    Every paragraph is compared with the first holder of its keys. Where that is unlike some of them, those that are still
+    in different groups are compared with each other: all of them under a small key, and those that share enough of their
+    rarest shingles under larger ones. ``parts`` names the ``first`` holder of a key for those that stand for a part of it.
     """
-    unit = ["document", "place", "words"]
-    first = [f"first_{name}" for name in unit]
-    places = pairs.select(unit).union(pairs.select(first)).distinct().groupBy("document").agg(
-        F.collect_list(F.struct("place", "words")).alias("places")
+    unit = F.struct("document", "place", "words")
+    met = pairs.select(unit.alias("a"), F.struct(*(F.col(f"first_{name}").alias(name) for name in _UNIT_KEY)).alias("b"))
+    sets = sets.select(unit.alias("unit"), "shingles")
+    tried = write_table(_compared(met, sets, percent), f"{folder}/first-links")
+    linked = tried.where("linked").select("a", "b")
+    groups = connected_components(linked)
+
+    under = tried.join(parts, F.col("b") == F.col("part"), "left").select("a", "linked", F.coalesce("first", "b").alias("node"))
+    keys = under.groupBy("node").agg((F.count("*") + 1).alias("size"), F.count_if(~F.col("linked")).alias("unlike"))
+    keys = keys.where("unlike > 0 and size > 2").select("node", "size")
+    holders = under.join(keys, "node").select("node", "size", F.col("a").alias("doc_id")).unionByName(
+        keys.select("node", "size", F.col("node").alias("doc_id"))
+    )
+    grouped = holders.join(groups.withColumnRenamed("node", "member"), F.col("doc_id") == F.col("member"), "left").select(
+        "node", "size", "doc_id", F.coalesce("component", "doc_id").alias("group")
+    )
+    grouped = write_table(grouped, f"{folder}/holders")
+    large = grouped.where(F.col("size") > SMALL_KEY)
+    mixed = large.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    members = large.join(mixed, "node", "left_semi").select("doc_id", "group").distinct()
+    runs = members.join(sets, F.col("doc_id") == F.col("unit")).select(
+        "doc_id", "group", F.xxhash64("shingles").alias("version"), F.size("shingles").cast("bigint").alias("n"),
+        F.explode("shingles").alias("run"),
     )
-    wanted = places.join(texts, F.col("document") == F.col("doc_id")).select("document", "places", "text")
-    sets = write_table(
-        wanted.mapInArrow(_paragraph_sets, "document long, place int, words int, shingles array<long>"),
-        f"{folder}/paragraphs",
+    apart = pairs_in_small_nodes(grouped.where(F.col("size") <= SMALL_KEY)).union(
+        pairs_by_rare_runs(write_table(runs, f"{folder}/runs"), percent, folder)
     )
-    compared = pairs.join(sets.withColumnRenamed("shingles", "one"), unit).join(sets.toDF(*first, "two"), first)
+    apart = apart.distinct().join(tried.select("a", "b"), ["a", "b"], "left_anti")
+    more = write_table(_compared(apart, sets, percent), f"{folder}/more-links").where("linked").select("a", "b")
+    if more.isEmpty():
+        return groups
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a`` and ``b`` of paragraphs, and whether their exact shingle sets are alike enough."""
+    both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
     common = F.size(F.array_intersect("one", "two"))
     union = F.size("one") + F.size("two") - common
-    return compared.where((common > 0) & (100 * common >= percent * union)).select(
-        F.struct(unit).alias("a"),
-        F.struct(*(F.col(name).alias(plain) for name, plain in zip(first, unit))).alias("b"),
+    return both.select("a", "b", ((common > 0) & (100 * common >= percent * union)).alias("linked"))
+
+
+def _pieces(paragraphs: DataFrame, passages: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """``shingles`` of all paragraphs in the pairs; for passages the words ``before``, nearest first, and ``after``.
+
+    Everything wanted of a text is cut from it at once, so a piece that many others met never brings its whole text along.
+    """
+    wanted = None
+    for pairs, is_passage in ((paragraphs, False), (passages, True)):
+        first = ["first_document", "first_place", "words" if is_passage else "first_words"]
+        for place in (_UNIT_KEY, first):
+            found = pairs.select(*place).toDF(*_UNIT_KEY).withColumn("passage", F.lit(is_passage))
+            wanted = wanted.union(found) if wanted else found
+    places = wanted.distinct().groupBy("document").agg(F.collect_list(F.struct("place", "words", "passage")).alias("places"))
+    return write_table(
+        places.join(texts, F.col("document") == F.col("doc_id")).select("document", "places", "text").mapInArrow(
+            _cut, "document long, place int, words int, shingles array<long>, before array<long>, after array<long>"
+        ),
+        f"{folder}/pieces",
     )
 
 
-def _paragraph_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct shingles of the listed paragraphs, a batch for each document."""
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The listed pieces of every text, a batch for each document."""
+    hashes = pa.list_(pa.int64())
     for batch in batches:
         rows = zip(batch.column("document"), batch.column("places"), _words(batch.column("text")))
         for document, places, words in rows:
             listed = places.as_py()
-            found = [_shingle_set(words, part["place"], part["words"]).view(np.int64) for part in listed]
+            sets, before, after = [], [], []
+            for piece in listed:
+                begin, end = piece["place"], piece["place"] + piece["words"]
+                sets.append(None if piece["passage"] else _shingle_set(words, begin, piece["words"]).view(np.int64))
+                before.append(words[max(0, begin - ANCHOR_WORDS) : begin][::-1].view(np.int64) if piece["passage"] else None)
+                after.append(words[end : end + ANCHOR_WORDS].view(np.int64) if piece["passage"] else None)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([document.as_py()] * len(listed), pa.int64()),
-                    pa.array([part["place"] for part in listed], pa.int32()),
-                    pa.array([part["words"] for part in listed], pa.int32()),
-                    pa.array(found, pa.list_(pa.int64())),
+                    pa.array([piece["place"] for piece in listed], pa.int32()),
+                    pa.array([piece["words"] for piece in listed], pa.int32()),
+                    pa.array(sets, hashes),
+                    pa.array(before, hashes),
+                    pa.array(after, hashes),
                 ],
-                ["document", "place", "words", "shingles"],
+                [*_UNIT_KEY, "shingles", "before", "after"],
             )
 
 
