@@ -186,6 +186,8 @@ class Scenario:
     zeroed_plan: Mapping[str, str] | None = dataclasses.field(
         default_factory=lambda: {"geo": "EUR", "term_cadence": "month", "term_price": "GBP99.00"}
     )
+    # Whether the zeroed plan also loses the sign-ups that its own history forecasts.
+    zero_whole_plan: bool = False
     offer_window: int = 5
     offer_history_start: dt.date = _d("2024-01-01")
     offer_history_end: dt.date = _d("2025-09-01")

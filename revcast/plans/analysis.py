@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import itertools
+import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcast import config
-from revcast.functions.dates import lit_date
+from revcast.functions.dates import lit_date, month_spine
 from revcast.functions.numeric import safe_divide
-from revcast.operators import acquisition, cohorts, forecasts, history, ledger, revenue, survival
+from revcast.operators import acquisition, cohorts, forecasts, history, ledger, ranges, revenue, survival
 from revcast.operators.joins import join_on
 from revcast.plans.budget import Budget
 from revcast.plans.flash import Flash
@@ -150,16 +153,87 @@ def cohort_panel_update(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.restated_months(store.panel(PREVIOUS_RUN), store.panel(store.s.run_date))
 
 
+def revenue_forecast_range(spark: SparkSession, folder: str) -> DataFrame:
+    """The outlook of existing cohorts with an 80% range per month for what chance in the subscriptions does to it."""
+    b = Budget(spark, folder, materialise=True)
+    alike = write_table(ranges.alike_subscriptions(b.curve_subscriptions(), b.s), f"{b.workspace}/alike")
+    per_draw = ranges.outlook_per_draw(ranges.drawn_outlooks(alike, b.s.forecast_months), b.month_rates(), b.s)
+    return join_on(b.existing_outlook(), ranges.monthly_range(per_draw), ["calendar_month"]).select(
+        "calendar_month", "predicted_active_users", "users_low", "users_high", "gbp_revenue", "gbp_low", "gbp_high"
+    )
+
+
+def _followed(b: Budget, new_cohorts: DataFrame) -> DataFrame:
+    """One user of each new cohort followed to the horizon, with the revenue that they bring."""
+    one_user = acquisition.extend_cohorts(new_cohorts.withColumn("new_users", F.lit(1).cast("bigint")), b.s.horizon)
+    return b.cohort_revenue(
+        cohorts.project_cohorts(cohorts.attach_curves(acquisition.align_new_cohorts(one_user), b.curves()), b.s.cutoff)
+    )
+
+
+# What the budget's third version sets otherwise than the first.
+REVISIONS = {
+    "traffic": {"traffic_table": "traffic_revised"},
+    "uplift": {"use_uplift": True, "uplift_table": "uplift_revised"},
+    "zeroed_plan": {
+        "zeroed_plan": {"geo": "EUR", "term_cadence": "month", "term_price": "EUR99.00"}, "zero_whole_plan": True,
+    },
+}
+
+
+def attributed_changes(b: Budget, changes: Mapping[str, Mapping]) -> DataFrame:
+    """By how much each change of settings moves users and GBP revenue per forecast month.
+
+    An effect is the mean over all orders in which the changes can be made one after the other, so the effects add up to the
+    whole difference and no order is preferred. The settings may only concern new sign-ups: a month's values are then sums
+    over new cohorts of their size times what one user is worth, and it is enough to attribute the sizes.
+    """
+    cohort = [*config.PLAN_KEYS, "signup_cohort"]
+    b.signup_forecast()  # builds the panel too; both are shared by all revisions
+    orders = math.factorial(len(changes))
+    sizes = None
+    for number in range(len(changes) + 1):
+        # Orders in which exactly these changes come first, the last of them or the next one being the change in question.
+        arriving = math.factorial(max(number - 1, 0)) * math.factorial(len(changes) - number)
+        leaving = math.factorial(number) * math.factorial(max(len(changes) - number - 1, 0))
+        for made in itertools.combinations(changes, number):
+            settings = {name: value for change in made for name, value in changes[change].items()}
+            size = F.col("new_users").cast("bigint")
+            part = b.revised(**settings).new_cohort_sizes().select(
+                *cohort, *[(size * (arriving if change in made else -leaving)).alias(change) for change in changes]
+            )
+            sizes = sizes.unionByName(part) if sizes else part
+    moved = sizes.groupBy(*cohort).agg(*[F.sum(change).alias(change) for change in changes])
+    moved = write_table(moved.filter(" or ".join(f"`{change}` <> 0" for change in changes)), f"{b.workspace}/moved-cohorts")
+    effects = join_on(_followed(b, moved), moved, cohort, "inner").select(
+        "calendar_month", "predicted_active_users", F.col("converted_predicted_amortised_revenue").alias("gbp"),
+        F.explode(F.array(*[F.struct(F.lit(c).alias("change"), (F.col(c) / orders).alias("users")) for c in changes])).alias("e"),
+    ).select(
+        "calendar_month", "e.change", (F.col("e.users") * F.col("predicted_active_users")).alias("users_effect"),
+        (F.col("e.users") * F.col("gbp")).alias("gbp_effect"),
+    )
+    # Months in which nothing moves are listed too.
+    months = month_spine(lit_date(b.s.first_forecast_month), lit_date(b.s.horizon))
+    still = b.spark.range(1).select(F.explode(months).alias("calendar_month")).select(
+        "calendar_month", F.explode(F.array(*map(F.lit, changes))).alias("change"),
+        F.lit(0.0).alias("users_effect"), F.lit(0.0).alias("gbp_effect"),
+    )
+    return effects.unionByName(still).groupBy("calendar_month", "change").agg(
+        *[F.round(F.sum(effect), 4).alias(effect) for effect in ("users_effect", "gbp_effect")]
+    )
+
+
+def budget_change_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """What moved the budget from its first to its third version: revised traffic, extra sign-ups or the zeroed plan."""
+    return attributed_changes(Budget(spark, folder, materialise=True), REVISIONS)
+
+
 def plan_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     """GBP that one new subscriber of each plan brings until the horizon, and the months they are expected to stay."""
     b = Budget(spark, folder)
     first = b.signup_forecast().filter(F.col("signup_cohort") == lit_date(b.s.first_forecast_month))
-    one_user = acquisition.extend_cohorts(first.withColumn("new_users", F.lit(1).cast("bigint")), b.s.horizon)
-    followed = cohorts.project_cohorts(
-        cohorts.attach_curves(acquisition.align_new_cohorts(one_user), b.curves()), b.s.cutoff
-    )
     gbp = F.col("converted_predicted_amortised_revenue")
-    return b.cohort_revenue(followed).groupBy(*config.PLAN_KEYS).agg(
+    return _followed(b, first).groupBy(*config.PLAN_KEYS).agg(
         F.sum("predicted_active_users").alias("expected_months"),
         F.coalesce(F.sum(F.when(F.col("is_trialist"), gbp)), F.lit(0.0)).alias("trial_gbp"),
         F.sum(gbp).alias("lifetime_gbp"),

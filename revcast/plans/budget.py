@@ -65,6 +65,12 @@ class Budget:
         run_concurrently([self.curves, self.panel, self.fx_grid, self.offer_count_forecast, self.monthly_refunds])
         return self
 
+    def revised(self, **settings) -> "Budget":
+        """This run with other settings, on the stages built so far; these must not depend on the settings."""
+        other = Budget(self.spark, self.tables, dataclasses.replace(self.s, **settings), self.materialise)
+        other._cache.update(self._cache)
+        return other
+
     # -- subscriptions ----------------------------------------------------
     def run_date_subscriptions(self) -> DataFrame:
         return subscriptions.run_date_subscriptions(self.tables.snapshots, self.s.run_date)
@@ -217,8 +223,12 @@ class Budget:
     def trial_plan_tags(self) -> DataFrame:
         return acquisition.tag_trial_plans(self.override_forecast())
 
+    def new_cohort_sizes(self) -> DataFrame:
+        sizes = self.override_forecast()
+        return acquisition.zero_out(sizes, self.s.zeroed_plan, ("new_users",)) if self.s.zero_whole_plan else sizes
+
     def new_cohorts(self) -> DataFrame:
-        return acquisition.extend_cohorts(self.override_forecast(), self.s.horizon)
+        return acquisition.extend_cohorts(self.new_cohort_sizes(), self.s.horizon)
 
     def combined_projection(self) -> DataFrame:
         def build():
@@ -555,7 +565,7 @@ SHARED_STAGES = (
 # Settings that none of the shared stages reads.
 UNSHARED_SETTINGS = frozenset((
     "name", "curve_extension_months", "fitted_tails", "use_uplift", "zeroed_plan", "traffic_table", "uplift_table",
-    "conversions_require_trial",
+    "conversions_require_trial", "zero_whole_plan",
 ))
 CURVE_SETTINGS = frozenset(("curve_extension_months", "fitted_tails"))
 
