@@ -303,7 +303,22 @@ def _clusters(pairs: DataFrame, parts: DataFrame, sets: DataFrame, percent: int,
     more = write_table(_compared(apart, sets, percent), f"{folder}/more-links").where("linked").select("a", "b")
     if more.isEmpty():
         return groups
-    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+    return _joined(groups, more)
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``node``, ``component``) after ``links`` between their nodes, or new ones, joined some of them.
+
+    Only the groups that a link touches are followed, each by its smallest node.
+    """
+    for side in ("a", "b"):
+        tops = groups.toDF(side, "top")
+        links = links.join(tops, side, "left").withColumn(side, F.coalesce("top", side)).drop("top")
+    moved = connected_components(links)
+    known = groups.join(moved.toDF("component", "least"), "component", "left").select(
+        "node", F.coalesce("least", "component").alias("component")
+    )
+    return known.unionByName(moved.join(groups, "node", "left_anti"))
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -52,3 +52,11 @@ def test_spans_cover_the_whole_passage(spark):
         expected[2 * at] = []
     found = passage_dedup.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {row["doc_id"]: [tuple(span) for span in row["removed"]] for row in found} == expected
+
+
+def test_groups_joined_by_further_links(spark):
+    groups = spark.createDataFrame([(1, 1), (2, 1), (5, 5), (6, 5), (8, 8), (9, 8)], "node long, component long")
+    # 2 and 6 join two groups, 4 and 3 are new, and 9 and 8 were together before.
+    links = spark.createDataFrame([(6, 2), (4, 3), (3, 6), (9, 8), (12, 11)], "a long, b long")
+    found = {row["node"]: row["component"] for row in passage_dedup._joined(groups, links).collect()}
+    assert found == {**dict.fromkeys((1, 2, 3, 4, 5, 6), 1), 8: 8, 9: 8, 11: 11, 12: 11}
