@@ -5,11 +5,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revcast.sources.tables import write_table
 
+SAMPLES = 8
+
+_HOLDER = ["doc_id", "group", "n", "listed"]
+
 
 def pairs_in_small_nodes(grouped: DataFrame) -> DataFrame:
     """Pairs of different groups that share a node, ``a`` above ``b``; for small nodes."""
@@ -28,6 +32,14 @@ def pairs_in_small_nodes(grouped: DataFrame) -> DataFrame:
 def pairs_by_rare_runs(runs: DataFrame, percent: int, folder: str) -> DataFrame:
     """Pairs of different groups that may be alike, ``a`` above ``b``; every pair of at least ``percent`` is among them.
 
+    ``runs`` is as for ``rare_runs``.
+    """
+    return pairs_apart(rare_runs(runs, percent, folder), percent)
+
+
+def rare_runs(runs: DataFrame, percent: int, folder: str) -> DataFrame:
+    """The shingles under which documents must meet to be alike: ``run``, ``doc_id``, ``group``, ``n`` and ``listed``, its rank.
+
     ``runs`` has a row per distinct shingle (``run``) of a document, with ``doc_id``, ``group``, ``version`` (tells texts of the same
     id apart) and ``n``, the size of the set.
 
@@ -44,13 +56,46 @@ def pairs_by_rare_runs(runs: DataFrame, percent: int, folder: str) -> DataFrame:
         .select("doc_id", "group", "n", (F.col("before") + 1).alias("listed"), F.col("at.run").alias("run"))
         .where(F.col("listed") * 100 >= F.col("n") * percent)
     )
-    listed = write_table(ordered, f"{folder}/rare-runs")
+    return write_table(ordered, f"{folder}/rare-runs")
+
+
+def _enough(shared: str, one: str, other: str, percent: int) -> Column:
+    """Whether sets of two sizes that have no more than ``shared`` shingles in common can be alike."""
+    return F.col(shared) * (100 + percent) >= (F.col(one) + F.col(other)) * percent
+
+
+def _met(able: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` of different groups that share a run and can be alike; ``others`` has its columns as ``other_``."""
+    return (
+        able.join(others, "run")
+        .where(F.col("group") != F.col("other_group"))
+        .where(_enough("listed", "n", "other_n", percent) & _enough("other_listed", "n", "other_n", percent))
+        .select(F.greatest("doc_id", "other_doc_id").alias("a"), F.least("doc_id", "other_doc_id").alias("b"))
+    )
+
+
+def pairs_with_samples(listed: DataFrame, percent: int, samples: int = SAMPLES) -> DataFrame:
+    """The pairs of ``pairs_apart`` in which one document is among a run's ``samples``; their number grows with the documents'.
 
-    def enough(shared: str, one: str, other: str):
-        return F.col(shared) * (100 + percent) >= (F.col(one) + F.col(other)) * percent
+    Samples have the least hashes of all that hold a run, so runs of the same documents mostly share them.
+    """
+    holder = F.struct(*_HOLDER)
+    found = listed.groupBy("run").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"),
+        F.array_distinct(
+            F.array(*(F.min_by(holder, F.xxhash64("doc_id", F.lit(number))) for number in range(samples)))
+        ).alias("samples"),
+    )
+    others = found.where("low < high").select("run", F.explode("samples").alias("sample")).select(
+        "run", *(F.col(f"sample.{name}").alias(f"other_{name}") for name in _HOLDER)
+    )
+    return _met(listed, others, percent)
 
+
+def pairs_apart(listed: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different groups that may be alike, ``a`` above ``b``, from their ``rare_runs``."""
     shortest = listed.groupBy("run").agg(F.min("n").alias("least_n"))
-    able = listed.join(shortest, "run").where(enough("listed", "n", "least_n")).drop("least_n")
+    able = listed.join(shortest, "run").where(_enough("listed", "n", "least_n", percent)).drop("least_n")
     # One side of every pair is outside the run's largest group, which is therefore never paired with itself.
     largest = (
         able.groupBy("run", "group")
@@ -60,11 +105,6 @@ def pairs_by_rare_runs(runs: DataFrame, percent: int, folder: str) -> DataFrame:
         .where("groups > 1")
     )
     others = able.join(largest, "run").where("group <> largest").select(
-        "run", *(F.col(name).alias(f"other_{name}") for name in ("doc_id", "group", "n", "listed"))
-    )
-    return (
-        able.join(others, "run")
-        .where(F.col("group") != F.col("other_group"))
-        .where(enough("listed", "n", "other_n") & enough("other_listed", "n", "other_n"))
-        .select(F.greatest("doc_id", "other_doc_id").alias("a"), F.least("doc_id", "other_doc_id").alias("b"))
+        "run", *(F.col(name).alias(f"other_{name}") for name in _HOLDER)
     )
+    return _met(able, others, percent)

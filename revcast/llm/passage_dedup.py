@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revcast.llm.candidates import pairs_by_rare_runs, pairs_in_small_nodes
+from revcast.llm.candidates import pairs_apart, pairs_in_small_nodes, pairs_with_samples, rare_runs
 from revcast.llm.components import connected_components
 from revcast.llm.text import lower_ascii, minwise, mixed, run_hashes, shingles, slices, word_bounds, word_hashes
 from revcast.sources.tables import workspace, write_table
@@ -269,8 +269,8 @@ def _clusters(pairs: DataFrame, parts: DataFrame, sets: DataFrame, percent: int,
     """``node`` and ``component`` of the paragraphs (document, place, words) that are linked.
 
     Every paragraph is compared with the first holder of its keys. Where that is unlike some of them, those that are still
-    in different groups are compared with each other: all of them under a small key, and those that share enough of their
-    rarest shingles under larger ones. ``parts`` names the ``first`` holder of a key for those that stand for a part of it.
+    in different groups are compared with each other: all of them under a small key, and under larger ones those that share
+    enough of their rarest shingles, first with a sample of them and then, where groups are left apart, with all. ``parts`` names the ``first`` holder of a key for those that stand for a part of it.
     """
     unit = F.struct("document", "place", "words")
     met = pairs.select(unit.alias("a"), F.struct(*(F.col(f"first_{name}").alias(name) for name in _UNIT_KEY)).alias("b"))
@@ -296,14 +296,17 @@ def _clusters(pairs: DataFrame, parts: DataFrame, sets: DataFrame, percent: int,
         "doc_id", "group", F.xxhash64("shingles").alias("version"), F.size("shingles").cast("bigint").alias("n"),
         F.explode("shingles").alias("run"),
     )
-    apart = pairs_in_small_nodes(grouped.where(F.col("size") <= SMALL_KEY)).union(
-        pairs_by_rare_runs(write_table(runs, f"{folder}/runs"), percent, folder)
-    )
-    apart = apart.distinct().join(tried.select("a", "b"), ["a", "b"], "left_anti")
-    more = write_table(_compared(apart, sets, percent), f"{folder}/more-links").where("linked").select("a", "b")
-    if more.isEmpty():
-        return groups
-    return _joined(groups, more)
+    listed = rare_runs(write_table(runs, f"{folder}/runs"), percent, folder)
+    # Near copies that are unlike the first holder are like most others, so a few of these join them before all pairs are met.
+    some = pairs_in_small_nodes(grouped.where(F.col("size") <= SMALL_KEY)).union(pairs_with_samples(listed, percent))
+    tried = tried.select("a", "b")
+    more = write_table(_compared(some.distinct().join(tried, ["a", "b"], "left_anti"), sets, percent), f"{folder}/more-links")
+    groups = _joined(groups, more.where("linked").select("a", "b"))
+    regrouped = listed.join(groups.toDF("doc_id", "joined"), "doc_id", "left").withColumn("group", F.coalesce("joined", "group"))
+    apart = pairs_apart(regrouped.drop("joined"), percent).distinct()
+    apart = apart.join(tried.union(more.select("a", "b")), ["a", "b"], "left_anti")
+    last = write_table(_compared(apart, sets, percent), f"{folder}/last-links")
+    return _joined(groups, last.where("linked").select("a", "b"))
 
 
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -311,6 +314,8 @@ def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
 
     Only the groups that a link touches are followed, each by its smallest node.
     """
+    if links.isEmpty():
+        return groups
     for side in ("a", "b"):
         tops = groups.toDF(side, "top")
         links = links.join(tops, side, "left").withColumn(side, F.coalesce("top", side)).drop("top")

@@ -60,3 +60,26 @@ def test_groups_joined_by_further_links(spark):
     links = spark.createDataFrame([(6, 2), (4, 3), (3, 6), (9, 8), (12, 11)], "a long, b long")
     found = {row["node"]: row["component"] for row in passage_dedup._joined(groups, links).collect()}
     assert found == {**dict.fromkeys((1, 2, 3, 4, 5, 6), 1), 8: 8, 9: 8, 11: 11, 12: 11}
+
+
+def test_near_copies_are_not_all_compared_with_each_other(spark, tmp_path, monkeypatch):
+    """Made-up sets: the first holder is unlike all 200 others, which are near copies of each other."""
+    compared = []
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return compare(pairs, *rest)
+
+    compare = passage_dedup._compared
+    monkeypatch.setattr(passage_dedup, "_compared", counted)
+    sets = [(0, 0, 100, [*range(60), *range(5000, 5040)])] + [(at, 0, 100, [*range(100), 1000 + at]) for at in range(1, 201)]
+    unit = "struct<document:long,place:int,words:int>"
+    found = passage_dedup._clusters(
+        spark.createDataFrame([(at, 0, 100, 0, 0, 100) for at in range(1, 201)],
+                              "document long, place int, words int, first_document long, first_place int, first_words int"),
+        spark.createDataFrame([], f"part {unit}, first {unit}"),
+        spark.createDataFrame(sets, "document long, place int, words int, shingles array<long>"),
+        75, str(tmp_path),
+    )
+    assert {row["node"]["document"]: row["component"]["document"] for row in found.collect()} == dict.fromkeys(range(1, 201), 1)
+    assert sum(compared) <= 10 * len(sets)
