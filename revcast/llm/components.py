@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from revcast.sources.tables import workspace, write_table
 
+LINKS_IN_TASK = 250_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node that links lead to, for every node in columns ``a`` and ``b``.
@@ -14,6 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every pass hangs each node's neighbours on the smallest of them, first the larger ones and then the smaller
     ones, until nothing moves; chains shorten by half or more in each pass. Each pass is written under the shared
     checkpoint folder, so a lost executor repeats one pass at most. Null nodes and links to oneself are ignored.
+    Few links are written by few tasks: the cores of the cluster, or more with over ``LINKS_IN_TASK`` links for each.
     """
     folder = workspace(links.sparkSession, "components")
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -21,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     before, number = _state(links), 0
     while before[0]:
         number += 1
-        links = write_table(_smaller_to_least(_larger_to_least(links)), f"{folder}/{number}")
+        tasks = max(links.sparkSession.sparkContext.defaultParallelism, before[0] // LINKS_IN_TASK)
+        links = write_table(_smaller_to_least(_larger_to_least(links)).coalesce(tasks), f"{folder}/{number}")
         after = _state(links)
         if after == before:
             break

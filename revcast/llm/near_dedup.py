@@ -34,6 +34,7 @@ SIMILAR_PERCENT = 75
 RECALL = 0.99
 LEVELS = 3
 NODE_DOCUMENTS = 12
+DOCUMENTS_IN_TASK = 5_000
 
 
 def trees_for(percent: int = SIMILAR_PERCENT, recall: float = RECALL, level: int = LEVELS) -> int:
@@ -62,18 +63,20 @@ def near_duplicates(
         ),
         f"{folder}/sketches",
     )
+    # Tables are written by as many tasks as the documents need, not as a small file for each shuffle partition.
+    tasks = max(2 * documents.sparkSession.sparkContext.defaultParallelism, sketches.count() // DOCUMENTS_IN_TASK)
     comparable = sketches.where("doc_id is not null and n_shingles > 0")
     copies = comparable.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     members = comparable.select("doc_id", "n_shingles", "digest", "least").join(copies, "digest")
     nodes = write_table(
-        _nodes(members.where("doc_id = first_id").select("doc_id", "n_shingles", "least"), trees, node_documents, folder),
+        _nodes(members.where("doc_id = first_id").select("doc_id", "n_shingles", "least"), trees, node_documents, tasks, folder),
         f"{folder}/nodes",
     )
     texts = documents.where("doc_id is not null").select("doc_id", "text")
 
     first = nodes.select("doc_id", F.explode(F.array("least_id", "shortest_id")).alias("other")).where("doc_id <> other")
     first = first.select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b"))
-    tried = write_table(_confirmed(first.distinct(), texts, percent), f"{folder}/first-links")
+    tried = write_table(_confirmed(first.distinct(), texts, percent).coalesce(tasks), f"{folder}/first-links")
     equal = members.where("doc_id > first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     links = tried.where("linked").select("a", "b")
     groups = connected_components(links)
@@ -82,9 +85,10 @@ def near_duplicates(
         "node", "doc_id", "size", F.coalesce("component", "doc_id").alias("group")
     )
     small = pairs_in_small_nodes(grouped.where(F.col("size") <= node_documents))
-    large = _apart_in_large_nodes(grouped.where(F.col("size") > node_documents), texts, percent, folder)
+    large = _apart_in_large_nodes(grouped.where(F.col("size") > node_documents), texts, percent, tasks, folder)
     apart = small.union(large).distinct().join(tried.select("a", "b"), ["a", "b"], "left_anti")
-    more = write_table(_confirmed(apart, texts, percent), f"{folder}/more-links").where("linked").select("a", "b")
+    more = write_table(_confirmed(apart, texts, percent).coalesce(tasks), f"{folder}/more-links")
+    more = more.where("linked").select("a", "b")
     between = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     components = connected_components(between.unionByName(more).unionByName(equal))
     component_id = F.coalesce("component", "doc_id")
@@ -128,7 +132,7 @@ class _Sketch:
             )
 
 
-def _nodes(documents: DataFrame, trees: int, node_documents: int, folder: str) -> DataFrame:
+def _nodes(documents: DataFrame, trees: int, node_documents: int, tasks: int, folder: str) -> DataFrame:
     """``node``, ``doc_id``, ``least_id``, ``shortest_id`` and ``size`` for the leaves with two documents or more.
 
     A node that has branched as often as there are levels stays as it is, whatever its size: its documents agree on so
@@ -152,7 +156,7 @@ def _nodes(documents: DataFrame, trees: int, node_documents: int, folder: str) -
         sizes = paths.groupBy("node").agg(
             F.count("*").alias("size"), F.min("doc_id").alias("least_id"), F.min_by("doc_id", "rank").alias("shortest_id")
         )
-        met = write_table(paths.join(sizes.where("size > 1"), "node"), f"{folder}/level-{level}")
+        met = write_table(paths.join(sizes.where("size > 1"), "node").coalesce(tasks), f"{folder}/level-{level}")
         leaf = F.lit(True) if level == LEVELS else F.col("size") <= node_documents
         leaves.append(met.where(leaf).select("node", "doc_id", "least_id", "shortest_id", "size"))
         paths = met.where(~leaf).select(
@@ -164,12 +168,12 @@ def _nodes(documents: DataFrame, trees: int, node_documents: int, folder: str) -
     return found
 
 
-def _apart_in_large_nodes(grouped: DataFrame, texts: DataFrame, percent: int, folder: str) -> DataFrame:
+def _apart_in_large_nodes(grouped: DataFrame, texts: DataFrame, percent: int, tasks: int, folder: str) -> DataFrame:
     """Pairs of different groups that may be alike, ``a`` above ``b``, among all documents of large nodes with several groups."""
     mixed = grouped.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     members = grouped.join(mixed, "node", "left_semi").select("doc_id", "group").distinct()
     runs = write_table(
-        members.join(texts, "doc_id").mapInArrow(_runs, "doc_id long, group long, version long, n long, run long"),
+        members.join(texts, "doc_id").mapInArrow(_runs, "doc_id long, group long, version long, n long, run long").coalesce(tasks),
         f"{folder}/runs",
     )
     return pairs_by_rare_runs(runs, percent, folder)
