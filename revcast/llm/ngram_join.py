@@ -40,20 +40,21 @@ def linked_documents(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
     without an id are never linked, and their ``component_id`` is null.
     """
     folder = workspace(documents.sparkSession, "linked-documents")
-    sets = documents.select("doc_id", "text").mapInArrow(*_incidence("doc_id long", 1))
+    # Rows may repeat an id with another text, or as they are.
+    texts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
+    sets = texts.mapInArrow(*_incidence("doc_id long, version long", 1))
     sets = write_table(sets.withColumn("row", F.monotonically_increasing_id()), f"{folder}/sets")
     comparable = sets.where("doc_id is not null and n_shingles > 0")
     equal = write_table(
         comparable.groupBy("digest").agg(
-            F.min("doc_id").alias("first_id"), F.min("row").alias("row"), F.count("*").alias("count")
+            F.min("doc_id").alias("first_id"), F.min("row").alias("row"), F.count("*").alias("count"), F.min("n_shingles").alias("n")
         ),
         f"{folder}/equal",
     )
-    possible = _with_enough_shared(sets.join(equal.select("row"), "row", "left_semi"), percent)
-    texts = documents.select("doc_id", "text").join(possible, "doc_id").select("row", "expected", "text")
-    # Rows may repeat an id with another text, or as they are.
-    matrix = texts.mapInArrow(*_incidence("row long, expected binary", BLOCKS)).where("digest = expected")
-    matrix = write_table(matrix.drop("digest", "expected").dropDuplicates(["row"]), f"{folder}/matrix")
+    possible = sets.select("row", "doc_id", "version").join(_with_enough_shared(comparable, equal, percent), "row")
+    # Texts lie by id and version after the join, so repeated rows leave without moving again.
+    texts = texts.join(possible, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"]).select("row", "text")
+    matrix = write_table(texts.mapInArrow(*_incidence("row long", BLOCKS)).drop("digest"), f"{folder}/matrix")
 
     listed = write_table(_listed(matrix, percent, folder), f"{folder}/listed")
     tried = write_table(_products(_with_most_typical(listed, percent), matrix, percent, f"{folder}/first"), f"{folder}/first-links")
@@ -65,7 +66,7 @@ def linked_documents(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
     links = tried.unionByName(more)
     for end in ("a", "b"):
         links = links.join(first_ids.toDF(end, f"{end}_id"), end)
-    copies = join_counted(comparable.select("doc_id", "digest"), equal.where("count > 1").drop("row"), "digest")
+    copies = join_counted(comparable.select("doc_id", "digest"), equal.where("count > 1").drop("row", "n"), "digest")
     components = connected_components(
         links.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).unionByName(
             copies.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
@@ -117,20 +118,20 @@ def _enough(common: str | Column, one: str, other: str, percent: int) -> Column:
     return common * (100 + percent) >= (F.col(one) + F.col(other)) * percent
 
 
-def _with_enough_shared(sets: DataFrame, percent: int) -> DataFrame:
-    """``doc_id``, ``row`` and digest, as ``expected``, of the sets that may be like another one by the first block of columns.
+def _with_enough_shared(sets: DataFrame, equal: DataFrame, percent: int) -> DataFrame:
+    """``row`` of the sets in ``equal`` that may be like another one by the first block of columns.
 
     A set alike enough misses at most 100 - ``percent`` per cent of its runs in the other one, so no more than that many
-    of them, in any block, are held by nobody else.
+    of them, in any block, are held by nobody else. All copies of a set hold its runs: where a run has no more holders than
+    the set of its first holder has copies, no other set holds it.
     """
     entries = sets.select("row", F.explode(_BLOCK_NAMES[0]).alias("run"))
-    alone = entries.groupBy("run").agg(F.min("row").alias("holder"), F.count("*").alias("holders")).where("holders = 1")
-    missing = alone.groupBy("holder").agg(F.count("*").alias("missing"))
+    runs = entries.groupBy("run").agg(F.min("row").alias("row"), F.count("*").alias("count"))
+    missing = runs.groupBy("row", "count").agg(F.count("*").alias("missing"))
     return (
-        sets.select("doc_id", "row", "digest", "n_shingles")
-        .join(missing, F.col("row") == F.col("holder"), "left")
-        .where(F.coalesce("missing", F.lit(0)) * 100 <= F.col("n_shingles") * (100 - percent))
-        .select("doc_id", "row", F.col("digest").alias("expected"))
+        equal.join(missing, ["row", "count"], "left")
+        .where(F.coalesce("missing", F.lit(0)) * 100 <= F.col("n") * (100 - percent))
+        .select("row")
     )
 
 
@@ -143,9 +144,9 @@ def _listed(matrix: DataFrame, percent: int, folder: str) -> DataFrame:
     entries = matrix.select("row", F.col("n_shingles").alias("n"), F.explode(F.concat(*_BLOCK_NAMES)).alias("run"))
     holders = write_table(entries.groupBy("run").count().where("count > 1"), f"{folder}/holders")
     shared = join_counted(entries, holders, "run").groupBy("row", "n")
-    runs = shared.agg(F.collect_list(F.struct("count", "run")).alias("runs"))
+    runs = shared.agg(F.collect_list(F.struct("count", "run")).alias("runs"), F.sum("count").alias("total"))
     runs = runs.where(F.size("runs") * 100 >= F.col("n") * percent)
-    typical = _total(F.col("runs.count")) / F.col("n")
+    typical = F.col("total") / F.col("n")
     places = runs.select("row", "n", typical.alias("typical"), F.posexplode(F.sort_array("runs", asc=False)).alias("before", "at"))
     return places.select("row", "n", "typical", (F.col("before") + 1).alias("listed"), F.col("at.run").alias("run")).where(
         F.col("listed") * 100 >= F.col("n") * percent
@@ -200,9 +201,11 @@ def _products(pairs: DataFrame, matrix: DataFrame, percent: int, path: str) -> D
         pairs = pairs.join(sizes, end)
     pairs = write_table(pairs.withColumn("common", F.lit(0).cast("long")), f"{path}-pairs")
     for block, name in enumerate(_BLOCK_NAMES):
-        column = matrix.select("row", F.explode(name).alias("run"))
-        ones = pairs.select("a", "b").join(column.withColumnRenamed("row", "a"), "a")
-        counts = ones.join(column.withColumnRenamed("row", "b"), ["b", "run"]).groupBy("a", "b").agg(F.count("*").alias("more"))
+        # Only rows in a pair are taken apart into runs.
+        left = pairs.select("a", "b").join(matrix.select(F.col("row").alias("a"), name), "a")
+        right = pairs.select("b").distinct().join(matrix.select(F.col("row").alias("b"), name), "b")
+        ones, others = left.select("a", "b", F.explode(name).alias("run")), right.select("b", F.explode(name).alias("run"))
+        counts = ones.join(others, ["b", "run"]).groupBy("a", "b").agg(F.count("*").alias("more"))
         to_come = F.least(*(_total(F.slice(f"sizes_{end}", block + 2, BLOCKS)) for end in ("a", "b")))
         counted = pairs.join(counts, ["a", "b"], "left").withColumn("common", F.col("common") + F.coalesce("more", F.lit(0)))
         counted = counted.drop("more").where(_enough(F.col("common") + to_come, "n_a", "n_b", percent))

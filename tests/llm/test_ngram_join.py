@@ -6,6 +6,7 @@ import itertools
 import random
 
 from revcast.llm import ngram_join
+from revcast.sources.tables import write_table
 
 
 def runs(text: str | None) -> set[tuple]:
@@ -43,3 +44,18 @@ def test_links_equal_those_of_all_pairs(spark):
         else:
             assert (row["n_shingles"], row["component_id"]) == (len(found[row["doc_id"]]), component[row["doc_id"]])
     assert ngram_join.linked_documents(documents.limit(0)).isEmpty()
+
+
+def test_texts_are_not_moved_again_as_runs(spark, monkeypatch):
+    plans = {}
+
+    def written(table, path):
+        plans[path.rsplit("/", 1)[1]] = table._jdf.queryExecution().executedPlan().toString()
+        return write_table(table, path)
+
+    monkeypatch.setattr(ngram_join, "write_table", written)
+    texts = [(number, f"one two three four five six{number % 3}") for number in range(12)]
+    found = ngram_join.linked_documents(spark.createDataFrame([*texts, texts[0]], "doc_id long, text string"))
+    assert sorted({row["component_id"] for row in found.collect()}) == [0, 1, 2]
+    after_texts, _ = plans["matrix"].split("MapInArrow", 1)
+    assert "Exchange" not in after_texts
