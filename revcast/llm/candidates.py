@@ -29,15 +29,15 @@ def pairs_in_small_nodes(grouped: DataFrame) -> DataFrame:
     )
 
 
-def pairs_by_rare_runs(runs: DataFrame, percent: int, folder: str) -> DataFrame:
+def pairs_by_rare_runs(runs: DataFrame, percent: int, folder: str, tasks: int | None = None) -> DataFrame:
     """Pairs of different groups that may be alike, ``a`` above ``b``; every pair of at least ``percent`` is among them.
 
-    ``runs`` is as for ``rare_runs``.
+    ``runs`` and ``tasks`` are as for ``rare_runs``.
     """
-    return pairs_apart(rare_runs(runs, percent, folder), percent)
+    return pairs_apart(rare_runs(runs, percent, folder, tasks), percent)
 
 
-def rare_runs(runs: DataFrame, percent: int, folder: str) -> DataFrame:
+def rare_runs(runs: DataFrame, percent: int, folder: str, tasks: int | None = None) -> DataFrame:
     """The shingles under which documents must meet to be alike: ``run``, ``doc_id``, ``group``, ``n`` and ``listed``, its rank.
 
     ``runs`` has a row per distinct shingle (``run``) of a document, with ``doc_id``, ``group``, ``version`` (tells texts of the same
@@ -46,6 +46,8 @@ def rare_runs(runs: DataFrame, percent: int, folder: str) -> DataFrame:
     Every document lists its shingles from the commonest to the rarest. Two documents have no more in common than either
     lists up to their rarest common shingle, so they are paired there only if that many would do. Pages with a
     long template thus meet by what else they share, and by the template only if it makes up enough of both.
+
+    The result is written to ``folder``, by no more than ``tasks`` tasks if given.
     """
     holders = runs.groupBy("run").agg(F.count("*").alias("holders")).where("holders > 1")
     ordered = (
@@ -56,7 +58,7 @@ def rare_runs(runs: DataFrame, percent: int, folder: str) -> DataFrame:
         .select("doc_id", "group", "n", (F.col("before") + 1).alias("listed"), F.col("at.run").alias("run"))
         .where(F.col("listed") * 100 >= F.col("n") * percent)
     )
-    return write_table(ordered, f"{folder}/rare-runs")
+    return write_table(ordered.coalesce(tasks) if tasks else ordered, f"{folder}/rare-runs")
 
 
 def _enough(shared: str, one: str, other: str, percent: int) -> Column:

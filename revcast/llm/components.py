@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revcast.sources.tables import workspace, write_table
 
 LINKS_IN_TASK = 250_000
+LINKS_IN_FILE = 25_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,16 +18,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every pass hangs each node's neighbours on the smallest of them, first the larger ones and then the smaller
     ones, until nothing moves; chains shorten by half or more in each pass. Each pass is written under the shared
     checkpoint folder, so a lost executor repeats one pass at most. Null nodes and links to oneself are ignored.
-    Few links are written by few tasks: the cores of the cluster, or more with over ``LINKS_IN_TASK`` links for each.
+    Every task that writes has ``LINKS_IN_FILE`` links or more, and there are no more tasks than cores unless each would
+    have over ``LINKS_IN_TASK``.
     """
     folder = workspace(links.sparkSession, "components")
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links = write_table(links, f"{folder}/0")
+    links.persist(StorageLevel.DISK_ONLY)
+    stored = write_table(links.coalesce(_tasks(links, links.count())), f"{folder}/0")
+    links.unpersist()
+    links = stored
     before, number = _state(links), 0
     while before[0]:
         number += 1
-        tasks = max(links.sparkSession.sparkContext.defaultParallelism, before[0] // LINKS_IN_TASK)
-        links = write_table(_smaller_to_least(_larger_to_least(links)).coalesce(tasks), f"{folder}/{number}")
+        passed = _smaller_to_least(_larger_to_least(links)).coalesce(_tasks(links, before[0]))
+        links = write_table(passed, f"{folder}/{number}")
         after = _state(links)
         if after == before:
             break
@@ -34,6 +40,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(tops)
 
 
+def _tasks(links: DataFrame, count: int) -> int:
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, count // LINKS_IN_FILE), count // LINKS_IN_TASK)
+
+
 def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,15 +69,14 @@ def near_duplicates(
     comparable = sketches.where("doc_id is not null and n_shingles > 0")
     copies = comparable.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     members = comparable.select("doc_id", "n_shingles", "digest", "least").join(copies, "digest")
-    nodes = write_table(
-        _nodes(members.where("doc_id = first_id").select("doc_id", "n_shingles", "least"), trees, node_documents, tasks, folder),
-        f"{folder}/nodes",
-    )
+    firsts = members.where("doc_id = first_id").select("doc_id", "n_shingles", "least")
+    nodes = _nodes(firsts, trees, node_documents, tasks, folder)
     texts = documents.where("doc_id is not null").select("doc_id", "text")
 
     first = nodes.select("doc_id", F.explode(F.array("least_id", "shortest_id")).alias("other")).where("doc_id <> other")
     first = first.select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b"))
-    tried = write_table(_confirmed(first.distinct(), texts, percent).coalesce(tasks), f"{folder}/first-links")
+    # Compared pairs and runs are needed only until the components are found: they are kept by the executors, not as files.
+    tried = _confirmed(first.distinct(), texts, percent).persist(StorageLevel.DISK_ONLY)
     equal = members.where("doc_id > first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     links = tried.where("linked").select("a", "b")
     groups = connected_components(links)
@@ -85,12 +85,14 @@ def near_duplicates(
         "node", "doc_id", "size", F.coalesce("component", "doc_id").alias("group")
     )
     small = pairs_in_small_nodes(grouped.where(F.col("size") <= node_documents))
-    large = _apart_in_large_nodes(grouped.where(F.col("size") > node_documents), texts, percent, tasks, folder)
+    runs = _runs_in_large_nodes(grouped.where(F.col("size") > node_documents), texts).persist(StorageLevel.DISK_ONLY)
+    large = pairs_by_rare_runs(runs, percent, folder, tasks)
+    runs.unpersist()
     apart = small.union(large).distinct().join(tried.select("a", "b"), ["a", "b"], "left_anti")
-    more = write_table(_confirmed(apart, texts, percent).coalesce(tasks), f"{folder}/more-links")
-    more = more.where("linked").select("a", "b")
+    more = _confirmed(apart, texts, percent).where("linked").select("a", "b")
     between = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     components = connected_components(between.unionByName(more).unionByName(equal))
+    tried.unpersist()
     component_id = F.coalesce("component", "doc_id")
     return sketches.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id",
@@ -168,15 +170,11 @@ def _nodes(documents: DataFrame, trees: int, node_documents: int, tasks: int, fo
     return found
 
 
-def _apart_in_large_nodes(grouped: DataFrame, texts: DataFrame, percent: int, tasks: int, folder: str) -> DataFrame:
-    """Pairs of different groups that may be alike, ``a`` above ``b``, among all documents of large nodes with several groups."""
+def _runs_in_large_nodes(grouped: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct shingles of all documents of large nodes with several groups."""
     mixed = grouped.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     members = grouped.join(mixed, "node", "left_semi").select("doc_id", "group").distinct()
-    runs = write_table(
-        members.join(texts, "doc_id").mapInArrow(_runs, "doc_id long, group long, version long, n long, run long").coalesce(tasks),
-        f"{folder}/runs",
-    )
-    return pairs_by_rare_runs(runs, percent, folder)
+    return members.join(texts, "doc_id").mapInArrow(_runs, "doc_id long, group long, version long, n long, run long")
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,9 +2,22 @@
 
 from __future__ import annotations
 
+import pytest
+
 from revcast.llm import components
 
 
+@pytest.fixture
+def many_partitions(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 def test_few_links_are_written_by_few_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(components, "workspace", lambda *_: str(tmp_path))
     settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -19,3 +32,11 @@ def test_few_links_are_written_by_few_tasks(spark, tmp_path, monkeypatch):
             spark.conf.set(name, value)
     assert found == {node: node - node % 4 for node in range(400)}
     assert 0 < len(list(tmp_path.glob("1/*.parquet"))) <= spark.sparkContext.defaultParallelism
+
+
+def test_few_links_are_one_file_in_every_pass(spark, many_partitions, tmp_path, monkeypatch):
+    monkeypatch.setattr(components, "workspace", lambda *_: str(tmp_path))
+    links = spark.range(400).selectExpr("id as a", "id - id % 4 as b")
+    assert components.connected_components(links).count() == 400
+    passes = [len(list(folder.glob("*.parquet"))) for folder in tmp_path.iterdir()]
+    assert len(passes) > 1 and set(passes) == {1}
