@@ -225,7 +225,9 @@ def realised_value(ledger: DataFrame, rates: DataFrame, last_month: dt.date) ->
     total = F.sum("gbp").over(by_age)
     return fill_months(summed, ["cohort_month"], "month", ["paying_users", "gbp"], last_month).select(
         "cohort_month", month_diff("month", "cohort_month").alias("age"), users.alias("cohort_users"), "paying_users",
-        F.round("gbp", 4).alias("net_gbp"), F.round(total / users, 4).alias("cumulative_gbp_per_user"),
+        # Sums of doubles may fall just short of a half, so their last digits go first.
+        F.round(F.round("gbp", 9), 4).alias("net_gbp"),
+        F.round(F.round(total / users, 9), 4).alias("cumulative_gbp_per_user"),
     )
 
 

@@ -106,7 +106,7 @@ summed AS (
   FROM ages a LEFT JOIN made m USING (cohort_month, calendar_month) GROUP BY ALL
 )
 SELECT cohort_month, CAST(date_diff('month', cohort_month, calendar_month) AS INTEGER) AS age, cohort_users, paying_users,
-  round(gbp, 4) AS net_gbp,
-  round(sum(gbp) OVER (PARTITION BY cohort_month ORDER BY calendar_month) / cohort_users, 4) AS cumulative_gbp_per_user
+  round(round(gbp, 9), 4) AS net_gbp,
+  round(round(sum(gbp) OVER (PARTITION BY cohort_month ORDER BY calendar_month) / cohort_users, 9), 4) AS cumulative_gbp_per_user
 FROM summed
 """
