@@ -19,19 +19,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     ones, until nothing moves; chains shorten by half or more in each pass. Each pass is written under the shared
     checkpoint folder, so a lost executor repeats one pass at most. Null nodes and links to oneself are ignored.
     Every task that writes has ``LINKS_IN_FILE`` links or more, and there are no more tasks than cores unless each would
-    have over ``LINKS_IN_TASK``.
+    have over ``LINKS_IN_TASK``. So few links that one task writes them are also followed by one, without a shuffle.
     """
     folder = workspace(links.sparkSession, "components")
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links.persist(StorageLevel.DISK_ONLY)
-    stored = write_table(links.coalesce(_tasks(links, links.count())), f"{folder}/0")
+    tasks = _tasks(links, links.count())
+    stored = write_table(links.coalesce(tasks), f"{folder}/0")
     links.unpersist()
-    links = stored
+    links = _read_by(stored, tasks)
     before, number = _state(links), 0
     while before[0]:
         number += 1
-        passed = _smaller_to_least(_larger_to_least(links)).coalesce(_tasks(links, before[0]))
-        links = write_table(passed, f"{folder}/{number}")
+        tasks = _tasks(links, before[0])
+        passed = _smaller_to_least(_larger_to_least(links)).coalesce(tasks)
+        links = _read_by(write_table(passed, f"{folder}/{number}"), tasks)
         after = _state(links)
         if after == before:
             break
@@ -45,19 +47,24 @@ def _tasks(links: DataFrame, count: int) -> int:
     return max(1, min(cores, count // LINKS_IN_FILE), count // LINKS_IN_TASK)
 
 
+def _read_by(links: DataFrame, tasks: int) -> DataFrame:
+    return links.coalesce(1) if tasks == 1 else links
+
+
 def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
 def _larger_to_least(links: DataFrame) -> DataFrame:
     """Links every larger neighbour of a node to the least of the node and its neighbours."""
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    ends = F.array(F.struct(F.col("a").alias("b"), F.col("b").alias("other")), F.struct("b", F.col("a").alias("other")))
+    both = links.select(F.explode(ends).alias("end")).select("end.*")
+    least = both.groupBy("b").agg(F.least(F.min("other"), F.col("b")).alias("least"))
+    return links.join(least, "b").select("a", F.col("least").alias("b")).distinct()
 
 
 def _smaller_to_least(links: DataFrame) -> DataFrame:
     """Links a node and its smaller neighbours to the least of them."""
     least = links.groupBy("a").agg(F.min("b").alias("least"))
-    moved = links.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return least.select("a", F.col("least").alias("b")).unionByName(moved).distinct()
+    moved = links.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+    return moved.where("a > b").distinct()

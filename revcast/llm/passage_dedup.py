@@ -31,6 +31,7 @@ PARAGRAPH_WORDS = 30
 WINDOW_WORDS = 30
 ANCHOR_WORDS = 20
 SMALL_KEY = 12
+PAIRS_IN_TASK = 50_000
 
 _UNIT = "key long, document long, place int, words int"
 _UNIT_KEY = ["document", "place", "words"]
@@ -67,27 +68,29 @@ def repeated_passages(
     units = known.mapInArrow(_Units(*tuned_bands(percent / 100, recall), min_words), _UNIT)
     ranges = units.repartitionByRange("key", "document", "place").sortWithinPartitions("key", "document", "place")
     met = write_table(ranges.mapInArrow(_first_holders, f"key long, {_PAIR}"), f"{folder}/met")
+    # Tables are written by as many tasks as the pairs need, and what several steps read is written once.
+    tasks = max(2 * documents.sparkSession.sparkContext.defaultParallelism, met.count() // PAIRS_IN_TASK)
     # Units with a key are the first of theirs in a range; the key may have begun in an earlier range.
     edges = met.where("key is not null").select("key", F.struct("document", "place", "words").alias("unit"))
     begun = edges.groupBy("key").agg(F.min("unit").alias("first"))
+    across = write_table(edges.join(begun, "key").where("unit > first").select("unit", "first").coalesce(tasks), f"{folder}/across")
     pairs = met.where("key is null").drop("key").unionByName(
-        edges.join(begun, "key")
-        .where("unit > first")
-        .select("unit.*", *(F.col(f"first.{name}").alias(f"first_{name}") for name in ("document", "place", "words")))
+        across.select("unit.*", *(F.col(f"first.{name}").alias(f"first_{name}") for name in ("document", "place", "words")))
     )
     passages = _aligned(pairs.where("words = 0 and document <> first_document"))
+    passages = write_table(passages.coalesce(tasks), f"{folder}/passages")
     # A document's own paragraphs of one key may be alike to those of others, so they stay.
-    paragraphs = pairs.where("words > 0").distinct()
-    pieces = _pieces(paragraphs, passages, known, folder)
+    paragraphs = write_table(pairs.where("words > 0").distinct().coalesce(tasks), f"{folder}/paragraphs")
+    pieces = _pieces(paragraphs, passages, known, tasks, folder)
     # A key that spans ranges has a first unit in each of them; the first of all stands for it.
-    parts = edges.join(begun, "key").where("unit > first and unit.words > 0").select(F.col("unit").alias("part"), "first").distinct()
-    clusters = _clusters(paragraphs, parts, pieces.where("shingles is not null"), percent, folder)
+    parts = across.where("unit.words > 0").select(F.col("unit").alias("part"), "first").distinct()
+    clusters = _clusters(paragraphs, parts, pieces.where("shingles is not null"), percent, folder, tasks)
     removed = _extended(passages, pieces.where("shingles is null")).unionByName(
         clusters.where("node.document <> component.document").select(
             "node.document", "node.place", "node.words", F.col("component.document").alias("keeper")
         )
     )
-    removed = write_table(removed, f"{folder}/removed")
+    removed = write_table(removed.coalesce(tasks), f"{folder}/removed")
     # A removed passage counts for its document and, without a span, for the one that keeps it.
     keepers = removed.select("keeper").distinct().select(
         F.col("keeper").alias("document"), F.lit(None).cast("struct<place:int,words:int>").alias("span"),
@@ -265,17 +268,24 @@ def _first_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield edge(last, first[0])
 
 
-def _clusters(pairs: DataFrame, parts: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+def _clusters(
+    pairs: DataFrame, parts: DataFrame, sets: DataFrame, percent: int, folder: str, tasks: int | None = None
+) -> DataFrame:
     """``node`` and ``component`` of the paragraphs (document, place, words) that are linked.
 
     Every paragraph is compared with the first holder of its keys. Where that is unlike some of them, those that are still
     in different groups are compared with each other: all of them under a small key, and under larger ones those that share
     enough of their rarest shingles, first with a sample of them and then, where groups are left apart, with all. ``parts`` names the ``first`` holder of a key for those that stand for a part of it.
+    Every step's result is written, by no more than ``tasks`` tasks if given, so that later plans do not repeat earlier ones.
     """
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        return write_table(table.coalesce(tasks) if tasks else table, f"{folder}/{name}")
+
     unit = F.struct("document", "place", "words")
     met = pairs.select(unit.alias("a"), F.struct(*(F.col(f"first_{name}").alias(name) for name in _UNIT_KEY)).alias("b"))
     sets = sets.select(unit.alias("unit"), "shingles")
-    tried = write_table(_compared(met, sets, percent), f"{folder}/first-links")
+    tried = written(_compared(met, sets, percent), "first-links")
     linked = tried.where("linked").select("a", "b")
     groups = connected_components(linked)
 
@@ -288,7 +298,7 @@ def _clusters(pairs: DataFrame, parts: DataFrame, sets: DataFrame, percent: int,
     grouped = holders.join(groups.withColumnRenamed("node", "member"), F.col("doc_id") == F.col("member"), "left").select(
         "node", "size", "doc_id", F.coalesce("component", "doc_id").alias("group")
     )
-    grouped = write_table(grouped, f"{folder}/holders")
+    grouped = written(grouped, "holders")
     large = grouped.where(F.col("size") > SMALL_KEY)
     mixed = large.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     members = large.join(mixed, "node", "left_semi").select("doc_id", "group").distinct()
@@ -296,17 +306,17 @@ def _clusters(pairs: DataFrame, parts: DataFrame, sets: DataFrame, percent: int,
         "doc_id", "group", F.xxhash64("shingles").alias("version"), F.size("shingles").cast("bigint").alias("n"),
         F.explode("shingles").alias("run"),
     )
-    listed = rare_runs(write_table(runs, f"{folder}/runs"), percent, folder)
+    listed = rare_runs(written(runs, "runs"), percent, folder, tasks)
     # Near copies that are unlike the first holder are like most others, so a few of these join them before all pairs are met.
     some = pairs_in_small_nodes(grouped.where(F.col("size") <= SMALL_KEY)).union(pairs_with_samples(listed, percent))
     tried = tried.select("a", "b")
-    more = write_table(_compared(some.distinct().join(tried, ["a", "b"], "left_anti"), sets, percent), f"{folder}/more-links")
-    groups = _joined(groups, more.where("linked").select("a", "b"))
+    more = written(_compared(some.distinct().join(tried, ["a", "b"], "left_anti"), sets, percent), "more-links")
+    groups = written(_joined(groups, more.where("linked").select("a", "b")), "groups")
     regrouped = listed.join(groups.toDF("doc_id", "joined"), "doc_id", "left").withColumn("group", F.coalesce("joined", "group"))
     apart = pairs_apart(regrouped.drop("joined"), percent).distinct()
     apart = apart.join(tried.union(more.select("a", "b")), ["a", "b"], "left_anti")
-    last = write_table(_compared(apart, sets, percent), f"{folder}/last-links")
-    return _joined(groups, last.where("linked").select("a", "b"))
+    last = written(_compared(apart, sets, percent), "last-links")
+    return written(_joined(groups, last.where("linked").select("a", "b")), "last-groups")
 
 
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -334,7 +344,7 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", ((common > 0) & (100 * common >= percent * union)).alias("linked"))
 
 
-def _pieces(paragraphs: DataFrame, passages: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+def _pieces(paragraphs: DataFrame, passages: DataFrame, texts: DataFrame, tasks: int, folder: str) -> DataFrame:
     """``shingles`` of all paragraphs in the pairs; for passages the words ``before``, nearest first, and ``after``.
 
     Everything wanted of a text is cut from it at once, so a piece that many others met never brings its whole text along.
@@ -349,7 +359,7 @@ def _pieces(paragraphs: DataFrame, passages: DataFrame, texts: DataFrame, folder
     return write_table(
         places.join(texts, F.col("document") == F.col("doc_id")).select("document", "places", "text").mapInArrow(
             _cut, "document long, place int, words int, shingles array<long>, before array<long>, after array<long>"
-        ),
+        ).coalesce(tasks),
         f"{folder}/pieces",
     )
 

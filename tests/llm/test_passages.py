@@ -83,3 +83,16 @@ def test_near_copies_are_not_all_compared_with_each_other(spark, tmp_path, monke
     )
     assert {row["node"]["document"]: row["component"]["document"] for row in found.collect()} == dict.fromkeys(range(1, 201), 1)
     assert sum(compared) <= 10 * len(sets)
+
+
+def test_steps_are_written_by_as_many_tasks_as_their_rows_need(spark, many_partitions, tmp_path, monkeypatch):
+    """Made-up texts: a paragraph that all documents share, before words of their own."""
+    monkeypatch.setattr(passage_dedup, "workspace", lambda *_: str(tmp_path))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    draw = random.Random(5)
+    shared = " ".join(words_of(draw, 60))
+    texts = [(number, f"{shared}\n{' '.join(words_of(draw, 10))}") for number in range(200)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string").repartition(4))
+    assert {row["doc_id"]: row["n_removed"] for row in found.collect()} == {0: 0, **dict.fromkeys(range(1, 200), 1)}
+    files = {folder.name: len(list(folder.glob("*.parquet"))) for folder in tmp_path.iterdir() if folder.name != "met"}
+    assert {"pieces", "first-links", "removed"} <= set(files) and max(files.values()) <= 4
