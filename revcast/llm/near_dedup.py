@@ -71,7 +71,9 @@ def near_duplicates(
     members = comparable.select("doc_id", "n_shingles", "digest", "least").join(copies, "digest")
     firsts = members.where("doc_id = first_id").select("doc_id", "n_shingles", "least")
     nodes = _nodes(firsts, trees, node_documents, tasks, folder)
-    texts = documents.where("doc_id is not null").select("doc_id", "text")
+    # Most texts share no node with another one. Those that do are set apart once, so later steps do not move the whole table.
+    texts = documents.select("doc_id", "text").join(nodes.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = write_table(texts.coalesce(tasks), f"{folder}/texts")
 
     first = nodes.select("doc_id", F.explode(F.array("least_id", "shortest_id")).alias("other")).where("doc_id <> other")
     first = first.select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b"))
