@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 
 KNOWN_WORDS = 1 << 19
 DECODED_AT_ONCE = 1 << 16
+ROWS_AT_ONCE = 500
 
 
 def sufficient_lookahead(merges: Iterable[tuple[str, str]], length=len) -> int:
@@ -216,9 +217,12 @@ class _Coding:
             vocabulary = Vocabulary(self.content.value)
             _coders.clear()
             _coders[key] = Encoder(vocabulary), Decoder(vocabulary)
+        pa.default_memory_pool().release_unused()  # a worker keeps what its last task took
         for batch in batches:
-            texts = (text.as_py() or "" for text in batch.column("text"))
-            yield self.code(batch.column("doc_id"), texts, *_coders[key])
+            for begin in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(begin, ROWS_AT_ONCE)
+                texts = (text.as_py() or "" for text in rows.column("text"))
+                yield self.code(rows.column("doc_id"), texts, *_coders[key])
 
 
 def _encoded(doc_ids: pa.Array, texts: Iterable[str], encoder: Encoder, _) -> pa.RecordBatch:

@@ -111,6 +111,7 @@ class _Sketch:
         self.functions = functions
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # a worker keeps what its last task took
         for batch in batches:
             sizes, digests, least = [], [], []
             for _, hashes, bounds in shingle_rows(batch.column("text")):

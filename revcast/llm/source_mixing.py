@@ -97,9 +97,10 @@ def mix_sources(
         length = min(block_words, max(1, size // LEAST_BLOCKS))
         slots = min(round(targets[name] / length), most * -(-size // length))
         sources.append(Source(name, size, targets[name], length, slots))
-    totals = spark.createDataFrame(
+    totals = _small_table(
+        spark,
         [(number, *dataclasses.astuple(source)[:4]) for number, source in enumerate(sources)],
-        "number int, name string, source_size long, target double, block_words long",
+        {"number": pa.int32(), "name": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "block_words": pa.int64()},
     )
     placed = write_table(_placed(sized, totals), f"{folder}/places")
 
@@ -112,7 +113,8 @@ def mix_sources(
         .withColumn("to", F.least("size", (F.col("block") + 1) * length - F.col("start")))
     )
     times = _slots(spark, sources, seed).groupBy("number", "block").agg(F.count("*").alias("times"))
-    parts = pieces.join(times, ["number", "block"]).groupBy("number", "start").agg(
+    # Drawn slots grow with the documents, but Spark takes them for few and would send them to every task.
+    parts = pieces.join(times.hint("merge"), ["number", "block"]).groupBy("number", "start").agg(
         F.sum(F.col("times") * (F.col("to") - F.col("from"))).alias("taken"),
         F.array_sort(
             F.collect_list(F.struct("from", (F.col("to") - F.col("from")).alias("words"), "times"))
@@ -124,6 +126,12 @@ def mix_sources(
     return taken.select(columns).unionByName(nothing.select(columns)).fillna(0, ["taken"])
 
 
+def _small_table(spark, rows: list[tuple], types: dict[str, pa.DataType]) -> DataFrame:
+    """The rows as a table. Spark reads Arrow data itself; for Python rows every executor would keep more Python workers."""
+    columns = zip(*rows) if rows else [()] * len(types)
+    return spark.createDataFrame(pa.table([pa.array(v, t) for v, t in zip(columns, types.values())], names=[*types]))
+
+
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = [np.diff(word_bounds(data, bounds)[2]) for _, data, bounds in slices(batch.column("text"))]
@@ -165,8 +173,10 @@ def _slots(spark, sources: list[Source], seed: int) -> DataFrame:
     draws = spark.range(shards).mapInPandas(_Draws(slots, seed), "shard long, number int, drawn long")
     running = Window.partitionBy("number").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
     ends = draws.withColumn("end", F.sum("drawn").over(running)).withColumn("begin", F.col("end") - F.col("drawn"))
-    quota = spark.createDataFrame(
-        [(n, s.slots, s.blocks) for n, s in enumerate(sources)], "number int, slots long, blocks long"
+    quota = _small_table(
+        spark,
+        [(n, s.slots, s.blocks) for n, s in enumerate(sources)],
+        {"number": pa.int32(), "slots": pa.int64(), "blocks": pa.int64()},
     )
     closing = F.when(F.col("shard") == shards - 1, F.col("slots")).otherwise(F.least("end", "slots"))
     spans = ends.join(quota, "number").select("shard", "number", "blocks", "begin", closing.alias("end"))

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SHINGLE_WORDS = 5
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(WHITE_SPACE)] = True
